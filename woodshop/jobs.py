@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from woodshop.operators import purchasing
+from woodshop.operators import catalog, clients, costs, orders, production, purchasing, staff
 from woodshop.sources.tables import Tables
 
 AS_OF = "2025-06-30 12:00:00"
@@ -62,3 +62,167 @@ def pending_part_stock(spark: SparkSession, folder: str) -> DataFrame:
 
 def supplier_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return purchasing.supplier_delay_quantiles(_t(spark, folder))
+
+
+# ---- catalog ---------------------------------------------------------------
+
+def category_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.category_performance(_t(spark, folder))
+
+
+def product_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.product_sales_summary(_t(spark, folder))
+
+
+def product_last_order(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.product_last_order(_t(spark, folder))
+
+
+def product_stock_status(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.product_stock_status(_t(spark, folder))
+
+
+def product_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.product_profitability(_t(spark, folder))
+
+
+def revenue_report(spark: SparkSession, folder: str, year: int = 2024, month: int | None = None,
+                   by_categories: bool = True, by_weeks: bool = True) -> DataFrame:
+    return catalog.revenue_report(_t(spark, folder), year, month, by_categories, by_weeks)
+
+
+def recipe_details(spark: SparkSession, folder: str, search: str = "Maple Nightstand FJORA") -> DataFrame:
+    return catalog.recipe_details(_t(spark, folder), search)
+
+
+def product_buyer_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.product_buyer_counts(_t(spark, folder))
+
+
+# ---- cost reports ------------------------------------------------------------
+
+def cost_profit_report(spark: SparkSession, folder: str, by_category: bool = True, period: int = 2) -> DataFrame:
+    return costs.cost_profit_report(_t(spark, folder), by_category, period)
+
+
+def production_costs(spark: SparkSession, folder: str, by_category: bool = True, period: int = 2) -> DataFrame:
+    return costs.production_costs(_t(spark, folder), by_category, period)
+
+
+def sales_cost_profit_report(spark: SparkSession, folder: str, by_category: bool = True, period: int = 2,
+                             hour_price: str = "0") -> DataFrame:
+    return costs.sales_cost_profit_report(_t(spark, folder), by_category, period, hour_price)
+
+
+def parts_cost_report(spark: SparkSession, folder: str, by_category: bool = True, period: int = 2) -> DataFrame:
+    return costs.parts_cost_report(_t(spark, folder), by_category, period)
+
+
+# ---- clients -------------------------------------------------------------------
+
+def client_company_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return clients.client_company_stats(_t(spark, folder))
+
+
+def client_individual_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return clients.client_individual_stats(_t(spark, folder))
+
+
+def client_contact_book(spark: SparkSession, folder: str) -> DataFrame:
+    return clients.client_contact_book(_t(spark, folder))
+
+
+def client_purchase_history(spark: SparkSession, folder: str, as_of: str = AS_OF,
+                            client_info: str = "  Kontakt@KALO.example ",
+                            date_from: str | None = "2025-01-01") -> DataFrame:
+    return clients.client_purchase_history(_t(spark, folder), as_of, client_info, date_from)
+
+
+# ---- staff ---------------------------------------------------------------------
+
+def employee_time_off_days(spark: SparkSession, folder: str) -> DataFrame:
+    return staff.employee_time_off_days(_t(spark, folder))
+
+
+def current_future_time_offs(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    return staff.current_future_time_offs(_t(spark, folder), as_of)
+
+
+def employee_future_time_offs(spark: SparkSession, folder: str, as_of: str = AS_OF,
+                              search: str = " Cwirek.Brzezorek21@STAFF.example") -> DataFrame:
+    return staff.employee_future_time_offs(_t(spark, folder), as_of, search)
+
+
+def employee_availability(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    return staff.employee_availability(_t(spark, folder), as_of)
+
+
+def code_list_lookup(spark: SparkSession, folder: str, list_name: str = "role") -> DataFrame:
+    return staff.code_list_lookup(_t(spark, folder), list_name)
+
+
+# ---- orders ----------------------------------------------------------------------
+
+def daily_order_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.daily_order_stats(_t(spark, folder))
+
+
+def order_financial_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.order_financial_summary(_t(spark, folder))
+
+
+def active_delayed_orders(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    return orders.active_delayed_orders(_t(spark, folder), as_of)
+
+
+def orders_started_today(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    return orders.orders_started_today(_t(spark, folder), as_of)
+
+
+def orders_due_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.orders_due_per_day(_t(spark, folder))
+
+
+def critical_orders_today(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    return orders.critical_orders_today(_t(spark, folder), as_of)
+
+
+# ---- production ------------------------------------------------------------------
+
+def work_place_status(spark: SparkSession, folder: str) -> DataFrame:
+    return production.work_place_status(_t(spark, folder))
+
+
+def production_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return production.production_frequency(_t(spark, folder))
+
+
+def production_delays(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    return production.production_delays(_t(spark, folder), as_of)
+
+
+def supervisor_delays(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    return production.supervisor_delays(_t(spark, folder), as_of)
+
+
+def work_place_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return production.work_place_usage(_t(spark, folder))
+
+
+def productions_planned(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    return production.productions_planned(_t(spark, folder), as_of)
+
+
+def productions_in_progress(spark: SparkSession, folder: str, as_of: str = AS_OF,
+                            start_from: str | None = "2025-05-01 00:00:00",
+                            end_by: str | None = "2025-07-31 00:00:00") -> DataFrame:
+    return production.productions_in_progress(_t(spark, folder), as_of, start_from, end_by)
+
+
+def production_team(spark: SparkSession, folder: str, production_id: int | None = None) -> DataFrame:
+    return production.production_team(_t(spark, folder), production_id)
+
+
+def employee_assignments(spark: SparkSession, folder: str,
+                         info: str = "CWIREK.kaminczyk17@staff.example ") -> DataFrame:
+    return production.employee_assignments(_t(spark, folder), info)
