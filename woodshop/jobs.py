@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from woodshop.operators import catalog, clients, costs, orders, production, purchasing, staff
+from woodshop.operators import catalog, clients, costs, orders, production, purchasing, quality, staff
 from woodshop.sources.tables import Tables
 
 AS_OF = "2025-06-30 12:00:00"
@@ -226,3 +226,33 @@ def production_team(spark: SparkSession, folder: str, production_id: int | None
 def employee_assignments(spark: SparkSession, folder: str,
                          info: str = "CWIREK.kaminczyk17@staff.example ") -> DataFrame:
     return production.employee_assignments(_t(spark, folder), info)
+
+
+# ---- data quality -------------------------------------------------------------------
+
+def pk_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.pk_violations(_t(spark, folder))
+
+
+def fk_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.fk_violations(_t(spark, folder))
+
+
+def check_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_violations(_t(spark, folder))
+
+
+def unique_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unique_violations(_t(spark, folder))
+
+
+def null_length_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.null_length_violations(_t(spark, folder))
+
+
+def interval_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.interval_overlaps(_t(spark, folder))
+
+
+def quality_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quality_audit(_t(spark, folder))
