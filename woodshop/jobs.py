@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from woodshop.operators import catalog, clients, costs, orders, production, purchasing, quality, staff
+from woodshop.operators import (
+    catalog, clients, costs, orders, production, purchasing, quality, reactions, requests, staff,
+)
 from woodshop.sources.tables import Tables
 
 AS_OF = "2025-06-30 12:00:00"
@@ -256,3 +258,21 @@ def interval_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_audit(_t(spark, folder))
+
+
+# ---- request log and stock reactions --------------------------------------------------
+
+def change_request_intake(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.change_request_intake(_t(spark, folder))
+
+
+def stock_after_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return reactions.stock_after_deliveries(_t(spark, folder))
+
+
+def auto_part_orders(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    return reactions.auto_part_orders(_t(spark, folder), as_of)
+
+
+def auto_planned_productions(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    return reactions.auto_planned_productions(_t(spark, folder), as_of)
