@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from woodshop.operators import (
     catalog, clients, costs, orders, production, purchasing, quality, reactions, requests, staff,
+    order_requests, production_requests, staff_requests, stock_requests,
 )
 from woodshop.sources.tables import Tables
 
@@ -276,3 +277,65 @@ def auto_part_orders(spark: SparkSession, folder: str, as_of: str = AS_OF) -> Da
 
 def auto_planned_productions(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     return reactions.auto_planned_productions(_t(spark, folder), as_of)
+
+
+# ---- requests against stock ------------------------------------------------------------
+
+def adjust_part_stock(spark: SparkSession, folder: str) -> DataFrame:
+    return stock_requests.adjust_part_stock(_t(spark, folder))
+
+
+def place_part_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return stock_requests.place_part_orders(_t(spark, folder))
+
+
+def time_off_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return staff_requests.time_off_requests(_t(spark, folder))
+
+
+def update_employees(spark: SparkSession, folder: str) -> DataFrame:
+    return staff_requests.update_employees(_t(spark, folder))
+
+
+def add_employees(spark: SparkSession, folder: str) -> DataFrame:
+    return staff_requests.add_employees(_t(spark, folder))
+
+
+def order_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return order_requests.order_status_changes(_t(spark, folder))
+
+
+def delete_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return order_requests.delete_order_lines(_t(spark, folder))
+
+
+def order_line_overflow(spark: SparkSession, folder: str) -> DataFrame:
+    return order_requests.order_line_overflow(_t(spark, folder))
+
+
+def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return order_requests.upsert_orders(_t(spark, folder))
+
+
+def upsert_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return order_requests.upsert_payments(_t(spark, folder))
+
+
+def confirm_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return order_requests.confirm_orders(_t(spark, folder))
+
+
+def finish_productions(spark: SparkSession, folder: str) -> DataFrame:
+    return production_requests.finish_productions(_t(spark, folder))
+
+
+def crew_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return production_requests.crew_changes(_t(spark, folder))
+
+
+def upsert_productions(spark: SparkSession, folder: str) -> DataFrame:
+    return production_requests.upsert_productions(_t(spark, folder))
+
+
+def start_productions(spark: SparkSession, folder: str) -> DataFrame:
+    return production_requests.start_productions(_t(spark, folder))
