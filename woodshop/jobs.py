@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from woodshop.operators import (
     catalog, clients, costs, orders, production, purchasing, quality, reactions, requests, staff,
-    order_requests, production_requests, staff_requests, stock_requests,
+    catalog_requests, client_requests, order_requests, production_requests, staff_requests, stock_requests,
 )
 from woodshop.sources.tables import Tables
 
@@ -339,3 +339,43 @@ def upsert_productions(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_productions(spark: SparkSession, folder: str) -> DataFrame:
     return production_requests.start_productions(_t(spark, folder))
+
+
+def vat_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog_requests.vat_changes(_t(spark, folder))
+
+
+def upsert_products(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog_requests.upsert_products(_t(spark, folder))
+
+
+def upsert_recipes(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog_requests.upsert_recipes(_t(spark, folder))
+
+
+def upsert_supplier_offers(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog_requests.upsert_supplier_offers(_t(spark, folder))
+
+
+def upsert_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog_requests.upsert_suppliers(_t(spark, folder))
+
+
+def add_part_types(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog_requests.add_part_types(_t(spark, folder))
+
+
+def dictionary_additions(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog_requests.dictionary_additions(_t(spark, folder))
+
+
+def upsert_shippers(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog_requests.upsert_shippers(_t(spark, folder))
+
+
+def add_clients(spark: SparkSession, folder: str) -> DataFrame:
+    return client_requests.add_clients(_t(spark, folder))
+
+
+def update_clients(spark: SparkSession, folder: str) -> DataFrame:
+    return client_requests.update_clients(_t(spark, folder))
