@@ -379,3 +379,7 @@ def add_clients(spark: SparkSession, folder: str) -> DataFrame:
 
 def update_clients(spark: SparkSession, folder: str) -> DataFrame:
     return client_requests.update_clients(_t(spark, folder))
+
+
+def order_delivery_estimate(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    return orders.order_delivery_estimate(_t(spark, folder), as_of)

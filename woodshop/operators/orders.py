@@ -161,3 +161,61 @@ def order_financial_summary(t: Tables) -> DataFrame:
         E.money("n").alias("total_net_value"),
         E.money("g").alias("total_gross_value"),
     )
+
+
+def order_delivery_estimate(t: Tables, as_of) -> DataFrame:
+    """Estimated delivery per order: each line is ready now when in stock;
+    else when its product's open production ends (running: planned end;
+    planned: now + hours x quantity); else after the whole production
+    backlog spread over all work places, the longest lead time of its short
+    parts and its own hours. The order ships 2 days after its last line.
+
+    The backlog and the number of work places are single numbers for the
+    whole plant, computed once by a distributed aggregate."""
+    now = E.ts(as_of)
+    hours = F.coalesce(F.col("needed_hours"), F.lit(1))
+    products = t.products.select("product_id", "needed_hours", F.col("stock.available_units").alias("stock_units"))
+    open_rows = (
+        t.track("production").filter(F.col("end_date").isNull() & F.col("status_id").isin(1, 2))
+        .select(F.col("subject_id").alias("production_id"), "status_id", "planned_end_date")
+        .join(t.productions.select("production_id", "product_id", "quantity"), "production_id")
+        .join(products.select("product_id", "needed_hours"), "product_id")
+    )
+    backlog = open_rows.agg(F.sum(F.col("quantity").cast("bigint") * hours)).first()[0] or 0
+    places = t.codes("work_place").count()
+    ready = F.when(F.col("status_id") == 2, F.col("planned_end_date")).otherwise(
+        F.timestamp_add("HOUR", F.col("quantity") * hours, now)
+    )
+    per_product = open_rows.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n_open"), F.max(ready).alias("production_ready")
+    )
+    lines = t.lines.select("item_id", "order_id", "product_id", "quantity").dropDuplicates()
+    lead = (
+        t.offers.filter(F.col("delivery_days").isNotNull())
+        .groupBy("part_id").agg(F.min("delivery_days").alias("lead"))
+    )
+    short = (
+        lines.join(t.recipe(), "product_id")
+        .join(t.part_stock().select("part_id", "available_units"), "part_id")
+        .filter(F.col("available_units") < F.col("quantity_needed") * F.col("quantity"))
+        .join(lead, "part_id")
+        .groupBy("item_id", "order_id", "product_id", "quantity")
+        .agg(F.max("lead").alias("longest_lead"))
+    )
+    base_days = F.ceil(F.lit(backlog) / F.lit(places) / 24) if places else F.lit(None)
+    wait_days = base_days + F.coalesce("longest_lead", F.lit(0)) + F.ceil(F.col("quantity") * hours / 24)
+    line_date = (
+        F.when(F.col("stock_units") >= F.col("quantity"), now)
+        .when(F.col("n_open").isNotNull(), F.col("production_ready"))
+        .otherwise(E.add_days(now, wait_days.cast("int")))
+    )
+    dated = (
+        lines.join(products, "product_id", "left")
+        .join(per_product, "product_id", "left")
+        .join(short, ["item_id", "order_id", "product_id", "quantity"], "left")
+        .select("order_id", line_date.alias("line_date"), (F.coalesce("n_open", F.lit(0)) > 1).alias("multi"))
+    )
+    return dated.groupBy("order_id").agg(
+        E.add_days(F.max("line_date"), F.lit(2)).alias("estimated_date"),
+        F.max("multi").alias("multi_production"),
+    )
