@@ -17,6 +17,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -62,8 +63,16 @@ def ordered_fold(
         if out:
             yield pa.RecordBatch.from_pylist([{n: r.get(n) for n in names} for r in out], schema=arrow_schema)
 
+    # Shuffle on an explicit hash of the key. A plain repartition by the key
+    # columns may be dropped by the planner when the input already looks
+    # hash-partitioned by them (for instance a union of two such inputs),
+    # which would split one key over several partitions.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(n))
     return (
-        df.repartition(*keys)
+        df.withColumn("_fold_bucket", bucket)
+        .repartition(n, "_fold_bucket")
         .sortWithinPartitions(*keys, *order)
+        .drop("_fold_bucket")
         .mapInArrow(run, schema)
     )

@@ -15,6 +15,9 @@ from woodshop.operators import (
     catalog_requests, client_requests, order_requests, production_requests, staff_requests, stock_requests,
 )
 from woodshop.sources.tables import Tables
+from woodshop.streaming import daily_orders as streaming_daily_orders
+from woodshop.streaming import order_status as streaming_order_status
+from woodshop.streaming import part_stock as streaming_part_stock
 
 AS_OF = "2025-06-30 12:00:00"
 
@@ -383,3 +386,17 @@ def update_clients(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_delivery_estimate(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     return orders.order_delivery_estimate(_t(spark, folder), as_of)
+
+
+# ---- streams -------------------------------------------------------------------------------
+
+def part_stock_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming_part_stock.part_stock_stream(spark, folder)
+
+
+def order_status_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming_order_status.order_status_stream(spark, folder)
+
+
+def daily_order_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming_daily_orders.daily_order_stats_stream(spark, folder)

@@ -58,11 +58,17 @@ ARGS_MAP = T.MapType(T.StringType(), T.StringType())
 def parsed(t: Tables) -> DataFrame:
     """Every distinct request with its normalised action, parsed args map
     `m`, `accepted` and the quarantine `reason`."""
+    return parse(t.requests)
+
+
+def parse(requests: DataFrame) -> DataFrame:
+    """Parse and validate raw request rows (request_id, requested_at,
+    action, args)."""
     action = F.lower(F.trim(F.col("action")))
     body = F.trim(F.col("args"))
     m = F.when(body.startswith("{") & body.endswith("}"), F.from_json(body, ARGS_MAP))
     known = F.create_map(*[x for a in ACTION_KEYS for x in (F.lit(a), F.lit(True))])
-    df = t.requests.select("request_id", "requested_at", action.alias("action"), "args", m.alias("m"))
+    df = requests.select("request_id", "requested_at", action.alias("action"), "args", m.alias("m"))
     missing = F.lit(False)
     for a, keys in ACTION_KEYS.items():
         if keys:
