@@ -14,6 +14,7 @@ from woodshop.operators import (
     catalog, clients, costs, orders, production, purchasing, quality, reactions, requests, staff,
     catalog_requests, client_requests, order_requests, production_requests, staff_requests, stock_requests,
 )
+from woodshop.plans import apply_all, cycles, nightly, snapshot
 from woodshop.sources.tables import Tables
 from woodshop.streaming import daily_orders as streaming_daily_orders
 from woodshop.streaming import order_status as streaming_order_status
@@ -400,3 +401,25 @@ def order_status_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_order_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
     return streaming_daily_orders.daily_order_stats_stream(spark, folder)
+
+
+# ---- chained and scheduled runs --------------------------------------------------------------
+
+def load_raw_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshot.load_raw_snapshot(spark, folder)
+
+
+def nightly_report_run(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    return nightly.nightly_report_run(spark, folder, as_of)
+
+
+def replenishment_cycle(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    return cycles.replenishment_cycle(spark, folder, as_of)
+
+
+def production_cycle(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    return cycles.production_cycle(spark, folder, as_of)
+
+
+def apply_change_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return apply_all.apply_change_requests(spark, folder)

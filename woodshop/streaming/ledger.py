@@ -25,6 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from woodshop.session import ensure_checkpoint_dir
+from woodshop.sources.storage import Storage
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
@@ -40,50 +41,6 @@ def stream_source(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parque[t]"
 
 
-class _Fs:
-    """The few Hadoop file system calls the sink needs."""
-
-    def __init__(self, spark: SparkSession):
-        self.jvm = spark.sparkContext._jvm
-        self.conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def _path(self, p: str):
-        return self.jvm.org.apache.hadoop.fs.Path(p)
-
-    def _fs(self, p):
-        return p.getFileSystem(self.conf)
-
-    def exists(self, path: str) -> bool:
-        p = self._path(path)
-        return self._fs(p).exists(p)
-
-    def names(self, folder: str) -> list[str]:
-        p = self._path(folder)
-        fs = self._fs(p)
-        if not fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(p)]
-
-    def read_text(self, path: str) -> str:
-        p = self._path(path)
-        stream = self._fs(p).open(p)
-        reader = self.jvm.java.io.BufferedReader(self.jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-        reader.close()
-        return line or ""
-
-    def create_text(self, path: str, text: str) -> bool:
-        """Create a small file; False when it already exists."""
-        p = self._path(path)
-        fs = self._fs(p)
-        if fs.exists(p):
-            return False
-        out = fs.create(p, False)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-        return True
-
-
 class LedgerSink:
     """foreachBatch target. `key` identifies a row (repeats are dropped);
     `affected(new_rows, ledger)` gives the result keys to recompute (columns
@@ -105,7 +62,7 @@ class LedgerSink:
         self.compute = compute
 
     def commits(self, spark: SparkSession) -> dict[int, str]:
-        fs = _Fs(spark)
+        fs = Storage(spark)
         out = {}
         for name in fs.names(f"{self.root}/_commits"):
             if name.isdigit():
@@ -144,7 +101,7 @@ class LedgerSink:
         if previous is not None:
             fresh = previous.join(keys, self.result_key, "left_anti").unionByName(fresh)
         fresh.write.parquet(f"{self.root}/current/{batch_id}-{attempt}")
-        _Fs(spark).create_text(f"{self.root}/_commits/{batch_id}", attempt)
+        Storage(spark).create_text(f"{self.root}/_commits/{batch_id}", attempt)
 
 
 def run_available(stream: DataFrame, sink: LedgerSink, checkpoint: str) -> None:
