@@ -61,7 +61,11 @@ def allocate(requests: DataFrame, demands: DataFrame, stock: DataFrame, max_roun
     spark = requests.sparkSession
     ensure_checkpoint_dir(spark)
     classes = [r[0] for r in demands.select("cls").distinct().collect()]
-    demands = demands.join(requests.select("request_id", *ORDER), "request_id")
+    # The demands and stock are read once and written to the checkpoint
+    # folder; every round then works on these small, already-shuffled
+    # inputs instead of recomputing them from the raw tables.
+    demands = demands.join(requests.select("request_id", *ORDER), "request_id").checkpoint()
+    stock = stock.checkpoint()
     status = requests.select(
         "request_id", "candidate", F.when(F.col("candidate"), F.lit("U")).otherwise(F.lit("R")).alias("state")
     ).checkpoint()
