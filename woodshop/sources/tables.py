@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from woodshop.sources.schemas import MAY_REPEAT, SCHEMAS
+from woodshop.sources.schemas import KEYS, MAY_REPEAT, SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
@@ -55,10 +55,25 @@ class Tables:
         return self._raw[name]
 
     def distinct(self, name: str) -> DataFrame:
-        """Raw table with exact repeated rows counted once."""
+        """Raw table with exact repeated rows counted once (every column
+        compared; used where rows sharing a key must stay apart)."""
         df = self.raw(name)
         return df.dropDuplicates() if name in MAY_REPEAT else df
 
+    def once(self, name: str, by: str) -> DataFrame:
+        """Raw table with repeated rows counted once, for the reports.
+
+        Rows equal in the table's key are exact copies, so de-duplicating on
+        (by, key) is the same as comparing whole rows, while only the columns
+        a report uses are read. The rows are hash-partitioned on `by` first:
+        that partitioning already satisfies the de-duplication and the join
+        on `by` that follows, so the table is shuffled once, not twice."""
+        df = self.raw(name)
+        if name not in MAY_REPEAT:
+            return df
+        keys = list(dict.fromkeys([by, *KEYS[name]]))
+        return df.repartition(by).dropDuplicates(keys)
+
     # ---- dictionaries ---------------------------------------------------
 
     def codes(self, list_name: str) -> DataFrame:
@@ -75,15 +90,15 @@ class Tables:
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self.distinct("furniture_orders").drop("payments")
+        return self.once("furniture_orders", by="order_id").drop("payments")
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self.distinct("order_lines")
+        return self.once("order_lines", by="order_id")
 
     @cached_property
     def status(self) -> DataFrame:
-        return self.distinct("status_history")
+        return self.once("status_history", by="subject_id")
 
     def track(self, name: str) -> DataFrame:
         """Status rows of one track ('order' or 'production')."""
@@ -91,7 +106,7 @@ class Tables:
 
     @cached_property
     def purchases(self) -> DataFrame:
-        return self.distinct("part_purchases")
+        return self.once("part_purchases", by="offer_id")
 
     @cached_property
     def offers(self) -> DataFrame:
@@ -119,7 +134,7 @@ class Tables:
 
     @cached_property
     def requests(self) -> DataFrame:
-        return self.distinct("change_requests")
+        return self.once("change_requests", by="request_id")
 
     # ---- nested lists as rows ---------------------------------------------
 
@@ -146,7 +161,7 @@ class Tables:
         ).select("production_id", "c.employee_id", "c.hours_logged")
 
     def payments(self) -> DataFrame:
-        return self.distinct("furniture_orders").select(
+        return self.once("furniture_orders", by="order_id").select(
             "order_id", F.explode("payments").alias("p")
         ).select("order_id", "p.payment_id", "p.amount", "p.payment_date")
 
