@@ -15,16 +15,18 @@ time this is serial; here it is decided in rounds of set operations:
   bounds agree for it: every round decides at least one request, and in
   practice most of them.
 
-Each round is one window pass per resource (running sums in request order)
-and one aggregate per request; the small per-request status is
+Each round is one running-sum pass per resource in request order (split by
+day, see `running.py`, so a busy resource is not one task) and one aggregate
+per request; the small per-request status is
 checkpointed between rounds to cut the lineage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from woodshop.functions.running import sums_before
 from woodshop.session import ensure_checkpoint_dir
 
 ORDER = ["requested_at", "request_id"]
@@ -32,7 +34,6 @@ ORDER = ["requested_at", "request_id"]
 
 def _fits(demands: DataFrame, status: DataFrame, stock: DataFrame) -> DataFrame:
     """Per (request, class): fits_opt and fits_pes under the current status."""
-    w = Window.partitionBy("resource").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
     d = demands.join(status, "request_id").join(stock, "resource")
     # Undecided requests count with their larger (optimistic bound) or
     # smaller (pessimistic bound) possible use: their quantity or nothing.
@@ -40,9 +41,7 @@ def _fits(demands: DataFrame, status: DataFrame, stock: DataFrame) -> DataFrame:
     accepted = F.col("state") == "A"
     opt_use = F.when(accepted, F.col("qty")).when(undecided, F.greatest("qty", F.lit(0))).otherwise(F.lit(0))
     pes_use = F.when(accepted, F.col("qty")).when(undecided, F.least("qty", F.lit(0))).otherwise(F.lit(0))
-    d = d.withColumn("opt_used", F.coalesce(F.sum(opt_use).over(w), F.lit(0))).withColumn(
-        "pes_used", F.coalesce(F.sum(pes_use).over(w), F.lit(0))
-    )
+    d = sums_before(d, "resource", "requested_at", "request_id", {"opt_used": opt_use, "pes_used": pes_use})
     return d.groupBy("request_id", "cls").agg(
         F.min(F.col("available") - F.col("opt_used") >= F.col("need")).alias("fits_opt"),
         F.min(F.col("available") - F.col("pes_used") >= F.col("need")).alias("fits_pes"),
