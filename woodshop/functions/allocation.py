@@ -15,24 +15,29 @@ time this is serial; here it is decided in rounds of set operations:
   bounds agree for it: every round decides at least one request, and in
   practice most of them.
 
-Each round is one running-sum pass per resource in request order (split by
-day, see `running.py`, so a busy resource is not one task) and one aggregate
-per request; the small per-request status is
-checkpointed between rounds to cut the lineage.
+Each round is one running-sum pass per resource in request order and one
+aggregate per request. When one resource has more demand rows than a task
+should sort, the running sums are split by day (`running.py`); the small per-request status is
+written to the checkpoint folder between rounds to cut the lineage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from woodshop.functions.running import sums_before
-from woodshop.session import ensure_checkpoint_dir
+from woodshop.sources.storage import materialize
 
 ORDER = ["requested_at", "request_id"]
 
 
-def _fits(demands: DataFrame, status: DataFrame, stock: DataFrame) -> DataFrame:
+# Largest number of demand rows of one resource that one task may sort and
+# sum; above it the running sums are split by day.
+ONE_TASK_ROWS = 2_000_000
+
+
+def _fits(demands: DataFrame, status: DataFrame, stock: DataFrame, split: bool) -> DataFrame:
     """Per (request, class): fits_opt and fits_pes under the current status."""
     d = demands.join(status, "request_id").join(stock, "resource")
     # Undecided requests count with their larger (optimistic bound) or
@@ -41,7 +46,13 @@ def _fits(demands: DataFrame, status: DataFrame, stock: DataFrame) -> DataFrame:
     accepted = F.col("state") == "A"
     opt_use = F.when(accepted, F.col("qty")).when(undecided, F.greatest("qty", F.lit(0))).otherwise(F.lit(0))
     pes_use = F.when(accepted, F.col("qty")).when(undecided, F.least("qty", F.lit(0))).otherwise(F.lit(0))
-    d = sums_before(d, "resource", "requested_at", "request_id", {"opt_used": opt_use, "pes_used": pes_use})
+    used = {"opt_used": opt_use, "pes_used": pes_use}
+    if split:
+        d = sums_before(d, "resource", "requested_at", "request_id", used)
+    else:
+        w = Window.partitionBy("resource").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
+        for name, expr in used.items():
+            d = d.withColumn(name, F.coalesce(F.sum(expr).over(w), F.lit(0)))
     return d.groupBy("request_id", "cls").agg(
         F.min(F.col("available") - F.col("opt_used") >= F.col("need")).alias("fits_opt"),
         F.min(F.col("available") - F.col("pes_used") >= F.col("need")).alias("fits_pes"),
@@ -57,21 +68,21 @@ def allocate(requests: DataFrame, demands: DataFrame, stock: DataFrame, max_roun
 
     Returns request_id with, per class in `demands`, a column fits_<cls>
     (true when no demand of that class is present) and accepted."""
-    spark = requests.sparkSession
-    ensure_checkpoint_dir(spark)
     classes = [r[0] for r in demands.select("cls").distinct().collect()]
     # The demands and stock are read once and written to the checkpoint
     # folder; every round then works on these small, already-shuffled
     # inputs instead of recomputing them from the raw tables.
-    demands = demands.join(requests.select("request_id", *ORDER), "request_id").checkpoint()
-    stock = stock.checkpoint()
-    status = requests.select(
+    demands = materialize(demands.join(requests.select("request_id", *ORDER), "request_id"), "demands")
+    stock = materialize(stock, "stock")
+    largest = demands.groupBy("resource").count().agg(F.max("count")).first()[0] or 0
+    split = largest > ONE_TASK_ROWS
+    status = materialize(requests.select(
         "request_id", "candidate", F.when(F.col("candidate"), F.lit("U")).otherwise(F.lit("R")).alias("state")
-    ).checkpoint()
+    ), "status")
     for _ in range(max_rounds):
         if status.filter(F.col("state") == "U").limit(1).count() == 0:
             break
-        fits = _fits(demands, status.select("request_id", "state", "candidate"), stock)
+        fits = _fits(demands, status.select("request_id", "state", "candidate"), stock, split)
         per_req = fits.groupBy("request_id").agg(
             F.min("fits_opt").alias("all_opt"), F.min("fits_pes").alias("all_pes")
         )
@@ -85,9 +96,9 @@ def allocate(requests: DataFrame, demands: DataFrame, stock: DataFrame, max_roun
                 .otherwise(F.lit("U")),
             )
             .select("request_id", "candidate", "state")
-            .checkpoint()
         )
-    final = _fits(demands, status.select("request_id", "state", "candidate"), stock)
+        status = materialize(status, "status")
+    final = _fits(demands, status.select("request_id", "state", "candidate"), stock, split)
     out = status.select("request_id", (F.col("state") == "A").alias("accepted"))
     for cls in classes:
         f = final.filter(F.col("cls") == cls).select("request_id", F.col("fits_pes").alias(f"fits_{cls}"))

@@ -12,6 +12,7 @@ from woodshop.functions import expr as E
 from woodshop.functions.allocation import allocate
 from woodshop.functions.fold import ordered_fold
 from woodshop.operators import requests as R
+from woodshop.sources.storage import materialize
 from woodshop.sources.tables import Tables
 
 ORDER = ["requested_at", "request_id"]
@@ -226,7 +227,9 @@ def confirm_orders(t: Tables) -> DataFrame:
     has_lines = per_product.select("order_id").distinct().withColumn("has_lines", F.lit(True))
     r = reqs.join(has_lines, "order_id", "left")
     early = F.when(F.col("order_id").isNull(), "bad_value").when(F.col("has_lines").isNull(), "empty_order")
-    r = r.withColumn("early", early)
+    # The parsed requests feed the allocation rounds and the final outcome;
+    # written once, they are not parsed again for each use.
+    r = materialize(r.withColumn("early", early), "confirm_requests")
     live = r.filter(F.col("early").isNull())
     stock = t.product_stock().select(
         F.col("product_id").cast("string").alias("resource"), F.col("available_units").cast("bigint").alias("available")

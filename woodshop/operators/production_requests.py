@@ -11,6 +11,7 @@ from woodshop.functions.allocation import allocate
 from woodshop.functions.fold import ordered_fold
 from woodshop.operators import requests as R
 from woodshop.operators.order_requests import first_per_key
+from woodshop.sources.storage import materialize
 from woodshop.sources.tables import Tables
 
 ORDER = ["requested_at", "request_id"]
@@ -199,6 +200,8 @@ def start_productions(t: Tables) -> DataFrame:
         F.when(F.col("has_end") & F.col("given_end").isNotNull() & (F.col("given_end") <= F.col("requested_at")), "end_in_past")
         .when(F.col("has_end") & F.col("given_end").isNull(), "bad_value"),
     )
+    # Written once: the requests feed the allocation rounds and the outcome.
+    r = materialize(r, "start_requests")
     live = r.filter(F.col("known"))
     slot = live.select(
         "request_id", F.concat(F.lit("slot:"), F.col("production_id").cast("string")).alias("resource"),

@@ -61,19 +61,23 @@ def parsed(t: Tables) -> DataFrame:
     return parse(t.requests)
 
 
-def parse(requests: DataFrame) -> DataFrame:
+def parse(requests: DataFrame, actions: tuple[str, ...] | None = None) -> DataFrame:
     """Parse and validate raw request rows (request_id, requested_at,
-    action, args)."""
+    action, args); with `actions`, only requests of those actions are parsed
+    (the filter runs on the raw action, before any JSON is read)."""
     action = F.lower(F.trim(F.col("action")))
+    if actions is not None:
+        requests = requests.filter(action.isin(*actions))
     body = F.trim(F.col("args"))
     m = F.when(body.startswith("{") & body.endswith("}"), F.from_json(body, ARGS_MAP))
     known = F.create_map(*[x for a in ACTION_KEYS for x in (F.lit(a), F.lit(True))])
+    required = F.create_map(*[
+        x for a, keys in ACTION_KEYS.items() for x in (F.lit(a), F.array(*[F.lit(k) for k in keys]).cast("array<string>"))
+    ])
     df = requests.select("request_id", "requested_at", action.alias("action"), "args", m.alias("m"))
-    missing = F.lit(False)
-    for a, keys in ACTION_KEYS.items():
-        if keys:
-            absent = reduce_or([F.col("m")[k].isNull() for k in keys])
-            missing = F.when(F.col("action") == a, absent).otherwise(missing)
+    # One lookup of the action's required keys and one pass over them keeps
+    # the parsed map referenced only a few times (it is costly to rebuild).
+    missing = F.exists(required[F.col("action")], lambda k: F.element_at(F.col("m"), k).isNull())
     reason = (
         F.when(known[F.col("action")].isNull(), F.lit("unknown_action"))
         .when(F.col("m").isNull(), F.lit("bad_json"))
@@ -97,7 +101,7 @@ def change_request_intake(t: Tables) -> DataFrame:
 def accepted(t: Tables, *actions: str) -> DataFrame:
     """Accepted requests of the given actions: request_id, requested_at,
     action, m (args map)."""
-    return parsed(t).filter(F.col("accepted") & F.col("action").isin(*actions)).select(
+    return parse(t.requests, actions).filter(F.col("accepted")).select(
         "request_id", "requested_at", "action", "args", "m"
     )
 

@@ -79,3 +79,13 @@ def latest(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest published version, or None."""
     names = Storage(spark).names(f"{root.rstrip('/')}/_published")
     return f"{root.rstrip('/')}/versions/{names[-1]}" if names else None
+
+
+def materialize(df, name: str = "step"):
+    """Write `df` once into a fresh folder under the session's checkpoint
+    folder and read it back: the result has no lineage to recompute, and the
+    plan runs once (an eager checkpoint would run it twice)."""
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/materialized/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
