@@ -189,13 +189,22 @@ def order_delivery_estimate(t: Tables, as_of) -> DataFrame:
     per_product = open_rows.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n_open"), F.max(ready).alias("production_ready")
     )
-    lines = t.lines.select("item_id", "order_id", "product_id", "quantity").dropDuplicates()
+    lines = (
+        t.lines.select("item_id", "order_id", "product_id", "quantity")
+        .join(products, "product_id", "left")
+        .join(per_product, "product_id", "left")
+    )
+    # Only lines neither in stock nor covered by an open production wait for
+    # parts; only those are expanded by their product's recipe.
+    in_stock = F.col("stock_units") >= F.col("quantity")
+    waiting = lines.filter(~F.coalesce(in_stock, F.lit(False)) & F.col("n_open").isNull())
     lead = (
         t.offers.filter(F.col("delivery_days").isNotNull())
         .groupBy("part_id").agg(F.min("delivery_days").alias("lead"))
     )
     short = (
-        lines.join(t.recipe(), "product_id")
+        waiting.select("item_id", "order_id", "product_id", "quantity")
+        .join(t.recipe(), "product_id")
         .join(t.part_stock().select("part_id", "available_units"), "part_id")
         .filter(F.col("available_units") < F.col("quantity_needed") * F.col("quantity"))
         .join(lead, "part_id")
@@ -205,15 +214,12 @@ def order_delivery_estimate(t: Tables, as_of) -> DataFrame:
     base_days = F.ceil(F.lit(backlog) / F.lit(places) / 24) if places else F.lit(None)
     wait_days = base_days + F.coalesce("longest_lead", F.lit(0)) + F.ceil(F.col("quantity") * hours / 24)
     line_date = (
-        F.when(F.col("stock_units") >= F.col("quantity"), now)
+        F.when(in_stock, now)
         .when(F.col("n_open").isNotNull(), F.col("production_ready"))
         .otherwise(E.add_days(now, wait_days.cast("int")))
     )
-    dated = (
-        lines.join(products, "product_id", "left")
-        .join(per_product, "product_id", "left")
-        .join(short, ["item_id", "order_id", "product_id", "quantity"], "left")
-        .select("order_id", line_date.alias("line_date"), (F.coalesce("n_open", F.lit(0)) > 1).alias("multi"))
+    dated = lines.join(short, ["item_id", "order_id", "product_id", "quantity"], "left").select(
+        "order_id", line_date.alias("line_date"), (F.coalesce("n_open", F.lit(0)) > 1).alias("multi")
     )
     return dated.groupBy("order_id").agg(
         E.add_days(F.max("line_date"), F.lit(2)).alias("estimated_date"),
