@@ -232,3 +232,38 @@ def test_suspended_production_counts_as_started(spark):
     got = jobs.start_productions(spark, folder)
     assert _rows(got, "request_id", "outcome", "planned_end_date") == [
         (1, "already_started", None), (2, "accepted", TS(2025, 2, 4, 9)), (3, "already_started", None)]
+
+
+def test_value_checks_and_overlaps(spark):
+    folder = write_tables(
+        spark,
+        customer_accounts=[
+            {"client_id": 1, "email": "a@b", "phone": "+48x"},
+            {"client_id": 2, "email": "ok@mail.example", "phone": "+48123456789"},
+            {"client_id": 3, "email": "x@y.z", "phone": "0048 12"},
+        ],
+        part_purchases=[{"order_part_id": 1, "offer_id": 1, "order_date": D(2025, 1, 5), "pack_quantity": 1},
+                        {"order_part_id": 2, "offer_id": 1, "order_date": D(2025, 1, 5), "pack_quantity": 0,
+                         "order_delivered": D(2025, 1, 4)}],
+        staff_members=[{"employee_id": 1, "email": "e@x.example", "phone": "123", "base_salary": Decimal("1"),
+                        "leaves": [{"start_date": D(2025, 3, 1), "end_date": D(2025, 3, 5)},
+                                   {"start_date": D(2025, 3, 5), "end_date": D(2025, 3, 6)},
+                                   {"start_date": D(2025, 3, 9), "end_date": D(2025, 3, 8)}]}],
+        status_history=[
+            {"row_id": r, "track": "order", "subject_id": 4, "status_id": 1, "start_date": TS(2025, 1, r),
+             "planned_end_date": TS(2025, 2, 1), "recorded_at": TS(2025, 1, r)} for r in (1, 2, 3)
+        ],
+    )
+    checks = _rows(jobs.check_violations(spark, folder), "table_name", "key_text", "column_name")
+    assert checks == [
+        ("customer_accounts", "1", "email"), ("customer_accounts", "1", "phone"), ("customer_accounts", "3", "phone"),
+        ("part_purchases", "2", "order_delivered"), ("part_purchases", "2", "pack_quantity"),
+        ("staff_members.leaves", "1|2025-03-09", "end_date"),
+    ]
+    overlaps = _rows(jobs.interval_overlaps(spark, folder), "kind", "owner_id", "track", "first_start", "second_start")
+    assert overlaps == [
+        ("leave", 1, None, TS(2025, 3, 1), TS(2025, 3, 5)),
+        ("open_status", 4, "order", TS(2025, 1, 1), TS(2025, 1, 2)),
+        ("open_status", 4, "order", TS(2025, 1, 1), TS(2025, 1, 3)),
+        ("open_status", 4, "order", TS(2025, 1, 2), TS(2025, 1, 3)),
+    ]

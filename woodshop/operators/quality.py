@@ -205,18 +205,23 @@ def _check_rules():
 
 
 def check_violations(t: Tables) -> DataFrame:
-    """Rows breaking a declared value check; a null value passes."""
-    out = []
+    """Rows breaking a declared value check; a null value passes. Each table
+    is read once: all its checks are evaluated in one pass and the names of
+    the failing columns are exploded into rows."""
+    by_frame: dict[str, list] = {}
     for fname, cond, column, valid in _check_rules():
-        df = frame(t, fname)
-        if cond is not None:
-            df = df.filter(cond)
+        by_frame.setdefault(fname, []).append((cond, column, valid))
+    out = []
+    for fname, rules in by_frame.items():
+        failing = F.array(*[
+            F.when((cond if cond is not None else F.lit(True)) & ~F.coalesce(valid, F.lit(True)), F.lit(column))
+            for cond, column, valid in rules
+        ])
         out.append(
-            df.filter(~F.coalesce(valid, F.lit(True))).select(
-                F.lit(fname).alias("table_name"),
-                key_text(PRIMARY_KEYS[fname]).alias("key_text"),
-                F.lit(column).alias("column_name"),
-            )
+            frame(t, fname)
+            .select(key_text(PRIMARY_KEYS[fname]).alias("key_text"), F.explode(failing).alias("column_name"))
+            .filter(F.col("column_name").isNotNull())
+            .select(F.lit(fname).alias("table_name"), "key_text", "column_name")
         )
     return _union(out).dropDuplicates()
 
@@ -294,31 +299,31 @@ CODE_DETAIL_LENGTH = {"role": 255, "shipper": 150, "supplier": 150}
 
 def null_length_violations(t: Tables) -> DataFrame:
     """Nulls in required columns ('null') and text over the declared maximum
-    length ('too_long', with the length found)."""
-    out = []
+    length ('too_long', with the length found); one pass per table."""
+    rules: dict[str, list] = {}
     for fname, cols in REQUIRED.items():
-        df = frame(t, fname)
         for c in cols:
-            out.append(
-                df.filter(F.col(c).isNull()).select(
-                    F.lit(fname).alias("table_name"), key_text(PRIMARY_KEYS[fname]).alias("key_text"),
-                    F.lit(c).alias("column_name"), F.lit("null").alias("violation"),
-                    F.lit(None).cast("int").alias("length"),
-                )
-            )
-    limits = [(f, c, n, None) for f, cols in MAX_LENGTH.items() for c, n in cols.items()]
-    limits += [("code_lists", "code_name", n, ln) for ln, n in CODE_NAME_LENGTH.items()]
-    limits += [("code_lists", "detail", n, ln) for ln, n in CODE_DETAIL_LENGTH.items()]
-    for fname, c, n, list_name in limits:
-        df = frame(t, fname)
-        if list_name is not None:
-            df = df.filter(F.col("list_name") == list_name)
+            rules.setdefault(fname, []).append((F.col(c).isNull(), c, "null", F.lit(None).cast("int")))
+    for fname, cols in MAX_LENGTH.items():
+        for c, n in cols.items():
+            rules.setdefault(fname, []).append((F.length(c) > n, c, "too_long", F.length(c)))
+    for list_name, n in CODE_NAME_LENGTH.items():
+        rules.setdefault("code_lists", []).append(
+            ((F.col("list_name") == list_name) & (F.length("code_name") > n), "code_name", "too_long", F.length("code_name")))
+    for list_name, n in CODE_DETAIL_LENGTH.items():
+        rules.setdefault("code_lists", []).append(
+            ((F.col("list_name") == list_name) & (F.length("detail") > n), "detail", "too_long", F.length("detail")))
+    out = []
+    for fname, checks in rules.items():
+        hits = F.array(*[
+            F.when(bad, F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("violation"), size.alias("length")))
+            for bad, c, kind, size in checks
+        ])
         out.append(
-            df.filter(F.length(c) > n).select(
-                F.lit(fname).alias("table_name"), key_text(PRIMARY_KEYS[fname]).alias("key_text"),
-                F.lit(c).alias("column_name"), F.lit("too_long").alias("violation"),
-                F.length(c).alias("length"),
-            )
+            frame(t, fname)
+            .select(key_text(PRIMARY_KEYS[fname]).alias("key_text"), F.explode(hits).alias("h"))
+            .filter(F.col("h").isNotNull())
+            .select(F.lit(fname).alias("table_name"), "key_text", "h.column_name", "h.violation", "h.length")
         )
     return _union(out)
 
