@@ -10,6 +10,7 @@ import datetime as dt
 import json
 import re
 from collections import defaultdict
+from decimal import Decimal
 
 from tests.rowcompare import duck
 from woodshop.operators.requests import ACTION_KEYS
@@ -325,3 +326,230 @@ class Model:
             crews[pid] = crew
             out.append((rid, a, outcome, len(crew)))
         return out
+
+    # ---- set-based request jobs, applied one request at a time ---------------
+
+    def delete_order_lines(self):
+        lines = defaultdict(set)
+        for item, o, p in self.q("SELECT DISTINCT item_id, order_id, product_id FROM order_lines"):
+            lines[(o, p)].add(item)
+        out = []
+        for _, rid, _, m in self.requests("delete_order_line"):
+            o, p = as_int(m.get("order_id")), as_int(m.get("product_id"))
+            if o is None or p is None:
+                out.append((rid, o, p, 0))
+                continue
+            out.append((rid, o, p, len(lines.pop((o, p), set()))))
+        return out
+
+    def order_line_overflow(self):
+        orders = {o for (o,) in self.q("SELECT order_id FROM furniture_orders")}
+        prods = {p: (price, a, mx) for p, price, a, mx in self.q(
+            "SELECT product_id, base_price, stock.available_units, stock.max_units FROM product_master WHERE stock IS NOT NULL")}
+        dec = re.compile(r"^-?[0-9]+(\.[0-9]+)?$")
+        out = []
+        for _, rid, _, m in self.requests("add_order_line"):
+            o, p, q = as_int(m.get("order_id")), as_int(m.get("product_id")), as_int(m.get("quantity"))
+            price_text = m.get("unit_price")
+            bad = o is None or p is None or q is None or q <= 0 or (price_text is not None and not dec.match(price_text.strip()))
+            space = None
+            if p in prods:
+                _, a, mx = prods[p]
+                space = max(int(Decimal("0.9") * mx - a), 0) if (a is not None and mx is not None) else None
+            if bad:
+                out.append((rid, "bad_value", space, None, None, None))
+            elif o not in orders:
+                out.append((rid, "unknown_order", space, None, None, None))
+            elif p not in prods:
+                out.append((rid, "no_stock", None, None, None, None))
+            elif not space:
+                out.append((rid, "no_space", space, None, None, None))
+            else:
+                in_order = min(q, space)
+                price = Decimal(price_text.strip()) if price_text is not None else prods[p][0]
+                out.append((rid, "accepted", space, in_order, -(-(q - in_order) // space), price))
+        return out
+
+    def upsert_supplier_offers(self):
+        counts = defaultdict(int)
+        for s, p in self.q("SELECT supplier_id, part_id FROM supplier_offers"):
+            counts[(s, p)] += 1
+        dec = re.compile(r"^-?[0-9]+(\.[0-9]+)?$")
+        out = []
+        for _, rid, _, m in self.requests("upsert_supplier_offer"):
+            s, p = as_int(m.get("supplier_id")), as_int(m.get("part_id"))
+            bad = s is None or p is None or any(
+                m.get(k) is not None and as_int(m.get(k)) is None for k in ("delivery_days", "pack_size")
+            ) or (m.get("price") is not None and not dec.match(m["price"].strip()))
+            if bad:
+                out.append((rid, s, p, 0, "bad_value"))
+            elif counts[(s, p)] > 0:
+                out.append((rid, s, p, counts[(s, p)], "updated"))
+            elif m.get("price") is None or m.get("delivery_days") is None:
+                out.append((rid, s, p, 0, "missing_price_or_days"))
+            else:
+                counts[(s, p)] = 1
+                out.append((rid, s, p, 1, "inserted"))
+        return out
+
+    def upsert_recipes(self):
+        recipes = defaultdict(list)
+        for p, part, qn in self.q("SELECT p.product_id, u.r.part_id, u.r.quantity_needed FROM product_master p, unnest(p.recipe) u(r)"):
+            recipes[p].append([part, qn])
+        products = {p for (p,) in self.q("SELECT product_id FROM product_master")}
+        parts = {p for (p,) in self.q("SELECT part_id FROM part_master")}
+        touched = set()
+        for _, rid, _, m in self.requests("upsert_recipe"):
+            p, part, q = as_int(m.get("product_id")), as_int(m.get("part_id")), as_int(m.get("quantity"))
+            if p is None or part is None or q is None or q <= 0 or p not in products or part not in parts:
+                continue
+            touched.add(p)
+            entries = [e for e in recipes[p] if e[0] == part]
+            if entries:
+                for e in entries:
+                    e[1] = q
+            else:
+                recipes[p].append([part, q])
+        return [(p, part, q) for p in touched for part, q in recipes[p]]
+
+    def dictionary_additions(self):
+        names = defaultdict(set)
+        for ln, n in self.q("SELECT list_name, code_name FROM code_lists WHERE list_name IN ('role', 'product_category')"):
+            names[ln].add(n.rstrip().lower())
+        lists = {"add_role": ("role", "name"), "add_product_category": ("product_category", "name"),
+                 "add_work_place": ("work_place", "description")}
+        out = []
+        for _, rid, a, m in self.requests(*lists):
+            ln, key = lists[a]
+            text = m.get(key)
+            if text is None or text.strip() == "":
+                out.append((rid, ln, text, "missing_key"))
+            elif ln != "work_place" and text.rstrip().lower() in names[ln]:
+                out.append((rid, ln, text, "duplicate_name"))
+            else:
+                names[ln].add(text.rstrip().lower())
+                out.append((rid, ln, text, "accepted"))
+        return out
+
+    def add_part_types(self):
+        cats = {}
+        for i, n in sorted(self.q("SELECT code_id, code_name FROM code_lists WHERE list_name = 'part_category'")):
+            cats.setdefault(n.rstrip().lower(), n)
+        out = []
+        for _, rid, _, m in self.requests("add_part_type"):
+            name, cat = m.get("part_name"), m.get("category_name")
+            ints = {k: m.get(k) for k in ("unit_space", "min_units", "max_units")}
+            bad = name is None or cat is None or any(v is not None and as_int(v) is None for v in ints.values()) \
+                or ints["min_units"] is None or ints["max_units"] is None \
+                or (as_int(ints["unit_space"]) if ints["unit_space"] is not None else 1) <= 0 \
+                or as_int(ints["min_units"]) < 0
+            if bad:
+                out.append((rid, name, None, False, "bad_value"))
+                continue
+            key = cat.rstrip().lower()
+            created = key not in cats
+            if created:
+                cats[key] = cat
+            out.append((rid, name, cats[key], created, "accepted"))
+        return out
+
+    def add_clients(self):
+        out = []
+        for _, rid, _, m in self.requests("add_client"):
+            is_company = None
+            flag = m.get("is_company")
+            # Only a JSON boolean counts; the map holds its text.
+            if flag in ("true", "false") and self._json_bool(rid, "is_company"):
+                is_company = flag == "true"
+            if is_company is None:
+                out.append((rid, None, None, "bad_value"))
+            elif is_company and (m.get("company_name") is None or m.get("nip") is None):
+                out.append((rid, True, None, "missing_company_fields"))
+            elif not is_company and (m.get("first_name") is None or m.get("last_name") is None):
+                out.append((rid, False, None, "missing_person_fields"))
+            else:
+                name = m["company_name"] if is_company else f"{m['first_name']} {m['last_name']}"
+                out.append((rid, is_company, name, "accepted"))
+        return out
+
+    def _json_bool(self, rid, key):
+        (args,) = self.q(f"SELECT args FROM change_requests WHERE request_id = {rid} LIMIT 1")[0]
+        return isinstance(json.loads(args.strip()).get(key), bool)
+
+    def update_clients(self):
+        cols = ["email", "phone", "city", "address", "city_code", "company_name", "nip", "first_name", "last_name"]
+        clients = {r[0]: dict(zip(cols, r[1:])) for r in self.q(f"SELECT client_id, {', '.join(cols)} FROM customer_accounts")}
+        touched = set()
+        for _, rid, _, m in self.requests("update_client"):
+            c = as_int(m.get("client_id"))
+            if c not in clients:
+                continue
+            touched.add(c)
+            row = clients[c]
+            for k in cols[:5]:
+                if m.get(k) is not None:
+                    row[k] = m[k]
+            if row["company_name"] is not None:
+                for k in ("company_name", "nip"):
+                    if m.get(k) is not None:
+                        row[k] = m[k]
+            elif row["first_name"] is not None:
+                for k in ("first_name", "last_name"):
+                    if m.get(k) is not None:
+                        row[k] = m[k]
+        return [(c, *[clients[c][k] for k in cols]) for c in touched]
+
+    def vat_changes(self):
+        rates = {}
+        top = 0
+        for i, r in sorted(self.q("SELECT code_id, rate FROM code_lists WHERE list_name = 'vat'")):
+            rates.setdefault(r, i)
+            top = max(top, i)
+        periods = {p: [[v["vat_id"], v["start_date"], v["end_date"]] for v in (vp or [])]
+                   for p, vp in self.q("SELECT product_id, vat_periods FROM product_master")}
+        rate_of = {i: r for r, i in rates.items()}
+        for i, r in self.q("SELECT code_id, rate FROM code_lists WHERE list_name = 'vat'"):
+            rate_of[i] = r
+        touched = set()
+        ok = re.compile(r"^[0-9]+(\.[0-9]{1,2})?$")
+        for at, rid, _, m in self.requests("update_product_vat"):
+            p = as_int(m.get("product_id"))
+            text = (m.get("rate") or "").strip()
+            if p is None or not ok.match(text) or not (0 <= Decimal(text) <= 1):
+                continue
+            if p not in periods:
+                continue
+            rate = Decimal(text).quantize(Decimal("0.01"))
+            if rate not in rates:
+                top += 1
+                rates[rate] = top
+                rate_of[top] = rate
+            vid, day = rates[rate], at.date()
+            touched.add(p)
+            for per in periods[p]:
+                if per[2] is None and per[0] != vid:
+                    per[2] = day
+            if not any(per[2] is None and per[0] == vid for per in periods[p]):
+                periods[p].append([vid, day, None])
+        return [(p, v, rate_of.get(v), s, e) for p in touched for v, s, e in periods[p]]
+
+    def upsert_shippers(self):
+        ships = {i: (d or "").strip().lower() for i, d in self.q("SELECT code_id, detail FROM code_lists WHERE list_name = 'shipper'")}
+        top = max(ships) if ships else 0
+        out = []
+        for _, rid, _, m in self.requests("upsert_shipper"):
+            sid = as_int(m.get("shipper_id"))
+            key = m["email"].strip().lower() if m.get("email") is not None else None
+            by_id = sid if sid in ships else None
+            by_mail = min((i for i, e in ships.items() if key is not None and e == key), default=None)
+            if by_id is not None and by_mail is not None and by_id != by_mail:
+                out.append((rid, None, "ambiguous_match"))
+            elif by_id is not None or by_mail is not None:
+                out.append((rid, by_id if by_id is not None else by_mail, "updated"))
+            elif m.get("company_name") is None or m.get("email") is None:
+                out.append((rid, None, "missing_fields"))
+            else:
+                top += 1
+                ships[top] = key
+                out.append((rid, None, "inserted"))
+        return out

@@ -17,6 +17,17 @@ CASES = [
     ("start_productions", ["request_id", "production_id", "planned_end_date", "outcome"]),
     ("finish_productions", ["request_id", "production_id", "final_status", "outcome", "stock_added"]),
     ("crew_changes", ["request_id", "action", "outcome", "crew_size"]),
+    ("delete_order_lines", ["request_id", "order_id", "product_id", "lines_deleted"]),
+    ("order_line_overflow", ["request_id", "outcome", "space", "in_order", "new_orders", "unit_price"]),
+    ("upsert_supplier_offers", ["request_id", "supplier_id", "part_id", "offers_touched", "outcome"]),
+    ("upsert_recipes", ["product_id", "part_id", "quantity_needed"]),
+    ("dictionary_additions", ["request_id", "list_name", "code_name", "outcome"]),
+    ("add_part_types", ["request_id", "part_name", "category_name", "category_created", "outcome"]),
+    ("add_clients", ["request_id", "is_company", "display_name", "outcome"]),
+    ("update_clients", ["client_id", "email", "phone", "city", "address", "city_code", "company_name", "nip",
+                        "first_name", "last_name"]),
+    ("vat_changes", ["product_id", "vat_id", "rate", "start_date", "end_date"]),
+    ("upsert_shippers", ["request_id", "shipper_id", "outcome"]),
 ]
 
 

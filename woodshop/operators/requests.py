@@ -117,7 +117,9 @@ def has(key: str) -> Column:
 
 
 def is_int(key: str) -> Column:
-    return F.trim(arg(key)).rlike(r"^-?[0-9]+$")
+    """True when the value is an integer (as number or text); false when
+    absent."""
+    return F.coalesce(F.trim(arg(key)).rlike(r"^-?[0-9]+$"), F.lit(False))
 
 
 def arg_int(key: str) -> Column:
@@ -126,7 +128,8 @@ def arg_int(key: str) -> Column:
 
 
 def is_decimal(key: str) -> Column:
-    return F.trim(arg(key)).rlike(r"^-?[0-9]+(\.[0-9]+)?$")
+    """True when the value is a decimal number; false when absent."""
+    return F.coalesce(F.trim(arg(key)).rlike(r"^-?[0-9]+(\.[0-9]+)?$"), F.lit(False))
 
 
 def arg_decimal(key: str, precision: int = 19, scale: int = 4) -> Column:
