@@ -553,3 +553,177 @@ class Model:
                 ships[top] = key
                 out.append((rid, None, "inserted"))
         return out
+
+    def _ids(self, sql):
+        return {r[0] for r in self.q(sql)}
+
+    def upsert_orders(self):
+        orders = self._ids("SELECT order_id FROM furniture_orders")
+        clients = self._ids("SELECT client_id FROM customer_accounts")
+        staff = self._ids("SELECT employee_id FROM staff_members")
+        ships = self._ids("SELECT code_id FROM code_lists WHERE list_name = 'shipper'")
+        dec = re.compile(r"^-?[0-9]+(\.[0-9]+)?$")
+        out = []
+        for _, rid, _, m in self.requests("upsert_order"):
+            ints = {k: m.get(k) for k in ("order_id", "client_id", "shipper_id", "supervisor_id")}
+            disc = m.get("order_discount")
+            bad = any(v is not None and as_int(v) is None for v in ints.values()) or (
+                disc is not None and (not dec.match(disc.strip()) or not (0 <= Decimal(disc.strip()) <= 1)))
+            v = {k: as_int(x) if x is not None else None for k, x in ints.items()}
+            unknown = (v["client_id"] is not None and v["client_id"] not in clients) or (
+                v["shipper_id"] is not None and v["shipper_id"] not in ships) or (
+                v["supervisor_id"] is not None and v["supervisor_id"] not in staff)
+            if bad:
+                out.append((rid, None, "bad_value"))
+            elif unknown:
+                out.append((rid, None, "unknown_reference"))
+            elif v["order_id"] in orders:
+                out.append((rid, v["order_id"], "updated"))
+            elif None in (v["shipper_id"], v["client_id"], v["supervisor_id"]):
+                out.append((rid, None, "missing_fields"))
+            else:
+                out.append((rid, None, "inserted"))
+        return out
+
+    def upsert_payments(self):
+        pays = self._ids("SELECT DISTINCT u.p.payment_id FROM furniture_orders f, unnest(f.payments) u(p)")
+        orders = self._ids("SELECT order_id FROM furniture_orders")
+        dec = re.compile(r"^-?[0-9]+(\.[0-9]+)?$")
+        out = []
+        for _, rid, _, m in self.requests("upsert_payment"):
+            pid_t, oid_t, amt = m.get("payment_id"), m.get("order_id"), m.get("amount")
+            pid = as_int(pid_t) if pid_t is not None else None
+            oid = as_int(oid_t) if oid_t is not None else None
+            bad = (pid_t is not None and pid is None) or (oid_t is not None and oid is None) or (
+                amt is not None and (not dec.match(amt.strip()) or Decimal(amt.strip()) < 0))
+            if bad:
+                out.append((rid, None, oid, "bad_value"))
+            elif pid in pays:
+                out.append((rid, pid, oid, "updated"))
+            elif oid_t is None or amt is None:
+                out.append((rid, None, oid, "missing_fields"))
+            elif oid not in orders:
+                out.append((rid, None, oid, "unknown_order"))
+            else:
+                out.append((rid, None, oid, "inserted"))
+        return out
+
+    def upsert_productions(self):
+        runs = self._ids("SELECT production_id FROM production_runs")
+        prods = self._ids("SELECT product_id FROM product_master")
+        staff = self._ids("SELECT employee_id FROM staff_members")
+        places = self._ids("SELECT code_id FROM code_lists WHERE list_name = 'work_place'")
+        out = []
+        for _, rid, _, m in self.requests("upsert_production"):
+            keys = ("production_id", "product_id", "quantity", "work_place_id", "supervisor_id")
+            raw = {k: m.get(k) for k in keys}
+            v = {k: as_int(x) if x is not None else None for k, x in raw.items()}
+            bad = any(raw[k] is not None and v[k] is None for k in keys) or (v["quantity"] is not None and v["quantity"] <= 0)
+            unknown = (v["product_id"] is not None and v["product_id"] not in prods) or (
+                v["supervisor_id"] is not None and v["supervisor_id"] not in staff) or (
+                v["work_place_id"] is not None and v["work_place_id"] not in places)
+            if bad:
+                out.append((rid, None, "bad_value"))
+            elif unknown:
+                out.append((rid, None, "unknown_reference"))
+            elif v["production_id"] in runs:
+                out.append((rid, v["production_id"], "updated"))
+            elif raw["product_id"] is None or raw["quantity"] is None or raw["supervisor_id"] is None:
+                out.append((rid, None, "missing_fields"))
+            else:
+                out.append((rid, None, "inserted"))
+        return out
+
+    def add_employees(self):
+        roles = self._ids("SELECT code_id FROM code_lists WHERE list_name = 'role'")
+        staff = self._ids("SELECT employee_id FROM staff_members")
+        dec = re.compile(r"^-?[0-9]+(\.[0-9]+)?$")
+        out = []
+        for at, rid, _, m in self.requests("add_employee"):
+            need = ("first_name", "last_name", "base_salary", "role_id", "email", "phone")
+            sal = m.get("base_salary")
+            hired_t = m.get("hired_date")
+            if any(m.get(k) is None for k in need):
+                out.append((rid, m.get("email"), None, "missing_key"))
+            elif not dec.match(sal.strip()) or Decimal(sal.strip()) < 0 or (hired_t is not None and as_date(hired_t) is None):
+                out.append((rid, m.get("email"), None, "bad_value"))
+            elif as_int(m["role_id"]) not in roles:
+                out.append((rid, m.get("email"), None, "unknown_role"))
+            elif m.get("supervisor_id") is not None and as_int(m["supervisor_id"]) not in staff:
+                out.append((rid, m.get("email"), None, "unknown_supervisor"))
+            else:
+                out.append((rid, m.get("email"), as_date(hired_t) if hired_t is not None else at.date(), "accepted"))
+        return out
+
+    def update_employees(self):
+        staff = {e: {"is_active": a, "leaves": [[lv["start_date"], lv["end_date"]] for lv in (ls or [])]}
+                 for e, a, ls in self.q("SELECT employee_id, is_active, leaves FROM staff_members")}
+        touched = set()
+        for at, rid, _, m in self.requests("update_employee"):
+            e = as_int(m.get("employee_id"))
+            if e not in staff:
+                continue
+            touched.add(e)
+            flag = m.get("is_active")
+            if flag in ("true", "false"):
+                staff[e]["is_active"] = flag == "true"
+            if flag == "false":
+                day = at.date()
+                kept = []
+                for s, en in staff[e]["leaves"]:
+                    if s is not None and s > day:
+                        continue
+                    if s is not None and en is not None and s <= day < en:
+                        en = day
+                    kept.append([s, en])
+                staff[e]["leaves"] = kept
+        out = []
+        for e in touched:
+            rows = staff[e]["leaves"] or [[None, None]]
+            out.extend((e, staff[e]["is_active"], s, en) for s, en in rows)
+        return out
+
+    def upsert_products(self):
+        prods = self._ids("SELECT product_id FROM product_master")
+        dec = re.compile(r"^-?[0-9]+(\.[0-9]+)?$")
+        out = []
+        for _, rid, _, m in self.requests("upsert_product"):
+            ints = ("product_id", "category_id", "needed_hours", "unit_space", "min_units", "max_units")
+            bad = any(m.get(k) is not None and as_int(m[k]) is None for k in ints) or any(
+                m.get(k) is not None and not dec.match(m[k].strip()) for k in ("base_price", "vat_rate")) or (
+                m.get("is_active") is not None and m["is_active"] not in ("true", "false"))
+            mn = as_int(m["min_units"]) if m.get("min_units") is not None else 10
+            mx = as_int(m["max_units"]) if m.get("max_units") is not None else 100
+            pid = as_int(m["product_id"]) if m.get("product_id") is not None else None
+            price = Decimal(m["base_price"].strip()) if m.get("base_price") is not None and not bad else None
+            if bad:
+                out.append((rid, None, "bad_value"))
+            elif mx < mn:
+                out.append((rid, None, "bad_limits"))
+            elif pid in prods:
+                out.append((rid, pid, "updated"))
+            elif m.get("product_name") is None or price is None or price < 0 or m.get("category_id") is None \
+                    or m.get("needed_hours") is None:
+                out.append((rid, None, "bad_new_product"))
+            else:
+                out.append((rid, None, "inserted"))
+        return out
+
+    def upsert_suppliers(self):
+        sups = [[n, d.strip().lower() if d is not None else None]
+                for n, d in self.q("SELECT code_name, detail FROM code_lists WHERE list_name = 'supplier'")]
+        for _, rid, _, m in self.requests("upsert_supplier"):
+            name, mail = m.get("company_name"), m.get("email")
+            if name is None or mail is None or name.strip() == "" or mail.strip() == "":
+                continue
+            key = mail.strip().lower()
+            hits = [s for s in sups if s[1] == key]
+            if hits:
+                for s in hits:
+                    s[0] = name
+            else:
+                sups.append([name, key])
+        counts = defaultdict(int)
+        for n, k in sups:
+            counts[(k, n)] += 1
+        return [(k, n, c) for (k, n), c in counts.items()]

@@ -28,6 +28,13 @@ CASES = [
                         "first_name", "last_name"]),
     ("vat_changes", ["product_id", "vat_id", "rate", "start_date", "end_date"]),
     ("upsert_shippers", ["request_id", "shipper_id", "outcome"]),
+    ("upsert_orders", ["request_id", "order_id", "outcome"]),
+    ("upsert_payments", ["request_id", "payment_id", "order_id", "outcome"]),
+    ("upsert_productions", ["request_id", "production_id", "outcome"]),
+    ("add_employees", ["request_id", "email", "hired_date", "outcome"]),
+    ("update_employees", ["employee_id", "is_active", "start_date", "end_date"]),
+    ("upsert_products", ["request_id", "product_id", "outcome"]),
+    ("upsert_suppliers", ["email_key", "company_name", "suppliers"]),
 ]
 
 
