@@ -1,10 +1,12 @@
-"""Apply the whole request log and publish one new version of the tables.
+"""Apply the whole request log in cascade order and publish one new version
+of all tables with an outcome for every request.
 
-Every request gets one outcome: its intake reason when quarantined, else
-the outcome of the job that handles its action. The stock-related cascade
-is applied in order (deliveries, then manual corrections, then accepted
-part purchases), staff updates and leaves are applied, and all tables are
-written into one version folder that is published only when complete.
+The request kinds are applied one after another; each step's job runs on the
+tables left by the steps before it (written to the version folder and read
+back, which also cuts the lineage), and its applier turns the accepted
+requests into new table versions. Kinds that do not change the modelled
+tables are decided on the final state. Quarantined requests carry their
+intake reason. The version is published only after every table is written.
 """
 
 from __future__ import annotations
@@ -19,63 +21,66 @@ from woodshop.operators import (
     client_requests,
     order_requests,
     production_requests,
+    reactions,
     requests,
     staff_requests,
     stock_requests,
 )
+from woodshop.plans import appliers
 from woodshop.sources import storage
 from woodshop.sources.schemas import TABLE_NAMES
 from woodshop.sources.tables import Tables
 from woodshop.streaming import part_stock
 
 
-def outcomes(t: Tables) -> DataFrame:
-    """request_id, action, outcome for every distinct request."""
-    intake = requests.change_request_intake(t)
-    jobs = [
-        (stock_requests.adjust_part_stock, "adjust_part_stock"),
-        (stock_requests.place_part_orders, "place_part_order"),
-        (staff_requests.time_off_requests, "add_time_off"),
-        (staff_requests.add_employees, "add_employee"),
-        (order_requests.order_status_changes, "set_order_status"),
-        (order_requests.order_line_overflow, "add_order_line"),
-        (order_requests.upsert_orders, "upsert_order"),
-        (order_requests.upsert_payments, "upsert_payment"),
-        (order_requests.confirm_orders, "confirm_order"),
-        (production_requests.finish_productions, "finish_production"),
-        (production_requests.start_productions, "start_production"),
-        (production_requests.upsert_productions, "upsert_production"),
-        (catalog_requests.upsert_products, "upsert_product"),
-        (catalog_requests.upsert_supplier_offers, "upsert_supplier_offer"),
-        (catalog_requests.add_part_types, "add_part_type"),
-        (catalog_requests.dictionary_additions, None),
-        (catalog_requests.upsert_shippers, "upsert_shipper"),
-        (client_requests.add_clients, "add_client"),
-        (production_requests.crew_changes, None),
-    ]
-    parts = []
-    for fn, action in jobs:
-        df = fn(t)
-        if "action" not in df.columns:
-            df = df.withColumn("action", F.lit(action))
-        parts.append(df.select("request_id", "action", "outcome"))
-    decided = reduce(lambda a, b: a.unionByName(b), parts)
-    quarantined = intake.filter(~F.col("accepted")).select("request_id", "action", F.col("reason").alias("outcome"))
-    rest = intake.filter(F.col("accepted")).join(decided.select("request_id"), "request_id", "left_anti").select(
-        "request_id", "action", F.lit("applied").alias("outcome")
-    )
-    return decided.unionByName(quarantined).unionByName(rest)
+def _stock_step(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Deliveries and manual corrections replayed per part in request order."""
+    replay = part_stock.part_stock_batch(t).select("part_id", F.col("available_units").alias("units"))
+    parts = appliers._set_stock(t.raw("part_master"), "part_id", replay)
+    _, purchases = reactions.apply_deliveries(t)
+    adjust = stock_requests.adjust_part_stock(t).select("request_id", F.lit("adjust_part_stock").alias("action"), "outcome")
+    return adjust, {"part_master": parts, "part_purchases": purchases}
+
+
+# Cascade order: stock movements first, then staff, orders, production and
+# catalog changes. Each entry: (action, job, applier).
+CASCADE = [
+    ("place_part_order", stock_requests.place_part_orders,
+     lambda t, o: {"part_purchases": stock_requests.append_accepted_purchases(t, o)}),
+    ("update_employee", staff_requests.update_employees, lambda t, o: {"staff_members": staff_requests.new_staff_members(t)}),
+    ("add_time_off", staff_requests.time_off_requests, appliers.leaves_added),
+    ("set_order_status", order_requests.order_status_changes, appliers.statuses_changed),
+    ("confirm_order", order_requests.confirm_orders, appliers.orders_confirmed),
+    ("finish_production", production_requests.finish_productions, appliers.productions_finished),
+    ("update_product_vat", catalog_requests.vat_changes, appliers.vat_applied),
+    ("upsert_recipe", catalog_requests.upsert_recipes, appliers.recipes_applied),
+    ("delete_order_line", order_requests.delete_order_lines, appliers.lines_deleted),
+]
+
+# Kinds decided on the final state (their table changes are not modelled).
+DECIDED_AT_END = [
+    (order_requests.order_line_overflow, "add_order_line"),
+    (order_requests.upsert_orders, "upsert_order"),
+    (order_requests.upsert_payments, "upsert_payment"),
+    (production_requests.start_productions, "start_production"),
+    (production_requests.upsert_productions, "upsert_production"),
+    (production_requests.crew_changes, None),
+    (staff_requests.add_employees, "add_employee"),
+    (catalog_requests.upsert_products, "upsert_product"),
+    (catalog_requests.upsert_supplier_offers, "upsert_supplier_offer"),
+    (catalog_requests.add_part_types, "add_part_type"),
+    (catalog_requests.dictionary_additions, None),
+    (catalog_requests.upsert_shippers, "upsert_shipper"),
+    (client_requests.add_clients, "add_client"),
+]
 
 
-def new_part_master(t: Tables) -> DataFrame:
-    """Part stock after deliveries and corrections replayed in order."""
-    stock = part_stock.part_stock_batch(t).select("part_id", F.col("available_units").alias("new_units"))
-    p = t.parts.join(stock, "part_id", "left")
-    return p.withColumn(
-        "stock",
-        F.when(F.col("stock").isNotNull() & F.col("new_units").isNotNull(),
-               F.col("stock").withField("available_units", F.col("new_units").cast("int"))).otherwise(F.col("stock")),
-    ).select(*t.parts.columns)
+def _outcome_rows(df: DataFrame, action: str | None) -> DataFrame | None:
+    if "outcome" not in df.columns or "request_id" not in df.columns:
+        return None
+    if "action" not in df.columns:
+        df = df.withColumn("action", F.lit(action))
+    return df.select("request_id", "action", "outcome")
 
 
 def apply_change_requests(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -83,15 +88,33 @@ def apply_change_requests(spark: SparkSession, folder: str, root: str | None = N
     version = storage.new_version(root)
     target = f"{root.rstrip('/')}/versions/{version}"
     t = Tables(spark, folder)
-    result = outcomes(t)
-    result.write.parquet(f"{target}/outcomes")
-    placed = stock_requests.place_part_orders(t)
-    changed = {
-        "part_master": new_part_master(t),
-        "part_purchases": stock_requests.append_accepted_purchases(t, placed),
-        "staff_members": staff_requests.new_staff_members(t),
-    }
+    parts: list[DataFrame] = []
+
+    def step(i: int, outcomes: DataFrame | None, tables: dict[str, DataFrame]) -> Tables:
+        for name, df in tables.items():
+            df.write.parquet(f"{target}/steps/{i:02d}/{name}")
+        if outcomes is not None:
+            outcomes.write.parquet(f"{target}/steps/{i:02d}/_outcomes")
+            parts.append(spark.read.parquet(f"{target}/steps/{i:02d}/_outcomes"))
+        return t.with_frames(**{n: spark.read.parquet(f"{target}/steps/{i:02d}/{n}") for n in tables})
+
+    adjust, tables = _stock_step(t)
+    t = step(0, adjust, tables)
+    for i, (action, job, apply) in enumerate(CASCADE, start=1):
+        result = storage.materialize(job(t), action)
+        t = step(i, _outcome_rows(result, action), apply(t, result))
+    for job, action in DECIDED_AT_END:
+        rows = _outcome_rows(job(t), action)
+        if rows is not None:
+            parts.append(rows)
+    decided = reduce(lambda a, b: a.unionByName(b), parts)
+    intake = requests.change_request_intake(Tables(spark, folder))
+    quarantined = intake.filter(~F.col("accepted")).select("request_id", "action", F.col("reason").alias("outcome"))
+    applied = intake.filter(F.col("accepted")).join(decided.select("request_id"), "request_id", "left_anti").select(
+        "request_id", "action", F.lit("applied").alias("outcome")
+    )
+    decided.unionByName(quarantined).unionByName(applied).write.parquet(f"{target}/outcomes")
     for name in TABLE_NAMES:
-        changed.get(name, t.raw(name)).write.parquet(f"{target}/{name}")
+        t.raw(name).write.parquet(f"{target}/{name}")
     storage.publish(spark, root, version)
     return spark.read.parquet(f"{target}/outcomes")
