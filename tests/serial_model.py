@@ -534,23 +534,26 @@ class Model:
         return [(p, v, rate_of.get(v), s, e) for p in touched for v, s, e in periods[p]]
 
     def upsert_shippers(self):
-        ships = {i: (d or "").strip().lower() for i, d in self.q("SELECT code_id, detail FROM code_lists WHERE list_name = 'shipper'")}
-        top = max(ships) if ships else 0
+        ships = {i: (d.strip().lower() if d is not None else None)
+                 for i, d in self.q("SELECT code_id, detail FROM code_lists WHERE list_name = 'shipper'")}
+        nxt = max(ships, default=0) + 1
         out = []
         for _, rid, _, m in self.requests("upsert_shipper"):
             sid = as_int(m.get("shipper_id"))
             key = m["email"].strip().lower() if m.get("email") is not None else None
-            by_id = sid if sid in ships else None
-            by_mail = min((i for i, e in ships.items() if key is not None and e == key), default=None)
-            if by_id is not None and by_mail is not None and by_id != by_mail:
+            matches = ({sid} if sid in ships else set()) | ({i for i, e in ships.items() if e == key} if key is not None else set())
+            if len(matches) > 1:
                 out.append((rid, None, "ambiguous_match"))
-            elif by_id is not None or by_mail is not None:
-                out.append((rid, by_id if by_id is not None else by_mail, "updated"))
+            elif matches:
+                (one,) = matches
+                if key is not None:
+                    ships[one] = key
+                out.append((rid, one, "updated"))
             elif m.get("company_name") is None or m.get("email") is None:
                 out.append((rid, None, "missing_fields"))
             else:
-                top += 1
-                ships[top] = key
+                ships[nxt] = key
+                nxt += 1
                 out.append((rid, None, "inserted"))
         return out
 

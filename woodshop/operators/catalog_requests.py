@@ -293,32 +293,52 @@ def dictionary_additions(t: Tables) -> DataFrame:
     return r.select("request_id", "list_name", "code_name", outcome.alias("outcome"))
 
 
+SHIPPER_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("shipper_id", T.IntegerType()),
+    T.StructField("outcome", T.StringType()),
+])
+
+
+def _shipper_init(row):
+    ships = {s["code_id"]: (s["detail"] or "").strip().lower() if s["detail"] is not None else None
+             for s in (row["ships"] or [])}
+    return {"ships": ships, "next": max(ships, default=0) + 1}
+
+
+def _shipper_step(state, row):
+    ships = state["ships"]
+    matches = set()
+    if row["sid"] is not None and row["sid"] in ships:
+        matches.add(row["sid"])
+    if row["key"] is not None:
+        matches |= {i for i, mail in ships.items() if mail == row["key"]}
+    if len(matches) > 1:
+        return state, [{"request_id": row["request_id"], "shipper_id": None, "outcome": "ambiguous_match"}]
+    if matches:
+        (sid,) = matches
+        if row["key"] is not None:
+            ships[sid] = row["key"]
+        return state, [{"request_id": row["request_id"], "shipper_id": sid, "outcome": "updated"}]
+    if not row["complete"]:
+        return state, [{"request_id": row["request_id"], "shipper_id": None, "outcome": "missing_fields"}]
+    ships[state["next"]] = row["key"]
+    state["next"] += 1
+    return state, [{"request_id": row["request_id"], "shipper_id": None, "outcome": "inserted"}]
+
+
 def upsert_shippers(t: Tables) -> DataFrame:
-    """Update carriers found by id or e-mail, or add new ones; a request
-    matching two different carriers is refused. Carriers added earlier in
-    the run are found by their e-mail."""
+    """Update carriers found by id or e-mail, or add new ones, in request
+    order: a request matching two different carriers is refused, an update
+    may change the e-mail later requests are matched by, and an added carrier
+    is found by later requests. The carrier list is a small dictionary, so
+    the requests stream through one ordered pass that holds it."""
+    ships = t.codes("shipper").agg(F.collect_list(F.struct("code_id", "detail")).alias("ships")).withColumn(
+        "k", F.lit(1)
+    )
     reqs = R.accepted(t, "upsert_shipper").select(
-        "request_id", "requested_at", R.arg_int("shipper_id").alias("sid"), E.ci(R.arg("email")).alias("key"),
+        "request_id", "requested_at", F.lit(1).alias("k"),
+        R.arg_int("shipper_id").cast("int").alias("sid"), E.ci(R.arg("email")).alias("key"),
         (R.has("company_name") & R.has("email")).alias("complete"),
-    )
-    ships = t.codes("shipper").select(F.col("code_id").alias("ship_id"), E.ci("detail").alias("key"))
-    by_id = ships.select(F.col("ship_id").alias("id_match"), F.col("ship_id").cast("bigint").alias("sid"))
-    by_mail = ships.groupBy("key").agg(F.min("ship_id").alias("mail_match"))
-    r = reqs.join(by_id, "sid", "left").join(by_mail, "key", "left")
-    fresh = r.filter(F.col("id_match").isNull() & F.col("mail_match").isNull())
-    creators = first_per_key(fresh.filter(F.col("complete") & F.col("key").isNotNull()), ["key"]).join(
-        fresh.select(F.col("request_id").alias("first_request_id"), F.struct(*ORDER).alias("first_seq")),
-        "first_request_id",
-    )
-    r = r.join(creators, "key", "left")
-    later_on_new = F.col("first_seq").isNotNull() & (F.struct(*ORDER) > F.col("first_seq"))
-    ambiguous = F.col("id_match").isNotNull() & F.col("mail_match").isNotNull() & (F.col("id_match") != F.col("mail_match"))
-    outcome = (
-        F.when(ambiguous, "ambiguous_match")
-        .when(F.col("id_match").isNotNull() | F.col("mail_match").isNotNull() | later_on_new, "updated")
-        .when(~F.col("complete"), "missing_fields").otherwise("inserted")
-    )
-    return r.select(
-        "request_id", F.when(outcome == "updated", F.coalesce("id_match", "mail_match")).alias("shipper_id"),
-        outcome.alias("outcome"),
-    )
+    ).join(F.broadcast(ships), "k")
+    return ordered_fold(reqs, ["k"], ORDER, _shipper_step, SHIPPER_SCHEMA, init=_shipper_init)
