@@ -5,7 +5,6 @@ import datetime as dt
 import json
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from tests.fixtures import codes, write_tables
 from woodshop import jobs
