@@ -70,7 +70,6 @@ def parse(requests: DataFrame, actions: tuple[str, ...] | None = None) -> DataFr
         requests = requests.filter(action.isin(*actions))
     body = F.trim(F.col("args"))
     m = F.when(body.startswith("{") & body.endswith("}"), F.from_json(body, ARGS_MAP))
-    known = F.create_map(*[x for a in ACTION_KEYS for x in (F.lit(a), F.lit(True))])
     required = F.create_map(*[
         x for a, keys in ACTION_KEYS.items() for x in (F.lit(a), F.array(*[F.lit(k) for k in keys]).cast("array<string>"))
     ])
@@ -79,7 +78,7 @@ def parse(requests: DataFrame, actions: tuple[str, ...] | None = None) -> DataFr
     # the parsed map referenced only a few times (it is costly to rebuild).
     missing = F.exists(required[F.col("action")], lambda k: F.element_at(F.col("m"), k).isNull())
     reason = (
-        F.when(known[F.col("action")].isNull(), F.lit("unknown_action"))
+        F.when(~F.col("action").isin(*ACTION_KEYS), F.lit("unknown_action"))
         .when(F.col("m").isNull(), F.lit("bad_json"))
         .when(missing, F.lit("missing_key"))
     )
