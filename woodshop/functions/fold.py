@@ -67,11 +67,11 @@ def ordered_fold(
     # columns may be dropped by the planner when the input already looks
     # hash-partitioned by them (for instance a union of two such inputs),
     # which would split one key over several partitions.
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(n))
+    # Without a fixed count, adaptive execution may merge small partitions;
+    # merging keeps every key whole.
     return (
-        df.withColumn("_fold_bucket", bucket)
-        .repartition(n, "_fold_bucket")
+        df.withColumn("_fold_bucket", F.xxhash64(*keys))
+        .repartition("_fold_bucket")
         .sortWithinPartitions(*keys, *order)
         .drop("_fold_bucket")
         .mapInArrow(run, schema)
