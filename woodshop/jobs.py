@@ -178,6 +178,10 @@ def order_financial_summary(spark: SparkSession, folder: str) -> DataFrame:
     return orders.order_financial_summary(_t(spark, folder))
 
 
+def order_payment_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.order_payment_balance(_t(spark, folder))
+
+
 def active_delayed_orders(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     return orders.active_delayed_orders(_t(spark, folder), as_of)
 

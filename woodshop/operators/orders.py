@@ -135,10 +135,11 @@ def daily_order_stats(t: Tables) -> DataFrame:
     )
 
 
-def order_financial_summary(t: Tables) -> DataFrame:
-    """Per order: current status, net value and gross value at the VAT rate
-    valid on the order date. Each matching VAT period counts (overlaps count
-    more than once); a line without one counts once at rate 0."""
+def order_values(t: Tables) -> DataFrame:
+    """order_id, n (net) and g (gross at the VAT rate valid on the order
+    date) for every existing order with lines, exact decimals. Each matching
+    VAT period counts (overlaps count more than once); a line without one
+    counts once at rate 0."""
     rates = t.codes("vat").select(F.col("code_id").alias("vat_id"), "rate")
     periods = t.vat_periods().join(rates, "vat_id", "left").select(
         "product_id", "start_date", "end_date", F.coalesce("rate", F.lit(0)).alias("rate")
@@ -153,7 +154,13 @@ def order_financial_summary(t: Tables) -> DataFrame:
     valued = lines.join(periods, valid, "left").select(
         lines["order_id"], lines["net"], (lines["net"] * (F.lit(1) + rate)).alias("gross")
     )
-    per_order = valued.groupBy("order_id").agg(F.sum("net").alias("n"), F.sum("gross").alias("g"))
+    return valued.groupBy("order_id").agg(F.sum("net").alias("n"), F.sum("gross").alias("g"))
+
+
+def order_financial_summary(t: Tables) -> DataFrame:
+    """Per order: current status, net value and gross value at the VAT rate
+    valid on the order date."""
+    per_order = order_values(t)
     status = current_order_status(t).select("order_id", "status_name")
     return per_order.join(status, "order_id").select(
         "order_id",
@@ -225,3 +232,33 @@ def order_delivery_estimate(t: Tables, as_of) -> DataFrame:
         E.add_days(F.max("line_date"), F.lit(2)).alias("estimated_date"),
         F.max("multi").alias("multi_production"),
     )
+
+
+def order_payment_balance(t: Tables) -> DataFrame:
+    """Per order with lines: gross value at the valid VAT rate against the
+    payments recorded with the order (each payment once, negative
+    corrections included), the open balance and a payment state."""
+    paid = (
+        t.payments()
+        .dropDuplicates(["order_id", "payment_id", "amount", "payment_date"])
+        .groupBy("order_id")
+        .agg(F.sum("amount").alias("paid"), F.count(F.lit(1)).alias("payments"))
+    )
+    gross = E.money("g")
+    paid_amount = E.money(F.coalesce("paid", F.lit(0)))
+    state = (
+        F.when(paid_amount <= 0, "unpaid")
+        .when(paid_amount < gross, "partly_paid")
+        .when(paid_amount == gross, "paid")
+        .otherwise("overpaid")
+    )
+    return (
+        order_values(t)
+        .join(t.orders.select("order_id", "client_id"), "order_id")
+        .join(paid, "order_id", "left")
+        .select(
+            "order_id", "client_id", gross.alias("gross_value"), paid_amount.alias("paid_amount"),
+            F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
+            (gross - paid_amount).cast(E.MONEY_OUT).alias("balance"), state.alias("payment_state"),
+        )
+    )
