@@ -234,6 +234,10 @@ def production_team(spark: SparkSession, folder: str, production_id: int | None
     return production.production_team(_t(spark, folder), production_id)
 
 
+def part_reorder_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return production.part_reorder_forecast(_t(spark, folder))
+
+
 def employee_assignments(spark: SparkSession, folder: str,
                          info: str = "CWIREK.kaminczyk17@staff.example ") -> DataFrame:
     return production.employee_assignments(_t(spark, folder), info)

@@ -205,3 +205,41 @@ def employee_assignments(t: Tables, info: str) -> DataFrame:
             "supervisor_id", "production_supervisor_name", "production_supervisor_email",
         )
     )
+
+
+def part_reorder_forecast(t: Tables) -> DataFrame:
+    """Per part needed by planned productions (latest status row open and in
+    status 1, i.e. not started, so their parts are not taken yet): units
+    needed (recipe quantity x production quantity, every recipe entry),
+    stock, units on the way and the shortage left after both."""
+    latest = (
+        t.track("production").groupBy("subject_id")
+        .agg(F.max(F.struct("row_id", "status_id", "end_date")).alias("s"))
+        .filter((F.col("s.status_id") == 1) & F.col("s.end_date").isNull())
+        .select(F.col("subject_id").alias("production_id"))
+    )
+    needs = (
+        latest.join(t.productions.select("production_id", "product_id", "quantity"), "production_id")
+        .join(t.recipe(), "product_id")
+        .groupBy("part_id")
+        .agg(
+            F.sum(F.col("quantity_needed").cast("bigint") * F.col("quantity")).alias("needed_units"),
+            F.countDistinct("production_id").alias("productions"),
+        )
+    )
+    pending = (
+        t.purchases.filter(F.col("order_delivered").isNull())
+        .join(t.offers.select("offer_id", "part_id", "pack_size"), "offer_id")
+        .groupBy("part_id")
+        .agg(F.sum(F.col("pack_quantity").cast("bigint") * F.coalesce("pack_size", F.lit(1))).alias("pending_units"))
+    )
+    covered = F.coalesce(F.col("available_units"), F.lit(0)) + F.coalesce(F.col("pending_units"), F.lit(0))
+    return (
+        needs.join(t.parts.select("part_id", "part_name", F.col("stock.available_units").alias("available_units")), "part_id")
+        .join(pending, "part_id", "left")
+        .select(
+            "part_id", "part_name", "available_units",
+            F.coalesce("pending_units", F.lit(0)).alias("pending_units"), "needed_units", "productions",
+            F.greatest(F.col("needed_units") - covered, F.lit(0)).alias("shortage"),
+        )
+    )
