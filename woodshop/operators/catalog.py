@@ -202,12 +202,15 @@ def recipe_details(t: Tables, search: str) -> DataFrame:
     )
 
 
-def product_buyer_counts(t: Tables, rsd: float = 0.01) -> DataFrame:
+def product_buyer_counts(t: Tables, rsd: float = 0.02) -> DataFrame:
     """Lines and approximate distinct buyers per product and month.
 
     HyperLogLog++ sketches merge across partitions, so the cost stays flat
     however many lines one product has; the estimate is clamped to
-    [1, lines], which only ever moves it closer to the exact count."""
+    [1, lines], which only ever moves it closer to the exact count. A 2%
+    relative standard error (4096 registers per group) keeps nearly every
+    group within 5% of the exact count, small groups exactly through the
+    sketch's linear counting, at a quarter of the memory of a 1% sketch."""
     df = sales_lines(t).withColumn("month", F.trunc("order_date", "month"))
     agg = df.groupBy("product_id", "month").agg(
         F.count(F.lit(1)).alias("lines"),
