@@ -266,3 +266,19 @@ def test_value_checks_and_overlaps(spark):
         ("open_status", 4, "order", TS(2025, 1, 1), TS(2025, 1, 3)),
         ("open_status", 4, "order", TS(2025, 1, 2), TS(2025, 1, 3)),
     ]
+
+
+def test_purchase_history_between_two_days(spark):
+    folder = write_tables(
+        spark,
+        customer_accounts=[{"client_id": 1, "email": "Buyer@X.example"}],
+        product_master=[{"product_id": 1, "product_name": "p"}],
+        furniture_orders=[{"order_id": o, "client_id": 1, "order_date": TS(2025, 1, d, 15), "payments": []}
+                          for o, d in ((1, 5), (2, 10), (3, 20))],
+        order_lines=[{"item_id": o, "order_id": o, "product_id": 1, "quantity": 1, "unit_price": Decimal("2.345")}
+                     for o in (1, 2, 3)],
+    )
+    got = jobs.client_purchase_history(spark, folder, as_of=AS_OF, client_info=" buyer@x.EXAMPLE ",
+                                       date_from="2025-01-05", date_to="2025-01-10")
+    assert _rows(got, "order_id", "unit_price", "final_line_value") == [
+        (1, Decimal("2.35"), Decimal("2.35")), (2, Decimal("2.35"), Decimal("2.35"))]

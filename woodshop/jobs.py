@@ -141,8 +141,8 @@ def client_contact_book(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_purchase_history(spark: SparkSession, folder: str, as_of: str = AS_OF,
                             client_info: str = "  Kontakt@KALO.example ",
-                            date_from: str | None = "2025-01-01") -> DataFrame:
-    return clients.client_purchase_history(_t(spark, folder), as_of, client_info, date_from)
+                            date_from: str | None = "2025-01-01", date_to: str | None = None) -> DataFrame:
+    return clients.client_purchase_history(_t(spark, folder), as_of, client_info, date_from, date_to)
 
 
 # ---- staff ---------------------------------------------------------------------

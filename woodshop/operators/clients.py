@@ -67,15 +67,20 @@ def match_client(info: str):
     return (E.int_text("client_id") == F.lit(key)) | (E.ci("email") == F.lit(key))
 
 
-def client_purchase_history(t: Tables, as_of, client_info: str, date_from: str | None) -> DataFrame:
-    """Lines bought by one client from `date_from` up to as_of, with rounded
-    prices and line values; no start date gives no rows."""
+def client_purchase_history(t: Tables, as_of, client_info: str, date_from: str | None,
+                            date_to: str | None = None) -> DataFrame:
+    """Lines bought by one client from `date_from` up to as_of (and, when
+    given, up to the day `date_to`), with rounded prices and line values;
+    no start date gives no rows."""
     now = E.ts(as_of)
     clients = t.clients.filter(match_client(client_info)).select(
         "client_id", F.col("email").alias("client_email")
     )
     orders = (
-        t.orders.filter((F.to_date("order_date") >= E.day(date_from)) & (F.col("order_date") <= now))
+        t.orders.filter(
+            (F.to_date("order_date") >= E.day(date_from)) & (F.col("order_date") <= now)
+            & (F.lit(date_to is None) | (F.to_date("order_date") <= E.day(date_to)))
+        )
         .select("order_id", "client_id", "order_date", "order_discount")
         .join(clients, "client_id")
     )
