@@ -37,9 +37,16 @@ ORDER = ["requested_at", "request_id"]
 ONE_TASK_ROWS = 2_000_000
 
 
-def _fits(demands: DataFrame, status: DataFrame, stock: DataFrame, split: bool) -> DataFrame:
-    """Per (request, class): fits_opt and fits_pes under the current status."""
-    d = demands.join(status, "request_id").join(stock, "resource")
+def _fits(demands: DataFrame, status: DataFrame, stock: DataFrame, split: bool,
+          contested_only: bool = False) -> DataFrame:
+    """Per (request, class): fits_opt and fits_pes under the current status.
+    With contested_only, only resources that still have an undecided request
+    are evaluated: the others cannot change any decision."""
+    d = demands.join(status, "request_id")
+    if contested_only:
+        contested = d.filter(F.col("state") == "U").select("resource").distinct()
+        d = d.join(contested, "resource", "left_semi")
+    d = d.join(stock, "resource")
     # Undecided requests count with their larger (optimistic bound) or
     # smaller (pessimistic bound) possible use: their quantity or nothing.
     undecided = (F.col("state") == "U") & F.col("candidate")
@@ -82,7 +89,7 @@ def allocate(requests: DataFrame, demands: DataFrame, stock: DataFrame, max_roun
     for _ in range(max_rounds):
         if status.filter(F.col("state") == "U").limit(1).count() == 0:
             break
-        fits = _fits(demands, status.select("request_id", "state", "candidate"), stock, split)
+        fits = _fits(demands, status.select("request_id", "state", "candidate"), stock, split, contested_only=True)
         per_req = fits.groupBy("request_id").agg(
             F.min("fits_opt").alias("all_opt"), F.min("fits_pes").alias("all_pes")
         )
