@@ -176,3 +176,174 @@ def lines_deleted(t: Tables, outcomes: DataFrame) -> dict[str, DataFrame]:
     pairs = outcomes.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select(
         "order_id", "product_id").distinct()
     return {"order_lines": t.raw("order_lines").join(pairs, ["order_id", "product_id"], "left_anti")}
+
+
+def _last_given(col: str):
+    """Value of `col` from the latest accepted request that gives it."""
+    return F.max_by(F.col(col), F.when(F.col(col).isNotNull(), F.struct(*ORDER)))
+
+
+def _patch(base: DataFrame, key: str, updates: DataFrame, fields: list[str]) -> DataFrame:
+    """Replace fields of `base` rows by the last value given in `updates`."""
+    last = updates.groupBy(key).agg(*[_last_given(f).alias(f"_new_{f}") for f in fields])
+    out = base.join(last, key, "left")
+    for f in fields:
+        out = out.withColumn(f, F.coalesce(F.col(f"_new_{f}").cast(base.schema[f].dataType), F.col(f)))
+    return out.select(*base.columns)
+
+
+def orders_upserted(t: Tables, outcomes: DataFrame) -> dict[str, DataFrame]:
+    """furniture_orders: updated orders patched with the last given values;
+    inserted orders added, dated at their request, with new ids (max
+    existing + request_id) and no payments."""
+    reqs = R.accepted(t, "upsert_order").select(
+        "request_id", "requested_at", R.arg_int("order_id").alias("order_id"), R.arg_int("client_id").alias("client_id"),
+        R.arg_int("shipper_id").alias("shipper_id"), R.arg("delivery_city").alias("delivery_city"),
+        R.arg("delivery_address").alias("delivery_address"), R.arg("delivery_city_code").alias("delivery_city_code"),
+        R.arg_int("supervisor_id").alias("supervisor_id"), R.arg_decimal("order_discount", 3, 2).alias("order_discount"),
+    )
+    base = t.raw("furniture_orders")
+    fields = ["client_id", "shipper_id", "delivery_city", "delivery_address", "delivery_city_code", "supervisor_id",
+              "order_discount"]
+    acc = outcomes.select("request_id", "outcome").join(reqs, "request_id")
+    patched = _patch(base, "order_id", acc.filter(F.col("outcome") == "updated"), fields)
+    top = max_id(base, "order_id")
+    new = acc.filter(F.col("outcome") == "inserted").select(
+        (F.lit(top) + F.col("request_id")).alias("order_id"), "client_id", F.col("shipper_id").cast("int"),
+        F.col("requested_at").alias("order_date"), "delivery_city", "delivery_address", "delivery_city_code",
+        "supervisor_id", F.coalesce("order_discount", F.lit(0).cast("decimal(3,2)")).alias("order_discount"),
+        F.array().cast(base.schema["payments"].dataType).alias("payments"),
+    )
+    return {"furniture_orders": patched.unionByName(new.select(*base.columns))}
+
+
+def payments_upserted(t: Tables, outcomes: DataFrame) -> dict[str, DataFrame]:
+    """Payment lists: corrected payments take the last given amount and the
+    date of their last correction; new payments (ids max + request_id) are
+    appended to their order's list."""
+    reqs = R.accepted(t, "upsert_payment").select(
+        "request_id", "requested_at", R.arg_int("payment_id").alias("payment_id"), R.arg_int("order_id").alias("oid"),
+        R.arg_decimal("amount").alias("amount"),
+    )
+    acc = outcomes.select("request_id", "outcome").join(reqs, "request_id")
+    base = t.raw("furniture_orders")
+    top = max_id(t.payments(), "payment_id")
+    fixes = acc.filter(F.col("outcome") == "updated").groupBy("payment_id").agg(
+        _last_given("amount").alias("new_amount"), F.max("requested_at").alias("new_date")
+    )
+    items = base.select("order_id", F.posexplode("payments").alias("pos", "p")).select(
+        "order_id", "pos", "p.payment_id", "p.amount", "p.payment_date"
+    ).join(fixes, "payment_id", "left").select(
+        "order_id", "pos", "payment_id", F.coalesce("new_amount", "amount").alias("amount"),
+        F.coalesce("new_date", "payment_date").alias("payment_date"),
+    )
+    added = acc.filter(F.col("outcome") == "inserted").select(
+        F.col("oid").alias("order_id"), (F.lit(1 << 40) + F.col("request_id")).alias("pos"),
+        (F.lit(top) + F.col("request_id")).alias("payment_id"), "amount", F.col("requested_at").alias("payment_date"),
+    )
+    lists = items.unionByName(added).groupBy("order_id").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "payment_id", "amount", "payment_date"))).alias("l")
+    ).select("order_id", F.transform("l", lambda x: F.struct(
+        x["payment_id"].alias("payment_id"), x["amount"].alias("amount"), x["payment_date"].alias("payment_date"))).alias("new"))
+    out = base.join(lists, "order_id", "left").withColumn(
+        "payments", F.coalesce(F.col("new").cast(base.schema["payments"].dataType), F.col("payments"))
+    ).select(*base.columns)
+    return {"furniture_orders": out}
+
+
+def productions_upserted(t: Tables, outcomes: DataFrame) -> dict[str, DataFrame]:
+    """production_runs patched or extended (ids max + request_id, empty
+    crew); each new production gets an open status-1 row planned two days
+    after its request."""
+    ints = ["production_id", "product_id", "quantity", "work_place_id", "supervisor_id"]
+    reqs = R.accepted(t, "upsert_production").select("request_id", "requested_at", *[R.arg_int(k).alias(k) for k in ints])
+    acc = outcomes.select("request_id", "outcome").join(reqs.drop("production_id"), "request_id").join(
+        reqs.select("request_id", "production_id"), "request_id")
+    runs = t.raw("production_runs")
+    patched = _patch(runs, "production_id", acc.filter(F.col("outcome") == "updated"),
+                     ["product_id", "quantity", "work_place_id", "supervisor_id"])
+    top = max_id(runs, "production_id")
+    ins = acc.filter(F.col("outcome") == "inserted").withColumn("new_id", F.lit(top) + F.col("request_id"))
+    new_runs = ins.select(
+        F.col("new_id").alias("production_id"), "product_id", F.col("quantity").cast("int"),
+        F.col("work_place_id").cast("int"), "supervisor_id", F.array().cast(runs.schema["crew"].dataType).alias("crew"),
+    )
+    hist = t.raw("status_history")
+    rows = ins.select(
+        "request_id", "requested_at", F.lit("production").alias("track"), F.col("new_id").alias("subject_id"),
+        F.lit(1).alias("status_id"), F.col("requested_at").alias("start_date"),
+        F.timestamp_add("DAY", F.lit(2), F.col("requested_at")).alias("planned_end_date"),
+        F.lit(None).cast("timestamp_ntz").alias("end_date"),
+    )
+    return {
+        "production_runs": patched.unionByName(new_runs),
+        "status_history": hist.unionByName(_status_rows(rows, max_id(hist, "row_id"))),
+    }
+
+
+def offers_upserted(t: Tables, outcomes: DataFrame) -> dict[str, DataFrame]:
+    """supplier_offers: every offer of an updated (supplier, part) takes the
+    last given price, days and pack size; a created offer (id max +
+    request_id) starts with its request's values and takes later ones."""
+    reqs = R.accepted(t, "upsert_supplier_offer").select(
+        "request_id", "requested_at", R.arg_decimal("price").alias("price"),
+        R.arg_int("delivery_days").cast("int").alias("delivery_days"), R.arg_int("pack_size").cast("int").alias("pack_size"),
+    )
+    acc = outcomes.join(reqs, "request_id")
+    base = t.raw("supplier_offers")
+    top = max_id(base, "offer_id")
+    new = acc.filter(F.col("outcome") == "inserted").select(
+        (F.lit(top) + F.col("request_id")).alias("offer_id"), "supplier_id", "part_id", "price", "delivery_days",
+        F.coalesce("pack_size", F.lit(1)).alias("pack_size"),
+    )
+    offers = base.unionByName(new.select(*base.columns))
+    updates = acc.filter(F.col("outcome") == "updated").groupBy("supplier_id", "part_id").agg(
+        *[_last_given(c).alias(f"_new_{c}") for c in ("price", "delivery_days", "pack_size")]
+    )
+    out = offers.join(updates, ["supplier_id", "part_id"], "left")
+    for c in ("price", "delivery_days", "pack_size"):
+        out = out.withColumn(c, F.coalesce(F.col(f"_new_{c}"), F.col(c)))
+    return {"supplier_offers": out.select(*base.columns)}
+
+
+def clients_added(t: Tables, outcomes: DataFrame) -> dict[str, DataFrame]:
+    """customer_accounts with accepted new clients (ids max + request_id):
+    contact fields as given, only the fields of their type."""
+    keys = ["email", "phone", "city", "address", "city_code", "company_name", "nip", "first_name", "last_name"]
+    reqs = R.accepted(t, "add_client").select("request_id", *[R.arg(k).alias(k) for k in keys])
+    acc = outcomes.filter(F.col("outcome") == "accepted").select("request_id", "is_company").join(reqs, "request_id")
+    base = t.raw("customer_accounts")
+    top = max_id(base, "client_id")
+    company = F.col("is_company")
+    new = acc.select(
+        (F.lit(top) + F.col("request_id")).alias("client_id"), *keys[:5],
+        F.when(company, F.col("company_name")).alias("company_name"), F.when(company, F.col("nip")).alias("nip"),
+        F.when(~company, F.col("first_name")).alias("first_name"), F.when(~company, F.col("last_name")).alias("last_name"),
+    )
+    return {"customer_accounts": base.unionByName(new)}
+
+
+def clients_updated(t: Tables, result: DataFrame) -> dict[str, DataFrame]:
+    """customer_accounts with the updated clients' final values."""
+    base = t.raw("customer_accounts")
+    return {"customer_accounts": base.join(result.select("client_id"), "client_id", "left_anti").unionByName(
+        result.select(*base.columns))}
+
+
+def employees_added(t: Tables, outcomes: DataFrame) -> dict[str, DataFrame]:
+    """staff_members with hired employees (ids max + request_id), active,
+    without leaves."""
+    reqs = R.accepted(t, "add_employee").select(
+        "request_id", R.arg("first_name").alias("first_name"), R.arg("last_name").alias("last_name"),
+        R.arg_decimal("base_salary").alias("base_salary"), R.arg_int("role_id").cast("int").alias("role_id"),
+        R.arg_int("supervisor_id").alias("supervisor_id"), R.arg("phone").alias("phone"),
+    )
+    acc = outcomes.filter(F.col("outcome") == "accepted").select("request_id", "email", "hired_date").join(reqs, "request_id")
+    base = t.raw("staff_members")
+    top = max_id(base, "employee_id")
+    new = acc.select(
+        (F.lit(top) + F.col("request_id")).alias("employee_id"), "first_name", "last_name", "base_salary",
+        F.lit(True).alias("is_active"), "role_id", "supervisor_id", "hired_date", "email", "phone",
+        F.array().cast(base.schema["leaves"].dataType).alias("leaves"),
+    )
+    return {"staff_members": base.unionByName(new)}

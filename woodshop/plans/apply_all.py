@@ -45,12 +45,19 @@ def _stock_step(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
 # Cascade order: stock movements first, then staff, orders, production and
 # catalog changes. Each entry: (action, job, applier).
 CASCADE = [
+    ("upsert_supplier_offer", catalog_requests.upsert_supplier_offers, appliers.offers_upserted),
     ("place_part_order", stock_requests.place_part_orders,
      lambda t, o: {"part_purchases": stock_requests.append_accepted_purchases(t, o)}),
+    ("add_client", client_requests.add_clients, appliers.clients_added),
+    ("update_client", client_requests.update_clients, appliers.clients_updated),
     ("update_employee", staff_requests.update_employees, lambda t, o: {"staff_members": staff_requests.new_staff_members(t)}),
+    ("add_employee", staff_requests.add_employees, appliers.employees_added),
     ("add_time_off", staff_requests.time_off_requests, appliers.leaves_added),
+    ("upsert_order", order_requests.upsert_orders, appliers.orders_upserted),
+    ("upsert_payment", order_requests.upsert_payments, appliers.payments_upserted),
     ("set_order_status", order_requests.order_status_changes, appliers.statuses_changed),
     ("confirm_order", order_requests.confirm_orders, appliers.orders_confirmed),
+    ("upsert_production", production_requests.upsert_productions, appliers.productions_upserted),
     ("finish_production", production_requests.finish_productions, appliers.productions_finished),
     ("update_product_vat", catalog_requests.vat_changes, appliers.vat_applied),
     ("upsert_recipe", catalog_requests.upsert_recipes, appliers.recipes_applied),
@@ -60,18 +67,12 @@ CASCADE = [
 # Kinds decided on the final state (their table changes are not modelled).
 DECIDED_AT_END = [
     (order_requests.order_line_overflow, "add_order_line"),
-    (order_requests.upsert_orders, "upsert_order"),
-    (order_requests.upsert_payments, "upsert_payment"),
     (production_requests.start_productions, "start_production"),
-    (production_requests.upsert_productions, "upsert_production"),
     (production_requests.crew_changes, None),
-    (staff_requests.add_employees, "add_employee"),
     (catalog_requests.upsert_products, "upsert_product"),
-    (catalog_requests.upsert_supplier_offers, "upsert_supplier_offer"),
     (catalog_requests.add_part_types, "add_part_type"),
     (catalog_requests.dictionary_additions, None),
     (catalog_requests.upsert_shippers, "upsert_shipper"),
-    (client_requests.add_clients, "add_client"),
 ]
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from woodshop.operators import (
     catalog_requests,
+    client_requests,
     order_requests,
     quality,
     requests,
@@ -85,6 +86,13 @@ APPLIERS: dict[str, tuple[Callable[[Tables], DataFrame], Callable[[Tables, DataF
     "vat_changes": (catalog_requests.vat_changes, appliers.vat_applied),
     "upsert_recipes": (catalog_requests.upsert_recipes, appliers.recipes_applied),
     "delete_order_lines": (order_requests.delete_order_lines, appliers.lines_deleted),
+    "upsert_orders": (order_requests.upsert_orders, appliers.orders_upserted),
+    "upsert_payments": (order_requests.upsert_payments, appliers.payments_upserted),
+    "upsert_productions": (production_requests.upsert_productions, appliers.productions_upserted),
+    "upsert_supplier_offers": (catalog_requests.upsert_supplier_offers, appliers.offers_upserted),
+    "add_clients": (client_requests.add_clients, appliers.clients_added),
+    "update_clients": (client_requests.update_clients, appliers.clients_updated),
+    "add_employees": (staff_requests.add_employees, appliers.employees_added),
 }
 
 
