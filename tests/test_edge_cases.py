@@ -282,3 +282,37 @@ def test_purchase_history_between_two_days(spark):
                                        date_from="2025-01-05", date_to="2025-01-10")
     assert _rows(got, "order_id", "unit_price", "final_line_value") == [
         (1, Decimal("2.35"), Decimal("2.35")), (2, Decimal("2.35"), Decimal("2.35"))]
+
+
+def test_order_and_payment_upserts_write_the_new_rows(spark):
+    import tempfile
+
+    from woodshop.plans import runs
+    from woodshop.sources import storage
+
+    folder = write_tables(
+        spark,
+        code_lists=codes("shipper", (1, "Trans A"), (2, "Trans B")),
+        customer_accounts=[{"client_id": 5, "email": "c@x.example"}],
+        staff_members=[{"employee_id": 9, "first_name": "S", "last_name": "V"}],
+        furniture_orders=[{"order_id": 1, "client_id": 5, "shipper_id": 1, "order_date": TS(2025, 1, 1),
+                           "delivery_city": "Old", "supervisor_id": 9,
+                           "payments": [{"payment_id": 10, "amount": Decimal("5"), "payment_date": TS(2025, 1, 2)}]}],
+        change_requests=[
+            _req(1, TS(2025, 2, 1), "upsert_order", order_id=1, shipper_id=2),
+            _req(2, TS(2025, 2, 2), "upsert_order", order_id=1, delivery_city="New"),
+            _req(3, TS(2025, 2, 3), "upsert_order", client_id=5, shipper_id=1, supervisor_id=9, delivery_city="Far"),
+            _req(4, TS(2025, 2, 4), "upsert_payment", payment_id=10, amount="7.50"),
+            _req(5, TS(2025, 2, 5), "upsert_payment", order_id=1, amount="3"),
+        ],
+    )
+    root = tempfile.mkdtemp(prefix="run-")
+    runs.run_request_job(spark, folder, "upsert_orders", root=root)
+    orders = spark.read.parquet(f"{storage.latest(spark, root)}/furniture_orders")
+    assert _rows(orders, "order_id", "shipper_id", "delivery_city", "order_discount", "order_date") == [
+        (1, 2, "New", None, TS(2025, 1, 1)), (4, 1, "Far", Decimal("0.00"), TS(2025, 2, 3))]
+    root = tempfile.mkdtemp(prefix="run-")
+    runs.run_request_job(spark, folder, "upsert_payments", root=root)
+    pays = spark.read.parquet(f"{storage.latest(spark, root)}/furniture_orders").selectExpr("order_id", "inline(payments)")
+    assert _rows(pays, "order_id", "payment_id", "amount", "payment_date") == [
+        (1, 10, Decimal("7.5000"), TS(2025, 2, 4)), (1, 15, Decimal("3.0000"), TS(2025, 2, 5))]
