@@ -104,6 +104,37 @@ def _crew_init(row):
 def crew_changes(t: Tables) -> DataFrame:
     """Assign, remove or hand over crew members in request order, each
     request seeing the crew left by the earlier ones."""
+    return _crew_fold(t, final=False)
+
+
+FINAL_CREW_SCHEMA = T.StructType([
+    T.StructField("production_id", T.LongType()),
+    T.StructField("crew", T.ArrayType(T.StructType([
+        T.StructField("employee_id", T.LongType()), T.StructField("hours_logged", T.IntegerType()),
+    ]))),
+])
+
+
+def crews_after_changes(t: Tables) -> DataFrame:
+    """production_id and its crew after all crew requests, for every
+    existing production named by one."""
+    return _crew_fold(t, final=True)
+
+
+def _final_crew(key, crew):
+    if crew is None:
+        return []
+    return [{"production_id": key[0], "crew": [{"employee_id": e, "hours_logged": h} for e, h in crew]}]
+
+
+def _silent(step):
+    def run(crew, row):
+        crew, _ = step(crew, row)
+        return crew, []
+    return run
+
+
+def _crew_fold(t: Tables, final: bool) -> DataFrame:
     reqs = R.accepted(t, "set_crew", "remove_crew", "replace_crew").select(
         "request_id", "requested_at", "action", "m",
         R.arg_int("production_id").alias("production_id"), R.arg_int("employee_id").alias("employee_id"),
@@ -136,6 +167,9 @@ def crew_changes(t: Tables) -> DataFrame:
         "request_id", "requested_at", "action", "production_id", "employee_id", "hours", "old_employee_id",
         "new_employee_id", "early", F.coalesce("production_exists", F.lit(False)).alias("production_exists"), "crew",
     )
+    if final:
+        return ordered_fold(live, ["production_id"], ORDER, _silent(_crew_step), FINAL_CREW_SCHEMA,
+                            init=_crew_init, finish=_final_crew)
     folded = ordered_fold(live, ["production_id"], ORDER, _crew_step, CREW_SCHEMA, init=_crew_init)
     return decided.unionByName(folded)
 

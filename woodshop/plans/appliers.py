@@ -347,3 +347,86 @@ def employees_added(t: Tables, outcomes: DataFrame) -> dict[str, DataFrame]:
         F.array().cast(base.schema["leaves"].dataType).alias("leaves"),
     )
     return {"staff_members": base.unionByName(new)}
+
+
+def productions_started(t: Tables, outcomes: DataFrame) -> dict[str, DataFrame]:
+    """Parts taken by accepted starts (every recipe entry of a stocked part,
+    quantity_needed x production quantity); the production's open rows end
+    at the start and a running row opens with its planned end."""
+    acc = outcomes.filter(F.col("outcome") == "accepted").join(
+        R.accepted(t, "start_production").select("request_id", "requested_at"), "request_id")
+    runs = t.raw("production_runs").select("production_id", "product_id", "quantity")
+    taken = (
+        acc.join(runs, "production_id").join(t.recipe(), "product_id")
+        .groupBy("part_id").agg(F.sum(F.col("quantity_needed").cast("bigint") * F.col("quantity")).alias("taken"))
+    )
+    parts = t.raw("part_master")
+    units = parts.filter(F.col("stock").isNotNull()).join(taken, "part_id").select(
+        "part_id", (F.col("stock.available_units") - F.col("taken")).alias("units"))
+    hist = t.raw("status_history")
+    closing = acc.select(F.col("production_id").alias("subject_id"), F.col("requested_at").alias("close_at"))
+    rows = acc.select(
+        "request_id", "requested_at", F.lit("production").alias("track"), F.col("production_id").alias("subject_id"),
+        F.lit(2).alias("status_id"), F.col("requested_at").alias("start_date"), "planned_end_date",
+        F.lit(None).cast("timestamp_ntz").alias("end_date"),
+    )
+    return {
+        "part_master": _set_stock(parts, "part_id", units),
+        "status_history": _close_open(hist, "production", closing).unionByName(_status_rows(rows, max_id(hist, "row_id"))),
+    }
+
+
+def crews_changed(t: Tables, crews: DataFrame) -> dict[str, DataFrame]:
+    """production_runs with the crews left by the crew requests."""
+    runs = t.raw("production_runs")
+    out = runs.join(crews.withColumnRenamed("crew", "new_crew"), "production_id", "left").withColumn(
+        "crew", F.coalesce(F.col("new_crew").cast(runs.schema["crew"].dataType), F.col("crew")))
+    return {"production_runs": out.select(*runs.columns)}
+
+
+def dictionary_extended(t: Tables, outcomes: DataFrame) -> dict[str, DataFrame]:
+    """code_lists with accepted roles, product categories and work places;
+    new ids follow the largest id of their list in request order (the
+    additions to a dictionary are few, so this ordering is small)."""
+    acc = outcomes.filter(F.col("outcome") == "accepted").join(
+        R.accepted(t, "add_role", "add_product_category", "add_work_place").select(
+            "request_id", "requested_at", R.arg("description").alias("description")), "request_id")
+    codes = t.raw("code_lists")
+    tops = codes.groupBy("list_name").agg(F.max("code_id").alias("top"))
+    w = Window.partitionBy("list_name").orderBy(*ORDER)
+    new = acc.join(tops, "list_name", "left").select(
+        "list_name", (F.coalesce("top", F.lit(0)) + F.row_number().over(w)).cast("int").alias("code_id"), "code_name",
+        F.when(F.col("list_name") == "role", F.col("description")).alias("detail"),
+        F.lit(None).cast("decimal(3,2)").alias("rate"),
+    )
+    return {"code_lists": codes.unionByName(new)}
+
+
+def part_types_added(t: Tables, outcomes: DataFrame) -> dict[str, DataFrame]:
+    """New parts (ids max + request_id) with stock (0, min, max), and the
+    part categories their requests created."""
+    reqs = R.accepted(t, "add_part_type").select(
+        "request_id", "requested_at", R.arg_int("unit_space").cast("int").alias("unit_space"),
+        R.arg_int("min_units").cast("int").alias("min_units"), R.arg_int("max_units").cast("int").alias("max_units"),
+    )
+    acc = outcomes.filter(F.col("outcome") == "accepted").join(reqs, "request_id")
+    codes = t.raw("code_lists")
+    top_cat = int(codes.filter(F.col("list_name") == "part_category").agg(F.max("code_id")).first()[0] or 0)
+    created = acc.filter(F.col("category_created")).select(
+        F.lit("part_category").alias("list_name"),
+        (F.lit(top_cat) + F.row_number().over(Window.orderBy(*ORDER))).cast("int").alias("code_id"),
+        F.col("category_name").alias("code_name"), F.lit(None).cast("string").alias("detail"),
+        F.lit(None).cast("decimal(3,2)").alias("rate"),
+    )
+    all_codes = codes.unionByName(created)
+    cat_ids = all_codes.filter(F.col("list_name") == "part_category").groupBy("code_name").agg(
+        F.min("code_id").alias("category_id"))
+    parts = t.raw("part_master")
+    top = max_id(parts, "part_id")
+    new = acc.join(cat_ids, acc["category_name"] == cat_ids["code_name"], "left").select(
+        (F.lit(top) + F.col("request_id")).alias("part_id"), "part_name", "category_id",
+        F.coalesce("unit_space", F.lit(1)).alias("unit_space_needed"),
+        F.struct(F.lit(0).alias("available_units"), F.col("min_units").alias("min_units"),
+                 F.col("max_units").alias("max_units")).alias("stock"),
+    )
+    return {"part_master": parts.unionByName(new.select(*parts.columns)), "code_lists": all_codes}

@@ -38,7 +38,7 @@ def _stock_step(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
     replay = part_stock.part_stock_batch(t).select("part_id", F.col("available_units").alias("units"))
     parts = appliers._set_stock(t.raw("part_master"), "part_id", replay)
     _, purchases = reactions.apply_deliveries(t)
-    adjust = stock_requests.adjust_part_stock(t).select("request_id", F.lit("adjust_part_stock").alias("action"), "outcome")
+    adjust = stock_requests.adjust_part_stock(t).select("request_id", "outcome")
     return adjust, {"part_master": parts, "part_purchases": purchases}
 
 
@@ -57,31 +57,30 @@ CASCADE = [
     ("upsert_payment", order_requests.upsert_payments, appliers.payments_upserted),
     ("set_order_status", order_requests.order_status_changes, appliers.statuses_changed),
     ("confirm_order", order_requests.confirm_orders, appliers.orders_confirmed),
+    ("add_part_type", catalog_requests.add_part_types, appliers.part_types_added),
     ("upsert_production", production_requests.upsert_productions, appliers.productions_upserted),
+    ("start_production", production_requests.start_productions, appliers.productions_started),
     ("finish_production", production_requests.finish_productions, appliers.productions_finished),
     ("update_product_vat", catalog_requests.vat_changes, appliers.vat_applied),
     ("upsert_recipe", catalog_requests.upsert_recipes, appliers.recipes_applied),
     ("delete_order_line", order_requests.delete_order_lines, appliers.lines_deleted),
+    (None, production_requests.crews_after_changes, appliers.crews_changed),
+    (None, catalog_requests.dictionary_additions, appliers.dictionary_extended),
 ]
 
 # Kinds decided on the final state (their table changes are not modelled).
 DECIDED_AT_END = [
     (order_requests.order_line_overflow, "add_order_line"),
-    (production_requests.start_productions, "start_production"),
     (production_requests.crew_changes, None),
     (catalog_requests.upsert_products, "upsert_product"),
-    (catalog_requests.add_part_types, "add_part_type"),
-    (catalog_requests.dictionary_additions, None),
     (catalog_requests.upsert_shippers, "upsert_shipper"),
 ]
 
 
-def _outcome_rows(df: DataFrame, action: str | None) -> DataFrame | None:
+def _outcome_rows(df: DataFrame) -> DataFrame | None:
     if "outcome" not in df.columns or "request_id" not in df.columns:
         return None
-    if "action" not in df.columns:
-        df = df.withColumn("action", F.lit(action))
-    return df.select("request_id", "action", "outcome")
+    return df.select("request_id", "outcome")
 
 
 def apply_change_requests(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -102,19 +101,19 @@ def apply_change_requests(spark: SparkSession, folder: str, root: str | None = N
     adjust, tables = _stock_step(t)
     t = step(0, adjust, tables)
     for i, (action, job, apply) in enumerate(CASCADE, start=1):
-        result = storage.materialize(job(t), action)
-        t = step(i, _outcome_rows(result, action), apply(t, result))
-    for job, action in DECIDED_AT_END:
-        rows = _outcome_rows(job(t), action)
+        result = storage.materialize(job(t), action or "step")
+        t = step(i, _outcome_rows(result), apply(t, result))
+    for job, _action in DECIDED_AT_END:
+        rows = _outcome_rows(job(t))
         if rows is not None:
             parts.append(rows)
-    decided = reduce(lambda a, b: a.unionByName(b), parts)
+    decided = reduce(lambda a, b: a.unionByName(b), parts).withColumnRenamed("outcome", "decided")
     intake = requests.change_request_intake(Tables(spark, folder))
-    quarantined = intake.filter(~F.col("accepted")).select("request_id", "action", F.col("reason").alias("outcome"))
-    applied = intake.filter(F.col("accepted")).join(decided.select("request_id"), "request_id", "left_anti").select(
-        "request_id", "action", F.lit("applied").alias("outcome")
+    outcome = F.coalesce(
+        F.when(~F.col("accepted"), F.col("reason")), F.col("decided"), F.lit("applied")
     )
-    decided.unionByName(quarantined).unionByName(applied).write.parquet(f"{target}/outcomes")
+    intake.join(decided, "request_id", "left").select("request_id", "action", outcome.alias("outcome")).write.parquet(
+        f"{target}/outcomes")
     for name in TABLE_NAMES:
         t.raw(name).write.parquet(f"{target}/{name}")
     storage.publish(spark, root, version)

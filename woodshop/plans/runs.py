@@ -93,6 +93,10 @@ APPLIERS: dict[str, tuple[Callable[[Tables], DataFrame], Callable[[Tables, DataF
     "add_clients": (client_requests.add_clients, appliers.clients_added),
     "update_clients": (client_requests.update_clients, appliers.clients_updated),
     "add_employees": (staff_requests.add_employees, appliers.employees_added),
+    "start_productions": (production_requests.start_productions, appliers.productions_started),
+    "crew_changes": (production_requests.crews_after_changes, appliers.crews_changed),
+    "dictionary_additions": (catalog_requests.dictionary_additions, appliers.dictionary_extended),
+    "add_part_types": (catalog_requests.add_part_types, appliers.part_types_added),
 }
 
 
