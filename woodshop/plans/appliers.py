@@ -430,3 +430,109 @@ def part_types_added(t: Tables, outcomes: DataFrame) -> dict[str, DataFrame]:
                  F.col("max_units").alias("max_units")).alias("stock"),
     )
     return {"part_master": parts.unionByName(new.select(*parts.columns)), "code_lists": all_codes}
+
+
+def products_upserted(t: Tables, outcomes: DataFrame) -> dict[str, DataFrame]:
+    """product_master: updated products take the last given name, price,
+    space, category and hours, and the active flag and stock limits of their
+    last update (defaults: active, 10, 100); inserted products (ids max +
+    request_id) start with stock (0, min, max), an empty recipe and one open
+    VAT period from their request day; a new rate becomes a new VAT code."""
+    reqs = R.accepted(t, "upsert_product").select(
+        "request_id", "requested_at", R.arg("product_name").alias("product_name"),
+        R.arg_decimal("base_price").alias("base_price"), R.arg_int("unit_space").cast("int").alias("unit_space_needed"),
+        R.arg_int("category_id").cast("int").alias("category_id"), R.arg_int("needed_hours").cast("int").alias("needed_hours"),
+        F.coalesce(F.when(R.arg("is_active").isin("true", "false"), R.arg("is_active") == "true"), F.lit(True)).alias("active"),
+        F.coalesce(R.arg_int("min_units"), F.lit(10)).cast("int").alias("mn"),
+        F.coalesce(R.arg_int("max_units"), F.lit(100)).cast("int").alias("mx"),
+        F.coalesce(R.arg_decimal("vat_rate", 3, 2), F.lit(0.23).cast("decimal(3,2)")).alias("rate"),
+    )
+    acc = outcomes.select("request_id", "outcome", F.col("product_id").alias("pid")).join(reqs, "request_id")
+    base = t.raw("product_master")
+    upd = acc.filter(F.col("outcome") == "updated").withColumnRenamed("pid", "product_id")
+    patched = _patch(base, "product_id", upd, ["product_name", "base_price", "unit_space_needed", "category_id", "needed_hours"])
+    last = upd.groupBy("product_id").agg(F.max_by(F.struct("active", "mn", "mx"), F.struct(*ORDER)).alias("l"))
+    patched = patched.join(last, "product_id", "left").withColumn(
+        "is_active", F.coalesce(F.col("l.active"), F.col("is_active"))
+    ).withColumn(
+        "stock", F.when(F.col("stock").isNotNull() & F.col("l").isNotNull(),
+                        F.col("stock").withField("min_units", F.col("l.mn")).withField("max_units", F.col("l.mx")))
+        .otherwise(F.col("stock"))
+    ).select(*base.columns)
+    ins = acc.filter(F.col("outcome") == "inserted")
+    codes = t.raw("code_lists")
+    vat = codes.filter(F.col("list_name") == "vat").groupBy("rate").agg(F.min("code_id").alias("vat_id"))
+    top_vat = int(codes.filter(F.col("list_name") == "vat").agg(F.max("code_id")).first()[0] or 0)
+    new_rates = (
+        ins.join(vat, "rate", "left_anti").groupBy("rate").agg(F.min(F.struct(*ORDER)).alias("first"))
+        .select("rate", (F.lit(top_vat) + F.row_number().over(Window.orderBy("first"))).cast("int").alias("vat_id"))
+    )
+    rates = vat.unionByName(new_rates)
+    top = max_id(base, "product_id")
+    new = ins.join(rates, "rate").select(
+        (F.lit(top) + F.col("request_id")).alias("product_id"), "product_name", "category_id", "base_price",
+        F.coalesce("unit_space_needed", F.lit(1)).alias("unit_space_needed"), F.col("active").alias("is_active"),
+        "needed_hours",
+        F.struct(F.lit(0).alias("available_units"), F.col("mn").alias("min_units"), F.col("mx").alias("max_units")).alias("stock"),
+        F.array().cast(base.schema["recipe"].dataType).alias("recipe"),
+        F.array(F.struct("vat_id", F.to_date("requested_at").alias("start_date"),
+                         F.lit(None).cast("date").alias("end_date"))).cast(base.schema["vat_periods"].dataType).alias("vat_periods"),
+    )
+    added_codes = new_rates.select(
+        F.lit("vat").alias("list_name"), "vat_id", F.concat((F.col("rate") * 100).cast("int").cast("string"), F.lit("%")),
+        F.lit(None).cast("string"), "rate",
+    ).toDF(*codes.columns)
+    return {"product_master": patched.unionByName(new.select(*base.columns)), "code_lists": codes.unionByName(added_codes)}
+
+
+def lines_added(t: Tables, outcomes: DataFrame) -> dict[str, DataFrame]:
+    """order_lines and furniture_orders after accepted line additions: the
+    units that fit go to the order's line of the product (its lowest item id,
+    keeping its price) or to one new line priced by the first request; the
+    rest goes to new copies of the order dated at the request, each with one
+    line of `space` units and the last with the remainder. Ids come from
+    running totals of what each request creates (split by day), so they are
+    unique without a global sort."""
+    from woodshop.functions.running import sums_before
+
+    reqs = R.accepted(t, "add_order_line").select(
+        "request_id", "requested_at", R.arg_int("order_id").alias("order_id"), R.arg_int("product_id").alias("product_id"),
+        R.arg_int("quantity").alias("quantity"),
+    )
+    acc = outcomes.filter(F.col("outcome") == "accepted").join(reqs, "request_id").withColumn("_one", F.lit(1))
+    acc = sums_before(acc, "_one", "requested_at", "request_id", {
+        "orders_before": F.col("new_orders").cast("bigint"),
+        "items_before": (F.col("new_orders") + 1).cast("bigint"),
+    })
+    lines = t.raw("order_lines")
+    orders = t.raw("furniture_orders")
+    top_item, top_order = max_id(lines, "item_id"), max_id(orders, "order_id")
+    acc = acc.withColumn("item_base", F.lit(top_item) + F.col("items_before")).withColumn(
+        "order_base", F.lit(top_order) + F.col("orders_before"))
+    per_pair = acc.groupBy("order_id", "product_id").agg(
+        F.sum("in_order").alias("added"), F.min(F.struct(*ORDER, "item_base", "unit_price")).alias("first"))
+    target = lines.groupBy("order_id", "product_id").agg(F.min("item_id").alias("target_item"))
+    grown = lines.join(per_pair.select("order_id", "product_id", "added").join(target, ["order_id", "product_id"]),
+                       (lines["item_id"] == F.col("target_item")), "left").select(
+        lines["item_id"], lines["order_id"], lines["product_id"],
+        (lines["quantity"] + F.coalesce(F.col("added"), F.lit(0))).cast("int").alias("quantity"), lines["unit_price"])
+    fresh = per_pair.join(target, ["order_id", "product_id"], "left_anti").select(
+        (F.col("first.item_base") + 1).alias("item_id"), "order_id", "product_id", F.col("added").cast("int").alias("quantity"),
+        F.col("first.unit_price").alias("unit_price"))
+    copies = acc.filter(F.col("new_orders") > 0).select(
+        "request_id", "requested_at", "order_id", "product_id", "quantity", "in_order", "space", "unit_price",
+        "order_base", "item_base", F.explode(F.sequence(F.lit(0), F.col("new_orders") - 1)).alias("k"),
+    ).withColumn("new_order_id", F.col("order_base") + 1 + F.col("k")).withColumn(
+        "units", F.least(F.col("space"), F.col("quantity") - F.col("in_order") - F.col("k") * F.col("space")))
+    copy_lines = copies.select(
+        (F.col("item_base") + 2 + F.col("k")).alias("item_id"), F.col("new_order_id").alias("order_id"), "product_id",
+        F.col("units").cast("int").alias("quantity"), "unit_price")
+    headers = orders.dropDuplicates(["order_id"]).alias("o").join(
+        copies.select("order_id", "new_order_id", "requested_at"), "order_id").select(
+        F.col("new_order_id").alias("order_id"), "client_id", "shipper_id", F.col("requested_at").alias("order_date"),
+        "delivery_city", "delivery_address", "delivery_city_code", "supervisor_id", "order_discount",
+        F.array().cast(orders.schema["payments"].dataType).alias("payments"))
+    return {
+        "order_lines": grown.unionByName(fresh).unionByName(copy_lines),
+        "furniture_orders": orders.unionByName(headers.select(*orders.columns)),
+    }

@@ -55,6 +55,8 @@ CASCADE = [
     ("add_time_off", staff_requests.time_off_requests, appliers.leaves_added),
     ("upsert_order", order_requests.upsert_orders, appliers.orders_upserted),
     ("upsert_payment", order_requests.upsert_payments, appliers.payments_upserted),
+    ("upsert_product", catalog_requests.upsert_products, appliers.products_upserted),
+    ("add_order_line", order_requests.order_line_overflow, appliers.lines_added),
     ("set_order_status", order_requests.order_status_changes, appliers.statuses_changed),
     ("confirm_order", order_requests.confirm_orders, appliers.orders_confirmed),
     ("add_part_type", catalog_requests.add_part_types, appliers.part_types_added),
@@ -70,9 +72,7 @@ CASCADE = [
 
 # Kinds decided on the final state (their table changes are not modelled).
 DECIDED_AT_END = [
-    (order_requests.order_line_overflow, "add_order_line"),
     (production_requests.crew_changes, None),
-    (catalog_requests.upsert_products, "upsert_product"),
     (catalog_requests.upsert_shippers, "upsert_shipper"),
 ]
 

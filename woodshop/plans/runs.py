@@ -97,6 +97,8 @@ APPLIERS: dict[str, tuple[Callable[[Tables], DataFrame], Callable[[Tables, DataF
     "crew_changes": (production_requests.crews_after_changes, appliers.crews_changed),
     "dictionary_additions": (catalog_requests.dictionary_additions, appliers.dictionary_extended),
     "add_part_types": (catalog_requests.add_part_types, appliers.part_types_added),
+    "upsert_products": (catalog_requests.upsert_products, appliers.products_upserted),
+    "order_line_overflow": (order_requests.order_line_overflow, appliers.lines_added),
 }
 
 
