@@ -40,3 +40,21 @@ def test_status_changes_keep_one_open_row_per_changed_order(spark, sf001):
     open_rows = hist.filter((F.col("track") == "order") & F.col("end_date").isNull()).join(changed, "subject_id")
     assert open_rows.groupBy("subject_id").count().filter("count != 1").count() == 0
     assert open_rows.select("subject_id").distinct().count() == changed.count()
+
+
+def test_overflow_lines_keep_every_unit_and_unique_ids(spark, sf001):
+    root = tempfile.mkdtemp(prefix="run-")
+    out = runs.run_request_job(spark, sf001, "order_line_overflow", root=root)
+    t = Tables(spark, sf001)
+    latest = storage.latest(spark, root)
+    lines = spark.read.parquet(f"{latest}/order_lines")
+    orders = spark.read.parquet(f"{latest}/furniture_orders")
+    asked = out.filter(F.col("outcome") == "accepted").join(
+        t.requests.select("request_id", F.get_json_object("args", "$.quantity").cast("long").alias("q")), "request_id"
+    ).agg(F.sum("q")).first()[0]
+    added = lines.agg(F.sum("quantity")).first()[0] - t.raw("order_lines").agg(F.sum("quantity")).first()[0]
+    assert asked > 0 and asked == added
+    new_orders = out.agg(F.sum("new_orders")).first()[0]
+    assert orders.count() - t.raw("furniture_orders").count() == new_orders
+    dup = lines.dropDuplicates().groupBy("item_id").count().filter("count > 1").count()
+    assert dup == 0
