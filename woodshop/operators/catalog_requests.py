@@ -301,9 +301,10 @@ SHIPPER_SCHEMA = T.StructType([
 
 
 def _shipper_init(row):
-    ships = {s["code_id"]: (s["detail"] or "").strip().lower() if s["detail"] is not None else None
-             for s in (row["ships"] or [])}
-    return {"ships": ships, "next": max(ships, default=0) + 1}
+    listed = row["ships"] or []
+    ships = {s["code_id"]: s["detail"].strip().lower() if s["detail"] is not None else None for s in listed}
+    return {"ships": ships, "next": max(ships, default=0) + 1,
+            "names": {s["code_id"]: (s["code_name"], s["detail"]) for s in listed}}
 
 
 def _shipper_step(state, row):
@@ -317,12 +318,16 @@ def _shipper_step(state, row):
         return state, [{"request_id": row["request_id"], "shipper_id": None, "outcome": "ambiguous_match"}]
     if matches:
         (sid,) = matches
+        name, mail = state["names"][sid]
         if row["key"] is not None:
             ships[sid] = row["key"]
+            mail = row["email"]
+        state["names"][sid] = (row["company_name"] if row["company_name"] is not None else name, mail)
         return state, [{"request_id": row["request_id"], "shipper_id": sid, "outcome": "updated"}]
     if not row["complete"]:
         return state, [{"request_id": row["request_id"], "shipper_id": None, "outcome": "missing_fields"}]
     ships[state["next"]] = row["key"]
+    state["names"][state["next"]] = (row["company_name"], row["email"])
     state["next"] += 1
     return state, [{"request_id": row["request_id"], "shipper_id": None, "outcome": "inserted"}]
 
@@ -333,12 +338,36 @@ def upsert_shippers(t: Tables) -> DataFrame:
     may change the e-mail later requests are matched by, and an added carrier
     is found by later requests. The carrier list is a small dictionary, so
     the requests stream through one ordered pass that holds it."""
-    ships = t.codes("shipper").agg(F.collect_list(F.struct("code_id", "detail")).alias("ships")).withColumn(
-        "k", F.lit(1)
-    )
-    reqs = R.accepted(t, "upsert_shipper").select(
+    return ordered_fold(_shipper_requests(t), ["k"], ORDER, _shipper_step, SHIPPER_SCHEMA, init=_shipper_init)
+
+
+def _shipper_requests(t: Tables) -> DataFrame:
+    ships = t.codes("shipper").agg(
+        F.collect_list(F.struct("code_id", "code_name", "detail")).alias("ships")
+    ).withColumn("k", F.lit(1))
+    return R.accepted(t, "upsert_shipper").select(
         "request_id", "requested_at", F.lit(1).alias("k"),
         R.arg_int("shipper_id").cast("int").alias("sid"), E.ci(R.arg("email")).alias("key"),
+        R.arg("email").alias("email"), R.arg("company_name").alias("company_name"),
         (R.has("company_name") & R.has("email")).alias("complete"),
     ).join(F.broadcast(ships), "k")
-    return ordered_fold(reqs, ["k"], ORDER, _shipper_step, SHIPPER_SCHEMA, init=_shipper_init)
+
+
+SHIPPER_CODES = T.StructType([
+    T.StructField("code_id", T.IntegerType()),
+    T.StructField("code_name", T.StringType()),
+    T.StructField("detail", T.StringType()),
+])
+
+
+def shippers_after_changes(t: Tables) -> DataFrame:
+    """The carrier dictionary after all carrier requests (code_id, name,
+    e-mail); empty when there are no carrier requests."""
+    def quiet(state, row):
+        state, _ = _shipper_step(state, row)
+        return state, []
+
+    def final(key, state):
+        return [{"code_id": i, "code_name": n, "detail": d} for i, (n, d) in state["names"].items()]
+
+    return ordered_fold(_shipper_requests(t), ["k"], ORDER, quiet, SHIPPER_CODES, init=_shipper_init, finish=final)

@@ -536,3 +536,14 @@ def lines_added(t: Tables, outcomes: DataFrame) -> dict[str, DataFrame]:
         "order_lines": grown.unionByName(fresh).unionByName(copy_lines),
         "furniture_orders": orders.unionByName(headers.select(*orders.columns)),
     }
+
+
+def carriers_changed(t: Tables, carriers: DataFrame) -> dict[str, DataFrame]:
+    """code_lists with the carrier dictionary left by the carrier requests."""
+    codes = t.raw("code_lists")
+    if carriers.limit(1).count() == 0:
+        return {"code_lists": codes}
+    rest = codes.filter(F.col("list_name") != "shipper")
+    new = carriers.select(F.lit("shipper").alias("list_name"), "code_id", "code_name", "detail",
+                          F.lit(None).cast("decimal(3,2)").alias("rate"))
+    return {"code_lists": rest.unionByName(new)}

@@ -68,6 +68,7 @@ CASCADE = [
     ("delete_order_line", order_requests.delete_order_lines, appliers.lines_deleted),
     (None, production_requests.crews_after_changes, appliers.crews_changed),
     (None, catalog_requests.dictionary_additions, appliers.dictionary_extended),
+    (None, catalog_requests.shippers_after_changes, appliers.carriers_changed),
 ]
 
 # Kinds decided on the final state (their table changes are not modelled).

@@ -99,6 +99,7 @@ APPLIERS: dict[str, tuple[Callable[[Tables], DataFrame], Callable[[Tables, DataF
     "add_part_types": (catalog_requests.add_part_types, appliers.part_types_added),
     "upsert_products": (catalog_requests.upsert_products, appliers.products_upserted),
     "order_line_overflow": (order_requests.order_line_overflow, appliers.lines_added),
+    "upsert_shippers": (catalog_requests.shippers_after_changes, appliers.carriers_changed),
 }
 
 
