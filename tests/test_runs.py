@@ -58,3 +58,17 @@ def test_overflow_lines_keep_every_unit_and_unique_ids(spark, sf001):
     assert orders.count() - t.raw("furniture_orders").count() == new_orders
     dup = lines.dropDuplicates().groupBy("item_id").count().filter("count > 1").count()
     assert dup == 0
+
+
+def test_whole_log_apply_gives_every_request_one_outcome(spark, sf0001):
+    from woodshop.plans.apply_all import apply_change_requests
+    from woodshop.sources.schemas import TABLE_NAMES
+
+    root = tempfile.mkdtemp(prefix="run-")
+    out = apply_change_requests(spark, sf0001, root=root)
+    n = Tables(spark, sf0001).requests.select("request_id").distinct().count()
+    assert out.count() == n and out.select("request_id").distinct().count() == n
+    assert out.filter(F.col("outcome").isNull()).count() == 0
+    latest = storage.latest(spark, root)
+    for name in TABLE_NAMES:
+        assert spark.read.parquet(f"{latest}/{name}").count() > 0
