@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from woodshop.functions.running import sums_before
-from woodshop.sources.storage import materialize
+from woodshop.sources.storage import Storage, materialize, materialize_at
 
 ORDER = ["requested_at", "request_id"]
 
@@ -83,9 +83,10 @@ def allocate(requests: DataFrame, demands: DataFrame, stock: DataFrame, max_roun
     stock = materialize(stock, "stock")
     largest = demands.groupBy("resource").count().agg(F.max("count")).first()[0] or 0
     split = largest > ONE_TASK_ROWS
-    status = materialize(requests.select(
+    status, status_path = materialize_at(requests.select(
         "request_id", "candidate", F.when(F.col("candidate"), F.lit("U")).otherwise(F.lit("R")).alias("state")
     ), "status")
+    fs = Storage(requests.sparkSession)
     for _ in range(max_rounds):
         if status.filter(F.col("state") == "U").limit(1).count() == 0:
             break
@@ -104,7 +105,11 @@ def allocate(requests: DataFrame, demands: DataFrame, stock: DataFrame, max_roun
             )
             .select("request_id", "candidate", "state")
         )
-        status = materialize(status, "status")
+        status, new_path = materialize_at(status, "status")
+        # The previous round's status is fully replaced by the one just
+        # written; it was made by this run, so it is removed.
+        fs.delete_own(status_path)
+        status_path = new_path
     final = _fits(demands, status.select("request_id", "state", "candidate"), stock, split)
     out = status.select("request_id", (F.col("state") == "A").alias("accepted"))
     for cls in classes:

@@ -49,6 +49,12 @@ class Storage:
         reader.close()
         return line or ""
 
+    def delete_own(self, path: str) -> None:
+        """Remove a folder this job wrote earlier in the same run (never a
+        path that came from an argument, a setting or the data)."""
+        p = self._path(path)
+        self._fs(p).delete(p, True)
+
     def create_text(self, path: str, text: str) -> bool:
         """Create a small file; False when it already exists."""
         p = self._path(path)
@@ -85,7 +91,12 @@ def materialize(df, name: str = "step"):
     """Write `df` once into a fresh folder under the session's checkpoint
     folder and read it back: the result has no lineage to recompute, and the
     plan runs once (an eager checkpoint would run it twice)."""
+    return materialize_at(df, name)[0]
+
+
+def materialize_at(df, name: str = "step"):
+    """As `materialize`, also returning the folder written."""
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/materialized/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), path
