@@ -4,6 +4,8 @@ batch computation over the whole input."""
 import os
 import tempfile
 
+import pytest
+
 import pyarrow.parquet as pq
 
 from tests.rowcompare import norm_rows
@@ -37,7 +39,9 @@ def _same(a, b):
     assert sum(gb.values()) > 0
 
 
-def test_order_status_stream_matches_batch(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_order_status_stream_matches_batch(spark, which):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], which)
     work = tempfile.mkdtemp(prefix="run-")
     files = _split(f"{sf001}/status_history.parquet", f"{work}/src", 3)
     root = f"{work}/state"
@@ -48,7 +52,9 @@ def test_order_status_stream_matches_batch(spark, sf001):
     _same(got, order_status.order_status_batch(Tables(spark, sf001)))
 
 
-def test_part_stock_stream_matches_batch(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_part_stock_stream_matches_batch(spark, which):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], which)
     work = tempfile.mkdtemp(prefix="run-")
     files = _split(f"{sf001}/change_requests.parquet", f"{work}/src", 3)
     root = f"{work}/state"
@@ -59,7 +65,9 @@ def test_part_stock_stream_matches_batch(spark, sf001):
     _same(got, part_stock.part_stock_batch(Tables(spark, sf001)))
 
 
-def test_daily_order_stats_stream_matches_batch(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_daily_order_stats_stream_matches_batch(spark, which):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], which)
     work = tempfile.mkdtemp(prefix="run-")
     lines = _split(f"{sf001}/order_lines.parquet", f"{work}/lines", 2)
     orders = _split(f"{sf001}/furniture_orders.parquet", f"{work}/orders", 2)
