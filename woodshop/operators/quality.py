@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from woodshop.sources.schemas import MAY_REPEAT
 from woodshop.sources.tables import Tables
 
 # Nested lists: frame name -> (parent table, parent id column, list column).
@@ -50,18 +51,23 @@ PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
 }
 
 
-def frame(t: Tables, name: str) -> DataFrame:
+def frame(t: Tables, name: str, by: tuple[str, ...] | None = None) -> DataFrame:
     """Distinct rows of a table, or distinct elements of a nested list with
-    the parent's id."""
+    the parent's id. With `by`, rows are hash-partitioned on those columns
+    first: equal rows meet in one partition, so the de-duplication needs no
+    shuffle of its own and a following grouping on `by` needs none either."""
     if name in LISTS:
         parent, pid, col = LISTS[name]
-        return (
-            t.distinct(parent)
-            .select(pid, F.explode(col).alias("e"))
-            .select(pid, "e.*")
-            .dropDuplicates()
-        )
-    return t.distinct(name)
+        df = t.raw(parent).select(pid, F.explode(col).alias("e")).select(pid, "e.*")
+        if parent in MAY_REPEAT and by is None:
+            by = (pid,)
+    else:
+        df = t.raw(name)
+        if name not in MAY_REPEAT and by is None:
+            return df
+    if by is not None:
+        df = df.repartition(*by)
+    return df.dropDuplicates()
 
 
 def key_text(cols: tuple[str, ...] | list[str]) -> Column:
@@ -80,11 +86,11 @@ def pk_violations(t: Tables) -> DataFrame:
     out = []
     for name, key in PRIMARY_KEYS.items():
         out.append(
-            frame(t, name)
-            .groupBy(key_text(key).alias("key_text"))
+            frame(t, name, by=key)
+            .groupBy(*key)
             .agg(F.count(F.lit(1)).alias("rows"))
             .filter(F.col("rows") > 1)
-            .select(F.lit(name).alias("table_name"), "key_text", "rows")
+            .select(F.lit(name).alias("table_name"), key_text(key).alias("key_text"), "rows")
         )
     return _union(out)
 
