@@ -141,16 +141,21 @@ def fk_violations(t: Tables) -> DataFrame:
     referencing rows or list elements holding each. Nulls are not checked."""
     out = []
     for table, column, fname, col, target, cond in _fk_rules(t):
-        df = frame(t, fname)
+        # Partitioned on the referencing column, the table is shuffled once:
+        # de-duplication, the anti-join and the count per value share it.
+        df = frame(t, fname, by=(col,))
         if cond is not None:
             df = df.filter(cond)
         refs = df.select(F.col(col).cast("bigint").alias("missing_value")).filter(F.col("missing_value").isNotNull())
         missing = refs.join(target(), refs["missing_value"] == F.col("target"), "left_anti")
-        out.append(missing.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "missing_value"))
+        out.append(
+            missing.groupBy("missing_value").agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "missing_value", "rows")
+        )
     return (
         _union(out)
         .groupBy("table_name", "column_name", "missing_value")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.sum("rows").cast("bigint").alias("rows"))
     )
 
 
