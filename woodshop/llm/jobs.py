@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from woodshop.llm.near_copies import near_copies
 from woodshop.llm.packing import pack
 from woodshop.llm.repeats import without_repeats
 from woodshop.llm.url_filter import Rule, judge
@@ -44,3 +45,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's URL with its host, path, fitting rule and verdict."""
     return judge(spark.read.parquet(f"{folder}/pages.parquet"), URL_RULES)
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies and whether it stays when one
+    document of each group is kept."""
+    groups = near_copies(_documents(spark, folder))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
