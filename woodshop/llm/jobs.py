@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from woodshop.llm.near_copies import near_copies
 from woodshop.llm.packing import pack
 from woodshop.llm.repeats import without_repeats
+from woodshop.llm.toxicity import toxicity
 from woodshop.llm.url_filter import Rule, judge
 
 URL_RULES = [
@@ -52,3 +53,24 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     document of each group is kept."""
     groups = near_copies(_documents(spark, folder))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def _held_out(doc_id) -> Column:
+    """One document in five, whose label no model may see."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def labelled_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled documents outside the held-out fifth: `doc_id`, `text`, `toxic`."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    texts = _documents(spark, folder).select("doc_id", "text")
+    return texts.join(labels.where(~_held_out(F.col("doc_id"))), "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, with the fifth marked on which the score can
+    be tested."""
+    scores = toxicity(_documents(spark, folder), labelled_texts(spark, folder))
+    return scores.select(
+        "doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

@@ -21,13 +21,19 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _rolled(values: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
     """Prefix sums of value * base**i, and base**-i."""
     n = len(values)
-    powers = np.cumprod(np.full(n, base, np.uint64))
-    back = np.cumprod(np.full(n + 1, pow(base, -1, 1 << 64), np.uint64))
+    if base not in _powers or len(_powers[base][0]) <= n:
+        size = 1 << max(n, 1).bit_length()
+        inverse = pow(base, -1, 1 << 64)
+        _powers[base] = tuple(np.cumprod(np.full(size, x, np.uint64)) for x in (base, inverse))
+    powers, back = _powers[base]
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(values * powers, out=sums[1:])
+    np.cumsum(values * powers[:n], out=sums[1:])
     return sums, back
 
 
@@ -61,7 +67,7 @@ class Words:
         closes[stops] = inside[stops]
         self.end = np.flatnonzero(closes) + 1
         self.first = np.searchsorted(self.start, self.cuts)
-        sums, back = _rolled(self.data.astype(np.uint64) + np.uint64(1), _BYTE)
+        sums, back = _rolled(self.data + np.uint64(1), _BYTE)
         self.hash = mixed((sums[self.end] - sums[self.start]) * back[self.start])
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
