@@ -8,11 +8,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from woodshop.llm.language_id import identify
 from woodshop.llm.near_copies import near_copies
 from woodshop.llm.packing import pack
+from woodshop.llm.pieces import decode, encode
 from woodshop.llm.repeats import without_repeats
+from woodshop.llm.top_matches import top_matches, whole_components
 from woodshop.llm.toxicity import toxicity
-from woodshop.llm.url_filter import Rule, judge
+from woodshop.llm.url_filter import Rule, host, judge
 
 URL_RULES = [
     Rule("allow", "com", "/"),
@@ -74,3 +77,40 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(
         "doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's language, from its visible text, the language its markup
+    declares, its address and the other pages of its host. The text models
+    learn from the labelled documents."""
+    html, of_url = F.col("html"), host(F.col("url"))
+    visible = F.regexp_replace(html, r"(?is)<script.*?</script>|<style.*?</style>|<[^>]*>|&[a-z]+;", " ")
+    return identify(
+        spark.read.parquet(f"{folder}/pages.parquet"),
+        _documents(spark, folder),
+        "page_id",
+        text=visible,
+        declared=F.nullif(F.regexp_extract(html, r"(?i)<html[^>]*\blang=[\"']?([a-z]+)", 1), F.lit("")),
+        suffix=F.nullif(F.substring_index(of_url, ".", -1), F.lit("")),
+        host=F.nullif(of_url, F.lit("")),
+    ).withColumnRenamed("id", "page_id")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all others."""
+    vectors = whole_components(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id", "embedding")
+    return top_matches(vectors, F.col("id") % 20 == 0).withColumnRenamed("id", "vec_id")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in SentencePiece ids: how many, their checksum, and a
+    digest of the text that decoding gives back."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    ids = encode(_documents(spark, folder), model)
+    texts = decode(ids.select(F.struct("doc_id", F.crc32("ids").alias("crc"), F.octet_length("ids").alias("size")).alias("of"), "ids"), model, "of")
+    return texts.select(
+        "doc_id.doc_id",
+        F.expr("doc_id.size div 4").alias("n_ids"),
+        F.col("doc_id.crc").alias("ids_crc32"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
