@@ -32,6 +32,7 @@ from woodshop.llm.storage import written
 SHINGLE = 5
 COORDINATES, MATCHES, PREFIX = 128, 72, 16
 LIST_BLOCK, SET_BLOCK = 512, 256
+SHORT_LIST = 24  # lists up to this length are compared together
 
 
 def word_sets(texts, size: int = SHINGLE) -> list:
@@ -65,11 +66,10 @@ def signatures(sets: list):
     masks = rng.integers(0, 1 << 32, COORDINATES, np.uint64).astype(np.uint32)
     together = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     starts = np.cumsum([0, *map(len, sets[:-1])])
-    out = np.empty((len(sets), COORDINATES), np.uint32)
+    out, x = np.empty((len(sets), COORDINATES), np.uint32), np.empty_like(together)
     for c in range(COORDINATES):
-        x = (together ^ masks[c]) * factors[c]
-        x ^= x >> np.uint32(15)
-        out[:, c] = np.minimum.reduceat(x * np.uint32(0x2C1B3C6D), starts)
+        np.multiply(np.bitwise_xor(together, masks[c], out=x), factors[c], out=x)
+        out[:, c] = np.minimum.reduceat(x, starts)
     return out
 
 
@@ -133,6 +133,21 @@ def _edge_table(edges, kind):
     return pa.table({"a": pa.array([e[0] for e in edges], kind), "b": pa.array([e[1] for e in edges], kind)})
 
 
+def _short_list_pairs(lists, short, who):
+    """Places of the two rows of every pair of documents that meet in a short
+    list, each pair once however many lists it shares."""
+    import numpy as np
+
+    first, second = [], []
+    for apart in range(1, SHORT_LIST):
+        at = np.flatnonzero((lists[apart:] == lists[:-apart]) & short[apart:])
+        first.append(at)
+        second.append(at + apart)
+    a, b = np.concatenate(first), np.concatenate(second)
+    once = np.unique(who[a] * (int(who.max(initial=0)) + 1) + who[b], return_index=True)[1]
+    return a[once], b[once]
+
+
 def _match_lists(rows):
     """Forests of each list's pairs with enough equal coordinates."""
     import numpy as np
@@ -141,10 +156,15 @@ def _match_lists(rows):
     lists, ids = rows.column("list").to_numpy(), rows.column("doc_id").to_pylist()
     signs = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint32).reshape(-1, COORDINATES)
     cuts = np.append(np.flatnonzero(np.append(True, lists[1:] != lists[:-1])), len(lists))
+    sizes = np.diff(cuts)
+    a, b = _short_list_pairs(lists, np.repeat(sizes <= SHORT_LIST, sizes), np.unique(ids, return_inverse=True)[1])
     edges = set()
-    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
-        if high - low < 2:
-            continue
+    for low in range(0, len(a), 10_000):
+        i, j = a[low : low + 10_000], b[low : low + 10_000]
+        enough = (signs[i] == signs[j]).sum(1) >= MATCHES
+        edges.update((ids[x], ids[y]) for x, y in zip(i[enough].tolist(), j[enough].tolist(), strict=True))
+    for k in np.flatnonzero(sizes > SHORT_LIST):
+        low, high = cuts[k], cuts[k + 1]
         part = np.ascontiguousarray(signs[low:high].T)
         equal = np.zeros((high - low, high - low), np.uint8)
         for column in part:
