@@ -26,7 +26,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TRAINING_DOCS = 20_000
+TRAINING_DOCS = 10_000
 CALIBRATION_SHARE = 4  # one labelled document in so many calibrates the score
 ORDER = 8
 DISCOUNT = 0.75
@@ -86,13 +86,13 @@ def _found(keys, values, wanted, otherwise):
     return np.where(keys[at] == wanted, values[at], otherwise)
 
 
-def evidence(grams: list[str], toxic: np.ndarray, ordinary: np.ndarray) -> Evidence:
-    """The models' difference, from how often each class has each run of
-    `ORDER` characters."""
+def evidence(grams, toxic: np.ndarray, ordinary: np.ndarray) -> Evidence:
+    """The models' difference, from how often each class has each of `grams`, an
+    Arrow array of runs of `ORDER` characters."""
     if not len(grams):
         none = np.zeros(0)
         return Evidence(none.astype(np.uint64), none, none.astype(np.uint64), none)
-    codes = _codes("".join(grams)).reshape(-1, ORDER)
+    codes = np.concatenate([_codes("".join(part.to_pylist())) for part in grams.chunks]).reshape(-1, ORDER)
 
     def keys(rows, first, last):
         return _key(codes[rows, first:last].ravel(), last - first, last - first)[:: last - first]
@@ -142,9 +142,10 @@ def _character_counts(labelled: DataFrame):
         words.select("toxic", "n", F.explode(grams).alias("gram"))
         .groupBy("gram")
         .agg(F.sum("toxic").alias("toxic"), F.sum(F.col("n") - F.col("toxic")).alias("ordinary"))
-        .toPandas()
+        .toArrow()
     )
-    return table["gram"].tolist(), table["toxic"].to_numpy(float), table["ordinary"].to_numpy(float)
+    counts = (table.column(name).to_numpy().astype(float) for name in ("toxic", "ordinary"))
+    return table.column("gram"), *counts
 
 
 def _strongest(values: list[float]) -> float:
@@ -175,15 +176,14 @@ def _scorer(model):
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset that fit best, both classes weighing the same."""
+    """Slope and offset that fit best."""
     if len(set(y.tolist())) < 2:
         return 10.0, -10.0 * 0.5  # too few examples: half a unit of evidence is even odds
-    weight = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
     features, w = np.stack([x, np.ones_like(x)], 1), np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-features @ w))
-        slope = features.T @ (weight * (p - y)) + 1e-2 * w
-        curve = (features * (weight * p * (1 - p))[:, None]).T @ features + 1e-2 * np.eye(2)
+        slope = features.T @ (p - y) + 1e-2 * w
+        curve = (features * (p * (1 - p))[:, None]).T @ features + 1e-2 * np.eye(2)
         w = w - np.linalg.solve(curve, slope)
     return float(w[0]), float(w[1])
 
@@ -205,9 +205,9 @@ def toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_
     known = (
         rest.select("doc_id", "text").mapInArrow(_scorer(model), f"doc_id {labelled.schema['doc_id'].dataType.simpleString()}, evidence double")
         .join(rest.select("doc_id", "toxic"), "doc_id")
-        .toPandas()
+        .toArrow()
     )
     chosen.unpersist()
-    slope, offset = _logistic(known["evidence"].to_numpy(float), known["toxic"].to_numpy(float))
+    slope, offset = _logistic(*(known.column(name).to_numpy().astype(float) for name in ("evidence", "toxic")))
     found = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(_scorer(model), seen)
     return found.select("doc_id", (1 / (1 + F.exp(-(F.col("evidence") * slope + offset)))).alias("score"))
