@@ -16,14 +16,14 @@ time this is serial; here it is decided in rounds of set operations:
   practice most of them.
 
 Each round is one running-sum pass per resource in request order and one
-aggregate per request. When one resource has more demand rows than a task
-should sort, the running sums are split by day (`running.py`); the small per-request status is
-written to the checkpoint folder between rounds to cut the lineage.
+aggregate per request. The running sums are split by day (`running.py`), so no
+task sorts all rows of a resource; the small per-request status is written to
+the checkpoint folder between rounds to cut the lineage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from woodshop.functions.running import sums_before
@@ -32,12 +32,7 @@ from woodshop.sources.storage import Storage, materialize, materialize_at
 ORDER = ["requested_at", "request_id"]
 
 
-# Largest number of demand rows of one resource that one task may sort and
-# sum; above it the running sums are split by day.
-ONE_TASK_ROWS = 2_000_000
-
-
-def _fits(demands: DataFrame, status: DataFrame, stock: DataFrame, split: bool,
+def _fits(demands: DataFrame, status: DataFrame, stock: DataFrame,
           contested_only: bool = False) -> DataFrame:
     """Per (request, class): fits_opt and fits_pes under the current status.
     With contested_only, only resources that still have an undecided request
@@ -54,19 +49,14 @@ def _fits(demands: DataFrame, status: DataFrame, stock: DataFrame, split: bool,
     opt_use = F.when(accepted, F.col("qty")).when(undecided, F.greatest("qty", F.lit(0))).otherwise(F.lit(0))
     pes_use = F.when(accepted, F.col("qty")).when(undecided, F.least("qty", F.lit(0))).otherwise(F.lit(0))
     used = {"opt_used": opt_use, "pes_used": pes_use}
-    if split:
-        d = sums_before(d, "resource", "requested_at", "request_id", used)
-    else:
-        w = Window.partitionBy("resource").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
-        for name, expr in used.items():
-            d = d.withColumn(name, F.coalesce(F.sum(expr).over(w), F.lit(0)))
+    d = sums_before(d, "resource", "requested_at", "request_id", used)
     return d.groupBy("request_id", "cls").agg(
         F.min(F.col("available") - F.col("opt_used") >= F.col("need")).alias("fits_opt"),
         F.min(F.col("available") - F.col("pes_used") >= F.col("need")).alias("fits_pes"),
     )
 
 
-def allocate(requests: DataFrame, demands: DataFrame, stock: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def allocate(requests: DataFrame, demands: DataFrame, stock: DataFrame) -> DataFrame:
     """requests: request_id, requested_at, candidate (would consume if all
     its demands fit). demands: request_id, resource, cls, need (what must be
     left for the request to fit), qty (what it consumes when accepted); a
@@ -81,16 +71,12 @@ def allocate(requests: DataFrame, demands: DataFrame, stock: DataFrame, max_roun
     # inputs instead of recomputing them from the raw tables.
     demands = materialize(demands.join(requests.select("request_id", *ORDER), "request_id"), "demands")
     stock = materialize(stock, "stock")
-    largest = demands.groupBy("resource").count().agg(F.max("count")).first()[0] or 0
-    split = largest > ONE_TASK_ROWS
     status, status_path = materialize_at(requests.select(
         "request_id", "candidate", F.when(F.col("candidate"), F.lit("U")).otherwise(F.lit("R")).alias("state")
     ), "status")
     fs = Storage(requests.sparkSession)
-    for _ in range(max_rounds):
-        if status.filter(F.col("state") == "U").limit(1).count() == 0:
-            break
-        fits = _fits(demands, status.select("request_id", "state", "candidate"), stock, split, contested_only=True)
+    while not status.filter(F.col("state") == "U").isEmpty():
+        fits = _fits(demands, status.select("request_id", "state", "candidate"), stock, contested_only=True)
         per_req = fits.groupBy("request_id").agg(
             F.min("fits_opt").alias("all_opt"), F.min("fits_pes").alias("all_pes")
         )
@@ -110,7 +96,7 @@ def allocate(requests: DataFrame, demands: DataFrame, stock: DataFrame, max_roun
         # written; it was made by this run, so it is removed.
         fs.delete_own(status_path)
         status_path = new_path
-    final = _fits(demands, status.select("request_id", "state", "candidate"), stock, split)
+    final = _fits(demands, status.select("request_id", "state", "candidate"), stock)
     out = status.select("request_id", (F.col("state") == "A").alias("accepted"))
     for cls in classes:
         f = final.filter(F.col("cls") == cls).select("request_id", F.col("fits_pes").alias(f"fits_{cls}"))

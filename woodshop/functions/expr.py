@@ -69,6 +69,17 @@ def money(x: str | Column) -> Column:
     return F.round(c(x), 2).cast(MONEY_OUT)
 
 
+def money_ratio(amount: Column, parts: Column) -> Column:
+    """amount / parts rounded once, half away from zero, to 2 places. A decimal
+    division would be cut to a few places first and then rounded again. `amount`
+    has at most 6 decimal places; `parts` is not 0."""
+    size = F.abs(amount.cast("decimal(34,6)"))
+    by = F.abs(parts.cast("decimal(27,6)"))
+    cents = F.call_function("div", size * 200 + by, by * 2)
+    sign = F.when((amount < 0) != (parts < 0), -1).otherwise(1)
+    return (sign * cents.cast("decimal(20,0)") * F.lit("0.01").cast("decimal(3,2)")).cast(MONEY_OUT)
+
+
 def discount_factor(discount: str | Column = "order_discount") -> Column:
     return F.lit(1) - F.coalesce(c(discount), F.lit(0).cast(T.DecimalType(3, 2)))
 

@@ -136,7 +136,7 @@ def product_profitability(t: Tables) -> DataFrame:
         E.money("base_price").alias("product_sale_price"),
         E.money(cost).alias("total_parts_cost"),
         E.money(margin).alias("gross_profit_margin"),
-        F.when(F.col("base_price") > 0, E.money(margin * 100 / F.col("base_price")))
+        F.when(F.col("base_price") > 0, E.money_ratio(margin * 100, F.col("base_price")))
         .otherwise(F.lit(0).cast(E.MONEY_OUT))
         .alias("margin_percentage"),
     )

@@ -167,7 +167,7 @@ def sales_cost_profit_report(
         E.money("sales").alias("total_sales"),
         E.money("costs").alias("total_costs"),
         F.when(F.col("total_units") == 0, F.lit(0).cast(E.MONEY_OUT))
-        .otherwise(E.money(F.col("costs") / F.col("total_units")))
+        .otherwise(E.money_ratio(F.col("costs"), F.col("total_units")))
         .alias("avg_unit_cost"),
         E.money(F.col("sales") - F.col("costs")).alias("net_profit"),
     )
@@ -196,7 +196,7 @@ def parts_cost_report(t: Tables, by_category: bool = True, period: int = 2) -> D
         E.money("sales").alias("total_sales"),
         E.money("costs").alias("total_est_costs"),
         F.when(F.col("total_units") == 0, F.lit(0).cast(E.MONEY_OUT))
-        .otherwise(E.money(F.col("costs") / F.col("total_units")))
+        .otherwise(E.money_ratio(F.col("costs"), F.col("total_units")))
         .alias("avg_unit_cost"),
         E.money(F.col("sales") - F.col("costs")).alias("net_income"),
     )

@@ -8,7 +8,7 @@ l AS (SELECT ol.order_id, ol.product_id, fo.order_date, ol.quantity * ol.unit_pr
       FROM ol JOIN fo ON fo.order_id = ol.order_id),
 x AS (SELECT l.order_id, l.net * (1 + COALESCE(vp.rate, 0)) AS gross FROM l LEFT JOIN vp ON vp.product_id = l.product_id
         AND CAST(vp.start_date AS TIMESTAMP) <= l.order_date AND (vp.end_date IS NULL OR l.order_date <= CAST(vp.end_date AS TIMESTAMP))),
-g AS (SELECT order_id, CAST(round(sum(gross), 2) AS DECIMAL(18,2)) AS gross_value FROM x GROUP BY order_id),
+g AS (SELECT order_id, CAST(round(COALESCE(sum(gross), 0), 2) AS DECIMAL(18,2)) AS gross_value FROM x GROUP BY order_id),
 pay AS (SELECT order_id, sum(amount) AS paid, count(*) AS n FROM (
           SELECT DISTINCT f.order_id, u.p.payment_id AS payment_id, u.p.amount AS amount, u.p.payment_date AS payment_date
           FROM fo0 f, unnest(f.payments) AS u(p)) GROUP BY order_id),

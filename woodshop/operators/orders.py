@@ -244,7 +244,7 @@ def order_payment_balance(t: Tables) -> DataFrame:
         .groupBy("order_id")
         .agg(F.sum("amount").alias("paid"), F.count(F.lit(1)).alias("payments"))
     )
-    gross = E.money("g")
+    gross = E.money(F.coalesce("g", F.lit(0)))  # an order whose prices are all unknown owes nothing yet
     paid_amount = E.money(F.coalesce("paid", F.lit(0)))
     state = (
         F.when(paid_amount <= 0, "unpaid")

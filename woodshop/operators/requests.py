@@ -69,7 +69,11 @@ def parse(requests: DataFrame, actions: tuple[str, ...] | None = None) -> DataFr
     if actions is not None:
         requests = requests.filter(action.isin(*actions))
     body = F.trim(F.col("args"))
-    m = F.when(body.startswith("{") & body.endswith("}"), F.from_json(body, ARGS_MAP))
+    # As the only element of a list: text behind a complete object, which a
+    # parser of single objects would ignore, makes the list invalid.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(ARGS_MAP), strict)
+    m = F.when(body.startswith("{") & body.endswith("}") & (F.size(listed) == 1), listed[0])
     required = F.create_map(*[
         x for a, keys in ACTION_KEYS.items() for x in (F.lit(a), F.array(*[F.lit(k) for k in keys]).cast("array<string>"))
     ])

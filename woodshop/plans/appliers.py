@@ -231,7 +231,9 @@ def payments_upserted(t: Tables, outcomes: DataFrame) -> dict[str, DataFrame]:
     fixes = acc.filter(F.col("outcome") == "updated").groupBy("payment_id").agg(
         _last_given("amount").alias("new_amount"), F.max("requested_at").alias("new_date")
     )
-    items = base.select("order_id", F.posexplode("payments").alias("pos", "p")).select(
+    # repeated order rows hold the same payments
+    once = base.select("order_id", "payments").dropDuplicates(["order_id"])
+    items = once.select("order_id", F.posexplode("payments").alias("pos", "p")).select(
         "order_id", "pos", "p.payment_id", "p.amount", "p.payment_date"
     ).join(fixes, "payment_id", "left").select(
         "order_id", "pos", "payment_id", F.coalesce("new_amount", "amount").alias("amount"),
