@@ -31,21 +31,29 @@ CALIBRATION_SHARE = 4  # one labelled document in so many calibrates the score
 ORDER = 8
 DISCOUNT = 0.75
 NO_WORDS = -1.0  # evidence of a text without words
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
+WORDS_AT_ONCE = 10_000
+TEXT_PIECE = 1 << 20  # characters of a text that are split into words at once
 OPEN, CLOSE = "\x02", "\x03"
 
 
+def _mixed(key: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Hashes continued by one character each."""
+    key = (key ^ codes) * np.uint64(0x9E3779B97F4A7C15)
+    key ^= key >> np.uint64(29)
+    return key
+
+
 def _key(codes: np.ndarray, n: int, size: int) -> np.ndarray:
     """Hashes of the `n` characters from each place on."""
     key = np.zeros(max(len(codes) - size + 1, 0), np.uint64)
     for i in range(n):
-        key = (key ^ codes[i : i + len(key)]) * np.uint64(0x9E3779B97F4A7C15)
-        key ^= key >> np.uint64(29)
+        key = _mixed(key, codes[i : i + len(key)])
     return key
 
 
 def _codes(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
 
 
 class Evidence(NamedTuple):
@@ -95,7 +103,10 @@ def evidence(grams, toxic: np.ndarray, ordinary: np.ndarray) -> Evidence:
     codes = np.concatenate([_codes("".join(part.to_pylist())) for part in grams.chunks]).reshape(-1, ORDER)
 
     def keys(rows, first, last):
-        return _key(codes[rows, first:last].ravel(), last - first, last - first)[:: last - first]
+        key = np.zeros(len(rows), np.uint64)
+        for place in range(first, last):
+            key = _mixed(key, codes[rows, place])
+        return key
 
     # shared part: how many different characters stand before each shorter run
     rows, levels = np.arange(len(codes)), []
@@ -148,10 +159,16 @@ def _character_counts(labelled: DataFrame):
     return table.column("gram"), *counts
 
 
-def _strongest(values: list[float]) -> float:
-    if len(values) < 2:
-        return values[0] if values else NO_WORDS
-    return float(np.partition(values, -2)[-2:].mean())
+def _distinct_words(text: str) -> set[str]:
+    """A text's words, without a list of all of them."""
+    words: set[str] = set()
+    low = 0
+    while low < len(text):
+        high = text.find(" ", low + TEXT_PIECE)
+        high = len(text) if high < 0 else high
+        words.update(text[low:high].split())
+        low = high
+    return words
 
 
 def _scorer(model):
@@ -161,15 +178,26 @@ def _scorer(model):
         import pyarrow as pa
 
         known: dict[str, float] = {}
+
+        def strongest(words: set[str]) -> float:
+            """Mean evidence of the two most toxic words."""
+            new = [word for word in words if word not in known]
+            values = [known[word] for word in words if word in known]
+            for low in range(0, len(new), WORDS_AT_ONCE):
+                part = new[low : low + WORDS_AT_ONCE]
+                found = model.value.of_words(part).tolist()
+                values = sorted(values + found)[-2:]
+                if len(known) > CACHED_WORDS:
+                    known.clear()
+                known.update(zip(part, found, strict=True))
+            return sum(sorted(values)[-2:]) / min(len(values), 2) if values else NO_WORDS
+
         for whole in batches:
             for i in range(0, whole.num_rows, 64):
                 batch = whole.slice(i, 64)
-                split = [(t or "").split() for t in batch.column(1).to_pylist()]
-                if len(known) > CACHED_WORDS:
-                    known.clear()
-                new = list(set().union(*split).difference(known))
-                known.update(zip(new, model.value.of_words(new).tolist(), strict=True))
-                found = [_strongest([known[word] for word in set(words)]) for words in split]
+                texts = [_distinct_words(text.as_py() or "") for text in batch.column(1)]
+                strongest(set().union(*texts))  # new words of many texts are judged together
+                found = [strongest(words) for words in texts]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], ["doc_id", "evidence"])
 
     return score
