@@ -4,17 +4,20 @@ result DataFrame over the raw tables in `folder`.
 Parameters default to one reporting point so that every report of a run
 describes the same moment: noon of the last business day of the extract
 (not midnight, so the date-versus-time rules are exercised).
+Jobs that decide requests also publish the tables they change (see `plans.runs`).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from woodshop.operators import (
-    catalog, clients, costs, orders, production, purchasing, quality, reactions, requests, staff,
-    catalog_requests, client_requests, order_requests, production_requests, staff_requests, stock_requests,
+    catalog, clients, costs, orders, production, purchasing, quality, staff,
 )
-from woodshop.plans import apply_all, cycles, nightly, snapshot
+from woodshop.plans import apply_all, cycles, nightly, runs, snapshot
+from woodshop.sources import storage
 from woodshop.sources.tables import Tables
 from woodshop.streaming import daily_orders as streaming_daily_orders
 from woodshop.streaming import order_status as streaming_order_status
@@ -270,127 +273,128 @@ def interval_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quality_audit(_t(spark, folder))
+    return runs.run_quality_audit(spark, folder)
 
 
 # ---- request log and stock reactions --------------------------------------------------
 
 def change_request_intake(spark: SparkSession, folder: str) -> DataFrame:
-    return requests.change_request_intake(_t(spark, folder))
+    """A first intake of the log; `runs.run_intake` continues an earlier one."""
+    return runs.run_intake(spark, folder, storage.work_root(spark, f"intake-{uuid.uuid4().hex}"))
 
 
 def stock_after_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return reactions.stock_after_deliveries(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "stock_after_deliveries")
 
 
 def auto_part_orders(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
-    return reactions.auto_part_orders(_t(spark, folder), as_of)
+    return runs.run_part_orders(spark, folder, as_of)
 
 
 def auto_planned_productions(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
-    return reactions.auto_planned_productions(_t(spark, folder), as_of)
+    return runs.run_planned_productions(spark, folder, as_of)
 
 
 # ---- requests against stock ------------------------------------------------------------
 
 def adjust_part_stock(spark: SparkSession, folder: str) -> DataFrame:
-    return stock_requests.adjust_part_stock(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "adjust_part_stock")
 
 
 def place_part_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return stock_requests.place_part_orders(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "place_part_orders")
 
 
 def time_off_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return staff_requests.time_off_requests(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "time_off_requests")
 
 
 def update_employees(spark: SparkSession, folder: str) -> DataFrame:
-    return staff_requests.update_employees(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "update_employees")
 
 
 def add_employees(spark: SparkSession, folder: str) -> DataFrame:
-    return staff_requests.add_employees(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "add_employees")
 
 
 def order_status_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return order_requests.order_status_changes(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "order_status_changes")
 
 
 def delete_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return order_requests.delete_order_lines(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "delete_order_lines")
 
 
 def order_line_overflow(spark: SparkSession, folder: str) -> DataFrame:
-    return order_requests.order_line_overflow(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "order_line_overflow")
 
 
 def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return order_requests.upsert_orders(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "upsert_orders")
 
 
 def upsert_payments(spark: SparkSession, folder: str) -> DataFrame:
-    return order_requests.upsert_payments(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "upsert_payments")
 
 
 def confirm_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return order_requests.confirm_orders(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "confirm_orders")
 
 
 def finish_productions(spark: SparkSession, folder: str) -> DataFrame:
-    return production_requests.finish_productions(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "finish_productions")
 
 
 def crew_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return production_requests.crew_changes(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "crew_changes")
 
 
 def upsert_productions(spark: SparkSession, folder: str) -> DataFrame:
-    return production_requests.upsert_productions(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "upsert_productions")
 
 
 def start_productions(spark: SparkSession, folder: str) -> DataFrame:
-    return production_requests.start_productions(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "start_productions")
 
 
 def vat_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog_requests.vat_changes(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "vat_changes")
 
 
 def upsert_products(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog_requests.upsert_products(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "upsert_products")
 
 
 def upsert_recipes(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog_requests.upsert_recipes(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "upsert_recipes")
 
 
 def upsert_supplier_offers(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog_requests.upsert_supplier_offers(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "upsert_supplier_offers")
 
 
 def upsert_suppliers(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog_requests.upsert_suppliers(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "upsert_suppliers")
 
 
 def add_part_types(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog_requests.add_part_types(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "add_part_types")
 
 
 def dictionary_additions(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog_requests.dictionary_additions(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "dictionary_additions")
 
 
 def upsert_shippers(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog_requests.upsert_shippers(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "upsert_shippers")
 
 
 def add_clients(spark: SparkSession, folder: str) -> DataFrame:
-    return client_requests.add_clients(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "add_clients")
 
 
 def update_clients(spark: SparkSession, folder: str) -> DataFrame:
-    return client_requests.update_clients(_t(spark, folder))
+    return runs.run_request_job(spark, folder, "update_clients")
 
 
 def order_delivery_estimate(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:

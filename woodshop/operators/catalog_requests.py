@@ -207,25 +207,38 @@ def upsert_supplier_offers(t: Tables) -> DataFrame:
     )
 
 
-def upsert_suppliers(t: Tables) -> DataFrame:
-    """Suppliers after renaming by e-mail match or adding new ones: one row
-    per (e-mail key, name) with the number of supplier codes holding it."""
+def suppliers_after_changes(t: Tables) -> DataFrame:
+    """The supplier dictionary (code_id, code_name, detail) after renaming by
+    e-mail match or adding new ones. A new supplier's id is the largest in use
+    plus the id of the request that adds it."""
     reqs = R.accepted(t, "upsert_supplier").select(
-        "request_id", "requested_at", R.arg("company_name").alias("company_name"), E.ci(R.arg("email")).alias("email_key")
+        "request_id", "requested_at", R.arg("company_name").alias("company_name"), R.arg("email").alias("email"),
+        E.ci(R.arg("email")).alias("email_key"),
     ).filter(
         F.coalesce(F.length(F.trim("company_name")), F.lit(0)) > 0
     ).filter(F.coalesce(F.length("email_key"), F.lit(0)) > 0)
-    last = reqs.groupBy("email_key").agg(_last_given("company_name").alias("new_name"))
-    sup = t.codes("supplier").select("code_id", E.ci("detail").alias("email_key"), F.col("code_name").alias("company_name"))
+    last = reqs.groupBy("email_key").agg(
+        _last_given("company_name").alias("new_name"),
+        F.min_by(F.struct("request_id", "email"), F.struct(*ORDER)).alias("first"),
+    )
+    sup = t.codes("supplier").withColumn("email_key", E.ci("detail"))
+    top = int(sup.agg(F.max("code_id")).first()[0] or 0)
     renamed = sup.join(last, "email_key", "left").select(
-        "code_id", "email_key", F.coalesce("new_name", "company_name").alias("company_name")
+        "code_id", F.coalesce("new_name", "code_name").alias("code_name"), "detail"
     )
     created = last.join(sup.select("email_key").distinct(), "email_key", "left_anti").select(
-        F.lit(None).cast("int").alias("code_id"), "email_key", F.col("new_name").alias("company_name")
-    )
-    return renamed.unionByName(created).groupBy("email_key", "company_name").agg(
-        F.count(F.lit(1)).alias("suppliers")
+        (F.lit(top) + F.col("first.request_id")).cast("int").alias("code_id"), F.col("new_name").alias("code_name"),
+        F.col("first.email").alias("detail"),
     )
+    return renamed.unionByName(created)
+
+
+def upsert_suppliers(t: Tables) -> DataFrame:
+    """Suppliers after all supplier requests: one row per (e-mail key, name)
+    with the number of supplier codes holding it."""
+    return suppliers_after_changes(t).groupBy(
+        E.ci("detail").alias("email_key"), F.col("code_name").alias("company_name")
+    ).agg(F.count(F.lit(1)).alias("suppliers"))
 
 
 # ---- part types and dictionaries -----------------------------------------------------------

@@ -70,6 +70,15 @@ def frame(t: Tables, name: str, by: tuple[str, ...] | None = None) -> DataFrame:
     return df.dropDuplicates()
 
 
+def rows_of(t: Tables, name: str) -> DataFrame:
+    """The rows of a table, or the elements of a nested list with their
+    parent's key, repeated ones included."""
+    if name not in LISTS:
+        return t.raw(name)
+    parent, pid, col = LISTS[name]
+    return t.raw(parent).select(pid, F.explode(col).alias("e")).select(pid, "e.*")
+
+
 def key_text(cols: tuple[str, ...] | list[str]) -> Column:
     """Key values joined by '|': integers in decimal, dates as YYYY-MM-DD."""
     return F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
@@ -141,15 +150,16 @@ def fk_violations(t: Tables) -> DataFrame:
     referencing rows or list elements holding each. Nulls are not checked."""
     out = []
     for table, column, fname, col, target, cond in _fk_rules(t):
-        # Partitioned on the referencing column, the table is shuffled once:
-        # de-duplication, the anti-join and the count per value share it.
-        df = frame(t, fname, by=(col,))
+        # Only the distinct values meet the referenced table, and only rows
+        # that hold a missing one are compared with each other.
+        df = rows_of(t, fname)
         if cond is not None:
             df = df.filter(cond)
-        refs = df.select(F.col(col).cast("bigint").alias("missing_value")).filter(F.col("missing_value").isNotNull())
-        missing = refs.join(target(), refs["missing_value"] == F.col("target"), "left_anti")
+        df = df.withColumn("missing_value", F.col(col).cast("bigint")).filter(F.col("missing_value").isNotNull())
+        values = df.select("missing_value").distinct()
+        missing = values.join(target(), values["missing_value"] == F.col("target"), "left_anti")
         out.append(
-            missing.groupBy("missing_value").agg(F.count(F.lit(1)).alias("rows")).select(
+            df.join(missing, "missing_value", "left_semi").dropDuplicates().groupBy("missing_value").agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "missing_value", "rows")
         )
     return (
@@ -229,7 +239,7 @@ def check_violations(t: Tables) -> DataFrame:
             for cond, column, valid in rules
         ])
         out.append(
-            frame(t, fname)
+            rows_of(t, fname)
             .select(key_text(PRIMARY_KEYS[fname]).alias("key_text"), F.explode(failing).alias("column_name"))
             .filter(F.col("column_name").isNotNull())
             .select(F.lit(fname).alias("table_name"), "key_text", "column_name")

@@ -175,7 +175,8 @@ def lines_deleted(t: Tables, outcomes: DataFrame) -> dict[str, DataFrame]:
     """order_lines without the (order, product) pairs named by a request."""
     pairs = outcomes.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select(
         "order_id", "product_id").distinct()
-    return {"order_lines": t.raw("order_lines").join(pairs, ["order_id", "product_id"], "left_anti")}
+    lines = t.raw("order_lines")
+    return {"order_lines": lines.join(pairs, ["order_id", "product_id"], "left_anti").select(*lines.columns)}
 
 
 def _last_given(col: str):
@@ -542,10 +543,20 @@ def lines_added(t: Tables, outcomes: DataFrame) -> dict[str, DataFrame]:
 
 def carriers_changed(t: Tables, carriers: DataFrame) -> dict[str, DataFrame]:
     """code_lists with the carrier dictionary left by the carrier requests."""
+    return _dictionary_replaced(t, "shipper", carriers)
+
+
+def suppliers_changed(t: Tables, suppliers: DataFrame) -> dict[str, DataFrame]:
+    """code_lists with the supplier dictionary left by the supplier requests."""
+    return _dictionary_replaced(t, "supplier", suppliers)
+
+
+def _dictionary_replaced(t: Tables, list_name: str, entries: DataFrame) -> dict[str, DataFrame]:
+    """code_lists with new entries of one list; no entries leave it as it is."""
     codes = t.raw("code_lists")
-    if carriers.limit(1).count() == 0:
+    if entries.isEmpty():
         return {"code_lists": codes}
-    rest = codes.filter(F.col("list_name") != "shipper")
-    new = carriers.select(F.lit("shipper").alias("list_name"), "code_id", "code_name", "detail",
+    rest = codes.filter(F.col("list_name") != list_name)
+    new = entries.select(F.lit(list_name).alias("list_name"), "code_id", "code_name", "detail",
                           F.lit(None).cast("decimal(3,2)").alias("rate"))
     return {"code_lists": rest.unionByName(new)}

@@ -6,9 +6,9 @@ and makes the step's output the durable input of the next one."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from woodshop.operators import production_requests, reactions
+from woodshop.plans import appliers
 from woodshop.sources import storage
 from woodshop.sources.tables import Tables
 
@@ -37,24 +37,6 @@ def replenishment_cycle(spark: SparkSession, folder: str, as_of, root: str | Non
     return proposals_df
 
 
-def finished_product_stock(t: Tables) -> DataFrame:
-    """product_master with the quantities of accepted 'done' finishes added
-    to stocked products."""
-    added = (
-        production_requests.finish_productions(t)
-        .filter(F.col("outcome") == "accepted")
-        .join(t.productions.select("production_id", "product_id"), "production_id")
-        .groupBy("product_id")
-        .agg(F.sum("stock_added").alias("added"))
-    )
-    p = t.products.join(added, "product_id", "left")
-    stock = F.when(
-        F.col("stock").isNotNull() & F.col("added").isNotNull(),
-        F.col("stock").withField("available_units", (F.col("stock.available_units") + F.col("added")).cast("int")),
-    ).otherwise(F.col("stock"))
-    return p.withColumn("stock", stock).select(*t.products.columns)
-
-
 def production_cycle(spark: SparkSession, folder: str, as_of, root: str | None = None) -> DataFrame:
     """Finish productions from the requests, then plan productions for
     products left at or below minimum. Productions counted as planned or
@@ -65,11 +47,12 @@ def production_cycle(spark: SparkSession, folder: str, as_of, root: str | None =
     target = f"{root.rstrip('/')}/versions/{version}"
     t = Tables(spark, folder)
     busy = reactions.open_planned_or_running(t)
-    state = _persist(spark, f"{target}/after_finishing", {"product_master": finished_product_stock(t)})
+    finished = storage.materialize(production_requests.finish_productions(t), "finished")
+    state = _persist(spark, f"{target}/after_finishing", appliers.productions_finished(t, finished))
     t2 = t.with_frames(**state)
     plans = reactions.auto_planned_productions(t2, as_of, busy=busy)
     plans_df = _persist(spark, target, {"plans": plans})["plans"]
     runs, hist = reactions.append_planned_productions(t2, plans_df, as_of)
-    _persist(spark, target, {"production_runs": runs, "status_history": hist})
+    _persist(spark, target, {"production_runs": runs, "status_history": hist, "product_master": t2.products})
     storage.publish(spark, root, version)
     return plans_df

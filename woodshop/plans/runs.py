@@ -15,6 +15,7 @@ from woodshop.operators import (
     client_requests,
     order_requests,
     quality,
+    reactions,
     requests,
     staff_requests,
     stock_requests,
@@ -94,12 +95,18 @@ APPLIERS: dict[str, tuple[Callable[[Tables], DataFrame], Callable[[Tables, DataF
     "update_clients": (client_requests.update_clients, appliers.clients_updated),
     "add_employees": (staff_requests.add_employees, appliers.employees_added),
     "start_productions": (production_requests.start_productions, appliers.productions_started),
-    "crew_changes": (production_requests.crews_after_changes, appliers.crews_changed),
+    "crew_changes": (production_requests.crew_changes,
+                     lambda t, o: appliers.crews_changed(t, production_requests.crews_after_changes(t))),
     "dictionary_additions": (catalog_requests.dictionary_additions, appliers.dictionary_extended),
     "add_part_types": (catalog_requests.add_part_types, appliers.part_types_added),
     "upsert_products": (catalog_requests.upsert_products, appliers.products_upserted),
     "order_line_overflow": (order_requests.order_line_overflow, appliers.lines_added),
-    "upsert_shippers": (catalog_requests.shippers_after_changes, appliers.carriers_changed),
+    "upsert_shippers": (catalog_requests.upsert_shippers,
+                        lambda t, o: appliers.carriers_changed(t, catalog_requests.shippers_after_changes(t))),
+    "upsert_suppliers": (catalog_requests.upsert_suppliers,
+                         lambda t, o: appliers.suppliers_changed(t, catalog_requests.suppliers_after_changes(t))),
+    "stock_after_deliveries": (reactions.stock_after_deliveries,
+                               lambda t, o: dict(zip(("part_master", "part_purchases"), reactions.apply_deliveries(t)))),
 }
 
 
@@ -107,10 +114,27 @@ def run_request_job(spark: SparkSession, folder: str, name: str, root: str | Non
     """Run one request job: write its outcomes (accepted and refused apart
     when the job reports outcomes) and the tables it changes, as one
     published version."""
+    job, apply = APPLIERS[name]
+    return _run(spark, folder, name, job, apply, root)
+
+
+def run_part_orders(spark: SparkSession, folder: str, as_of, root: str | None = None) -> DataFrame:
+    """Propose part purchases and write part_purchases with them appended."""
+    return _run(spark, folder, "auto_part_orders", lambda t: reactions.auto_part_orders(t, as_of),
+                lambda t, o: {"part_purchases": reactions.append_part_orders(t, o)}, root)
+
+
+def run_planned_productions(spark: SparkSession, folder: str, as_of, root: str | None = None) -> DataFrame:
+    """Plan productions and write production_runs and status_history with them."""
+    return _run(spark, folder, "auto_planned_productions", lambda t: reactions.auto_planned_productions(t, as_of),
+                lambda t, o: dict(zip(("production_runs", "status_history"),
+                                      reactions.append_planned_productions(t, o, as_of))), root)
+
+
+def _run(spark: SparkSession, folder: str, name: str, job, apply, root: str | None) -> DataFrame:
     root = root or storage.work_root(spark, f"requests/{name}")
     version, target = _target(root)
     t = Tables(spark, folder)
-    job, apply = APPLIERS[name]
     result = storage.materialize(job(t), name)
     if "outcome" in result.columns:
         result.filter(F.col("outcome").isin(*ACCEPTED)).write.parquet(f"{target}/accepted")

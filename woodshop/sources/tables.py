@@ -60,19 +60,21 @@ class Tables:
         df = self.raw(name)
         return df.dropDuplicates() if name in MAY_REPEAT else df
 
-    def once(self, name: str, by: str) -> DataFrame:
+    def once(self, name: str, by: str, spread: str | None = None) -> DataFrame:
         """Raw table with repeated rows counted once, for the reports.
 
         Rows equal in the table's key are exact copies, so de-duplicating on
         (by, key) is the same as comparing whole rows, while only the columns
         a report uses are read. The rows are hash-partitioned on `by` first:
         that partitioning already satisfies the de-duplication and the join
-        on `by` that follows, so the table is shuffled once, not twice."""
+        on `by` that follows, so the table is shuffled once, not twice. Where
+        few values of `by` hold many rows, `spread` names the column to
+        partition on instead, and the join may split its hot partitions."""
         df = self.raw(name)
         if name not in MAY_REPEAT:
             return df
         keys = list(dict.fromkeys([by, *KEYS[name]]))
-        return df.repartition(by).dropDuplicates(keys)
+        return df.repartition(spread or by).dropDuplicates(keys)
 
     # ---- dictionaries ---------------------------------------------------
 
@@ -106,7 +108,7 @@ class Tables:
 
     @cached_property
     def purchases(self) -> DataFrame:
-        return self.once("part_purchases", by="offer_id")
+        return self.once("part_purchases", by="offer_id", spread="order_part_id")
 
     @cached_property
     def offers(self) -> DataFrame:
