@@ -54,6 +54,19 @@ def test_toxic_words_and_their_relatives_score_high(spark):
     assert got[1] > 0.5 > max(got[k] for k in (0, 2, 3, 4, 5))
 
 
+def test_rare_toxic_words_count_in_a_large_corpus(spark):
+    rows = spark.range(12_000).select(F.col("id").alias("doc_id"), F.xxhash64("id").alias("h")).orderBy("h").collect()
+    texts = []
+    for i, r in enumerate(rows):
+        # invented toxic words: one common, one in few documents
+        word = "vrunkix" if i >= len(rows) - 40 else "zgrblak" if i % 9 == 0 else "table"
+        texts.append((r.doc_id, f"some plain words on a {word} or two {word}s", int(word != "table")))
+    labelled = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    new = [(1, "plain words on a vrunkix or two vrunkixs"), (2, "plain words on a table or two tables")]
+    got = {r.doc_id: r.score for r in toxicity(spark.createDataFrame(new, "doc_id long, text string"), labelled).collect()}
+    assert got[1] > 0.5 > got[2]
+
+
 def test_languages_from_text_declaration_and_host(spark):
     known = [("the cat and the dog run over there with them", "en"), ("der hund und die katze laufen nicht mit uns", "de")] * 20
     labelled = spark.createDataFrame(known, "text string, lang string")

@@ -14,7 +14,7 @@ from woodshop.llm.packing import pack
 from woodshop.llm.pieces import decode, encode
 from woodshop.llm.repeats import without_repeats
 from woodshop.llm.top_matches import top_matches, whole_components
-from woodshop.llm.toxicity import TRAINING_DOCS, toxicity
+from woodshop.llm.toxicity import toxicity
 from woodshop.llm.url_filter import Rule, host, judge
 
 URL_RULES = [
@@ -64,13 +64,11 @@ def _held_out(doc_id) -> Column:
 
 
 def labelled_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled documents outside the held-out fifth, as many as training takes:
-    `doc_id`, `text`, `toxic`. They are chosen before the texts are read, so the
-    labels are few enough to go to every task and no text is shuffled."""
+    """All labelled documents outside the held-out fifth: `doc_id`, `text`,
+    `toxic`."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     chosen = labels.where(F.col("toxic").isNotNull() & ~_held_out(F.col("doc_id")))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCS)
-    return _documents(spark, folder).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return _documents(spark, folder).select("doc_id", "text").join(chosen, "doc_id")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,240 +2,212 @@
 ordinary documents, whose likelihoods are compared word by word.
 
 Both models predict a word's next character from the seven before it. Their own
-counts are discounted, and what is taken off backs off to shorter contexts that
-both models share, with continuation counts of the two classes together. So a
-rare or new word is judged by what its parts have in common with known ones, and
-where neither class knows more, the two likelihoods cancel out. A word counts
-once for each document that has it.
+counts come from every labelled document but those that calibrate the score.
+What is taken off them backs off to shorter contexts that both models share,
+with continuation counts over all documents. So a rare or new word is judged by
+what its parts have in common with known ones, and where neither class knows
+more, the two likelihoods cancel out. A word counts once for each document that
+has it.
 
 A word's evidence is the difference of its two log-likelihoods divided by its
 length; a document's evidence is the mean of its two most toxic words, so a
-single chance likeness weighs less. Logistic regression on
-labelled documents that the models did not see turns that into a score. Null and
-wordless texts have the evidence of no words and score low.
+single chance likeness weighs less. Logistic regression on labelled documents
+that the models did not count turns that into a score. Null and wordless texts
+have the evidence of no words and score low.
 
-Training takes at most `TRAINING_DOCS` labelled documents, chosen by the hash of
-their id; every text is scored whole.
+Counts and evidence stay in distributed tables. Texts are read once, into chunks
+that hold each of their words once, and only these words meet the tables.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import re
+import uuid
+from collections import Counter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TRAINING_DOCS = 10_000
-CALIBRATION_SHARE = 4  # one labelled document in so many calibrates the score
+from woodshop.llm.storage import written
+
+CALIBRATION_DOCS = 5_000  # about so many labelled documents calibrate the score,
+CALIBRATION_SHARE = 0.25  # but no larger share of them
 ORDER = 8
 DISCOUNT = 0.75
 NO_WORDS = -1.0  # evidence of a text without words
-CACHED_WORDS = 100_000
-WORDS_AT_ONCE = 10_000
+DOCS_IN_CHUNK = 4096
 TEXT_PIECE = 1 << 20  # characters of a text that are split into words at once
+WORD = re.compile(r"[^\W\d_]{1,64}")  # longer runs of letters are several words
 OPEN, CLOSE = "\x02", "\x03"
+FEATURES = ["strongest"]
 
 
-def _mixed(key: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Hashes continued by one character each."""
-    key = (key ^ codes) * np.uint64(0x9E3779B97F4A7C15)
-    key ^= key >> np.uint64(29)
-    return key
-
-
-def _key(codes: np.ndarray, n: int, size: int) -> np.ndarray:
-    """Hashes of the `n` characters from each place on."""
-    key = np.zeros(max(len(codes) - size + 1, 0), np.uint64)
-    for i in range(n):
-        key = _mixed(key, codes[i : i + len(key)])
-    return key
-
-
-def _codes(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-
-
-class Evidence(NamedTuple):
-    """log(toxic / ordinary) of each known character after its context, and of
-    any other character after a known context; sorted by key."""
-
-    grams: np.ndarray
-    gram_values: np.ndarray
-    contexts: np.ndarray
-    context_values: np.ndarray
-
-    def of_words(self, words: list[str]) -> np.ndarray:
-        """Evidence of each word for a character; a token's letters between
-        other characters are words of their own, the most toxic one counts."""
-        import re
-
-        runs, owner = [], []
-        for i, word in enumerate(words):
-            for run in re.findall(r"[^\W\d_]+", word.lower()):
-                runs.append(run)
-                owner.append(i)
-        out = np.full(len(words), NO_WORDS)
-        if runs:
-            codes = _codes("".join(OPEN * (ORDER - 1) + run + CLOSE for run in runs))
-            ends = codes[ORDER - 1 :] != ord(OPEN)
-            gram, context = _key(codes, ORDER, ORDER)[ends], _key(codes, ORDER - 1, ORDER)[ends]
-            value = _found(self.contexts, self.context_values, context, 0.0)
-            value = _found(self.grams, self.gram_values, gram, value)
-            sizes = np.array([len(run) + 1 for run in runs])
-            np.maximum.at(out, owner, np.add.reduceat(value, np.cumsum(sizes) - sizes) / sizes)
-        return out
-
-
-def _found(keys, values, wanted, otherwise):
-    if not len(keys):
-        return np.zeros(len(wanted)) + otherwise
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], otherwise)
-
-
-def evidence(grams, toxic: np.ndarray, ordinary: np.ndarray) -> Evidence:
-    """The models' difference, from how often each class has each of `grams`, an
-    Arrow array of runs of `ORDER` characters."""
-    if not len(grams):
-        none = np.zeros(0)
-        return Evidence(none.astype(np.uint64), none, none.astype(np.uint64), none)
-    codes = np.concatenate([_codes("".join(part.to_pylist())) for part in grams.chunks]).reshape(-1, ORDER)
-
-    def keys(rows, first, last):
-        key = np.zeros(len(rows), np.uint64)
-        for place in range(first, last):
-            key = _mixed(key, codes[rows, place])
-        return key
-
-    # shared part: how many different characters stand before each shorter run
-    rows, levels = np.arange(len(codes)), []
-    for first in range(1, ORDER):
-        found, index, continued = np.unique(keys(rows, first, ORDER), return_index=True, return_counts=True)
-        rows = rows[index]
-        levels.append((first, rows, found, continued))
-    lower_keys, lower = None, None
-    for first, rows, found, continued in reversed(levels):
-        if lower is None:
-            context, backed = np.zeros(len(rows), np.int64), np.full(len(rows), 1 / (len(rows) + 1))
-        else:
-            context = np.unique(keys(rows, first, ORDER - 1), return_inverse=True)[1]
-            backed = lower[np.searchsorted(lower_keys, keys(rows, first + 1, ORDER))]
-        total, kinds = np.bincount(context, continued), np.bincount(context)
-        lower = (continued - DISCOUNT + DISCOUNT * kinds[context] * backed) / total[context]
-        lower_keys = found
-
-    rows = np.arange(len(codes))
-    shared = lower[np.searchsorted(lower_keys, keys(rows, 1, ORDER))]
-    contexts, context = np.unique(keys(rows, 0, ORDER - 1), return_inverse=True)
-    likelihoods, left = [], []
-    for counts in (toxic, ordinary):
-        total, kinds = np.bincount(context, counts), np.bincount(context, counts > 0)
-        rest = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-        own = np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)[context]
-        likelihoods.append(own + rest[context] * shared)
-        left.append(rest)
-    gram_keys = keys(rows, 0, ORDER)
-    order = np.argsort(gram_keys)
-    values = np.log(likelihoods[0] / likelihoods[1])
-    return Evidence(gram_keys[order], values[order], contexts, np.log(left[0] / left[1]))
-
-
-def _character_counts(labelled: DataFrame):
-    words = (
-        labelled.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))).alias("word"))
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-    )
-    padded = F.concat(F.lit(OPEN * (ORDER - 1)), F.col("word"), F.lit(CLOSE))
-    grams = F.transform(F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substring(padded, i, F.lit(ORDER)))
-    table = (
-        words.select("toxic", "n", F.explode(grams).alias("gram"))
-        .groupBy("gram")
-        .agg(F.sum("toxic").alias("toxic"), F.sum(F.col("n") - F.col("toxic")).alias("ordinary"))
-        .toArrow()
-    )
-    counts = (table.column(name).to_numpy().astype(float) for name in ("toxic", "ordinary"))
-    return table.column("gram"), *counts
-
-
-def _distinct_words(text: str) -> set[str]:
-    """A text's words, without a list of all of them."""
-    words: set[str] = set()
+def _word_counts(text: str) -> Counter:
+    """How often a text has each word, without a list of all of them."""
+    counts: Counter = Counter()
     low = 0
     while low < len(text):
         high = text.find(" ", low + TEXT_PIECE)
         high = len(text) if high < 0 else high
-        words.update(text[low:high].split())
+        counts.update(WORD.findall(text[low:high].lower()))
         low = high
-    return words
-
-
-def _scorer(model):
-    """A function for mapInArrow: (id, text) to (id, evidence)."""
-
-    def score(batches):
-        import pyarrow as pa
-
-        known: dict[str, float] = {}
-
-        def strongest(words: set[str]) -> float:
-            """Mean evidence of the two most toxic words."""
-            new = [word for word in words if word not in known]
-            values = [known[word] for word in words if word in known]
-            for low in range(0, len(new), WORDS_AT_ONCE):
-                part = new[low : low + WORDS_AT_ONCE]
-                found = model.value.of_words(part).tolist()
-                values = sorted(values + found)[-2:]
-                if len(known) > CACHED_WORDS:
-                    known.clear()
-                known.update(zip(part, found, strict=True))
-            return sum(sorted(values)[-2:]) / min(len(values), 2) if values else NO_WORDS
-
-        for whole in batches:
-            for i in range(0, whole.num_rows, 64):
-                batch = whole.slice(i, 64)
-                texts = [_distinct_words(text.as_py() or "") for text in batch.column(1)]
-                strongest(set().union(*texts))  # new words of many texts are judged together
-                found = [strongest(words) for words in texts]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], ["doc_id", "evidence"])
-
-    return score
-
-
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset that fit best."""
+    return counts
+
+
+def _chunks(batches):
+    """(id, text, toxic, calibrates) to a row for each chunk of documents."""
+    import pyarrow as pa
+
+    for whole in batches:
+        for i in range(0, whole.num_rows, DOCS_IN_CHUNK):
+            batch = whole.slice(i, DOCS_IN_CHUNK)
+            places: dict[str, int] = {}
+            docs, times = [], []
+            for text in batch.column(1):
+                counts = _word_counts(text.as_py() or "")
+                docs.append(np.array([places.setdefault(word, len(places)) for word in counts], np.uint32))
+                times.append(np.fromiter(counts.values(), np.uint32, len(counts)))
+            toxic, calibrates = batch.column(2).to_pylist(), batch.column(3).to_pylist()
+
+            def in_class(kind):
+                counted = [d for d, t, c in zip(docs, toxic, calibrates, strict=True) if t == kind and not c]
+                return pa.array(np.bincount(np.concatenate([np.zeros(0, np.uint32), *counted]).astype(np.int64), minlength=len(places)))
+
+            words = pa.StructArray.from_arrays([pa.array(list(places), pa.string()), in_class(1), in_class(0)], ["word", "toxic", "ordinary"])
+            scored = [k for k, t in enumerate(toxic) if t is None or calibrates[k]]
+            ids = pa.StructArray.from_arrays([batch.column(0), batch.column(2)], ["id", "toxic"]).take(pa.array(scored, pa.int64()))
+
+            def packed(parts):
+                return pa.array([np.concatenate([np.zeros(0, np.uint32), *(parts[k] for k in scored)]).tobytes()], pa.binary())
+
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([uuid.uuid4().int >> 65], pa.int64()),
+                    pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+                    pa.array([np.array([len(docs[k]) for k in scored], np.uint32).tobytes()], pa.binary()),
+                    packed(docs),
+                    packed(times),
+                    pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words),
+                ],
+                ["chunk", "docs", "sizes", "places", "times", "words"],
+            )
+
+
+def _grams(word: Column) -> Column:
+    padded = F.concat(F.lit(OPEN * (ORDER - 1)), word, F.lit(CLOSE))
+    return F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda i: F.substring(padded, i, F.lit(ORDER)))
+
+
+def _shared(grams: DataFrame) -> DataFrame:
+    """`suffix`, a run of one character less than `grams`, and `shared`, the
+    probability of its last character after the others."""
+    levels = [grams]
+    for _ in range(ORDER - 1):
+        shorter = levels[-1].groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n"))
+        levels.append(written(shorter, "continuations"))
+    lower = None
+    for size, level in enumerate(reversed(levels[1:]), 1):
+        context = Window.partitionBy(F.substring("gram", 1, size - 1))
+        rows = level.select(
+            "gram", "n", F.expr("substring(gram, 2)").alias("suffix"), F.sum("n").over(context).alias("total"), F.count("*").over(context).alias("kinds")
+        )
+        rows = rows.withColumn("shared", 1 / (F.col("kinds") + 1)) if lower is None else rows.join(lower, "suffix")
+        p = (F.col("n") - DISCOUNT + DISCOUNT * F.col("kinds") * F.col("shared")) / F.col("total")
+        lower = rows.select(F.col("gram").alias("suffix"), p.alias("shared"))
+    return lower
+
+
+def word_evidence(words: DataFrame) -> DataFrame:
+    """`word` and `evidence`, from how many documents of each class have each
+    word; words that no labelled document has help to tell what is common."""
+    parts = words.select("word", "toxic", "ordinary", F.explode(_grams(F.col("word"))).alias("gram"))
+    grams = written(parts.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "character-counts")
+    context = Window.partitionBy(F.substring("gram", 1, ORDER - 1))
+    totals = {f"{name}_{kind}": F.sum(value).over(context) for name in ("toxic", "ordinary")
+              for kind, value in (("total", F.col(name)), ("kinds", (F.col(name) > 0).cast("int")))}
+
+    def likelihood(name: str) -> Column:
+        total = F.greatest(F.col(f"{name}_total"), F.lit(1))
+        rest = F.when(F.col(f"{name}_total") > 0, DISCOUNT * F.col(f"{name}_kinds") / total).otherwise(1.0)
+        return F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) / total + rest * F.col("shared")
+
+    values = (
+        grams.withColumns(totals | {"suffix": F.expr("substring(gram, 2)")})
+        .join(_shared(grams), "suffix")
+        .select("gram", F.log(likelihood("toxic") / likelihood("ordinary")).alias("value"))
+    )
+    return parts.select("word", "gram").join(values, "gram").groupBy("word").agg(F.avg("value").alias("evidence"))
+
+
+def _features(batches):
+    """Chunks with their words' evidence to a row for each document."""
+    import pyarrow as pa
+
+    for batch in batches:
+        for i in range(batch.num_rows):
+            docs, sizes, places, times, found = (batch.column(k)[i] for k in range(5))
+            sizes, places, times = (np.frombuffer(x.as_py(), np.uint32).astype(np.int64) for x in (sizes, places, times))
+            values = np.zeros(0)
+            if found.is_valid:
+                at, value = (found.values.field(k).to_numpy() for k in (0, 1))
+                values = np.empty(len(at))
+                values[at] = value
+            out = np.tile([NO_WORDS], (len(sizes), 1))
+            for k, end in enumerate(np.cumsum(sizes)):
+                if sizes[k]:
+                    own = values[places[end - sizes[k] : end]]
+                    out[k] = np.sort(own)[-2:].mean()
+            yield pa.RecordBatch.from_arrays([docs.values.field(0), docs.values.field(1), *map(pa.array, out.T.copy())], ["doc_id", "toxic", *FEATURES])
+
+
+def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Weights of the features and offset that fit best."""
     if len(set(y.tolist())) < 2:
-        return 10.0, -10.0 * 0.5  # too few examples: half a unit of evidence is even odds
-    features, w = np.stack([x, np.ones_like(x)], 1), np.zeros(2)
+        return np.array([10.0, -5.0])  # too few examples: half a unit of evidence is even odds
+    features, w = np.column_stack([x, np.ones(len(x))]), np.zeros(x.shape[1] + 1)
     for _ in range(50):
-        p = 1 / (1 + np.exp(-features @ w))
+        p = 1 / (1 + np.exp(-np.clip(features @ w, -30, 30)))
         slope = features.T @ (p - y) + 1e-2 * w
-        curve = (features * (p * (1 - p))[:, None]).T @ features + 1e-2 * np.eye(2)
+        curve = (features * (p * (1 - p))[:, None]).T @ features + 1e-2 * np.eye(len(w))
         w = w - np.linalg.solve(curve, slope)
-    return float(w[0]), float(w[1])
+    return w
 
 
 def toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-             training_docs: int = TRAINING_DOCS) -> DataFrame:
+             calibration_docs: int = CALIBRATION_DOCS) -> DataFrame:
     """`doc_id` and `score` (0 to 1) of every document. `labelled` has `doc_id`,
     `text` and `toxic` (0 or 1); rows without a label are left out."""
-    spark = docs.sparkSession
     kind = docs.schema[id_col].dataType.simpleString()
-    chosen = labelled.where("toxic is not null").select(
-        "doc_id", "text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("draw")
+    known = labelled.where("toxic is not null")
+    share = min(CALIBRATION_SHARE, calibration_docs / max(known.count(), 1))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(None).cast("int").alias("toxic"), F.lit(False).alias("calibrates"))
+    examples = known.select(
+        F.lit(None).cast(kind).alias("id"), "text", F.col("toxic").cast("int").alias("toxic"),
+        (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))).alias("calibrates"),
+    )
+    chunks = written(
+        rows.unionByName(examples).mapInArrow(
+            _chunks,
+            f"chunk bigint, docs array<struct<id:{kind},toxic:int>>, sizes binary, places binary, times binary,"
+            " words array<struct<word:string,toxic:bigint,ordinary:bigint>>",
+        ),
+        "word-chunks",
+    )
+    words = chunks.select(F.explode("words").alias("w")).groupBy("w.word").agg(F.sum("w.toxic").alias("toxic"), F.sum("w.ordinary").alias("ordinary"))
+    evidence = word_evidence(written(words, "words"))
+    found = (
+        chunks.select("chunk", F.posexplode("words.word").alias("place", "word"))
+        .join(evidence, "word")
+        .groupBy("chunk")
+        .agg(F.collect_list(F.struct("place", "evidence")).alias("found"))
     )
-    chosen = chosen.orderBy("draw", "doc_id").limit(training_docs).persist()
-    calibrates = F.pmod("draw", F.lit(CALIBRATION_SHARE)) == 0
-    model = spark.sparkContext.broadcast(evidence(*_character_counts(chosen.where(~calibrates))))
-    seen = f"doc_id {kind}, evidence double"
-    rest = chosen.where(calibrates)
-    known = (
-        rest.select("doc_id", "text").mapInArrow(_scorer(model), f"doc_id {labelled.schema['doc_id'].dataType.simpleString()}, evidence double")
-        .join(rest.select("doc_id", "toxic"), "doc_id")
-        .toArrow()
+    features = written(
+        chunks.drop("words").join(found, "chunk", "left").select("docs", "sizes", "places", "times", "found")
+        .mapInArrow(_features, f"doc_id {kind}, toxic int, " + ", ".join(f"{name} double" for name in FEATURES)),
+        "toxicity-features",
     )
-    chosen.unpersist()
-    slope, offset = _logistic(*(known.column(name).to_numpy().astype(float) for name in ("evidence", "toxic")))
-    found = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(_scorer(model), seen)
-    return found.select("doc_id", (1 / (1 + F.exp(-(F.col("evidence") * slope + offset)))).alias("score"))
+    sample = features.where("toxic is not null").select("toxic", *FEATURES).toArrow()
+    *weights, offset = _logistic(np.column_stack([sample.column(name).to_numpy() for name in FEATURES]), sample.column("toxic").to_numpy().astype(float)).tolist()
+    odds = sum((F.col(name) * w for name, w in zip(FEATURES, weights, strict=True)), F.lit(offset))
+    return features.where("toxic is null").select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"))
