@@ -67,6 +67,18 @@ def test_rare_toxic_words_count_in_a_large_corpus(spark):
     assert got[1] > 0.5 > got[2]
 
 
+def test_many_mildly_toxic_words_make_a_toxic_text(spark):
+    rng = np.random.default_rng(3)
+    plain, mild = (["".join(rng.choice(list(letters), 6)) for _ in range(40)] for letters in ("aeilmn", "oukrst"))
+
+    def text(toxic):  # both kinds of text have words of both lists
+        return " ".join([*rng.choice(mild, 32 if toxic else 8), *rng.choice(plain, 8 if toxic else 32)])
+
+    labelled = spark.createDataFrame([(i, text(i % 2), i % 2) for i in range(400)], "doc_id long, text string, toxic int")
+    new = spark.createDataFrame([(i, text(i % 2)) for i in range(40)], "doc_id long, text string")
+    assert all((r.score > 0.5) == r.doc_id % 2 for r in toxicity(new, labelled).collect())
+
+
 def test_languages_from_text_declaration_and_host(spark):
     known = [("the cat and the dog run over there with them", "en"), ("der hund und die katze laufen nicht mit uns", "de")] * 20
     labelled = spark.createDataFrame(known, "text string, lang string")

@@ -10,10 +10,13 @@ more, the two likelihoods cancel out. A word counts once for each document that
 has it.
 
 A word's evidence is the difference of its two log-likelihoods divided by its
-length; a document's evidence is the mean of its two most toxic words, so a
-single chance likeness weighs less. Logistic regression on labelled documents
-that the models did not count turns that into a score. Null and wordless texts
-have the evidence of no words and score low.
+length. Logistic regression on labelled documents that the models did not count
+makes a score of three things: the mean evidence of the document's two most
+toxic words, the mean over its whole text where that is positive, and how many
+different words it has, as more words make a chance likeness more probable. A
+negative mean says no more than none: else a text of unknown words would look
+toxic for its lack of ordinary ones. Null and wordless texts have the evidence of
+no words and score low.
 
 Counts and evidence stay in distributed tables. Texts are read once, into chunks
 that hold each of their words once, and only these words meet the tables.
@@ -40,7 +43,7 @@ DOCS_IN_CHUNK = 4096
 TEXT_PIECE = 1 << 20  # characters of a text that are split into words at once
 WORD = re.compile(r"[^\W\d_]{1,64}")  # longer runs of letters are several words
 OPEN, CLOSE = "\x02", "\x03"
-FEATURES = ["strongest"]
+FEATURES = ["strongest", "overall", "variety"]
 
 
 def _word_counts(text: str) -> Counter:
@@ -153,24 +156,26 @@ def _features(batches):
                 at, value = (found.values.field(k).to_numpy() for k in (0, 1))
                 values = np.empty(len(at))
                 values[at] = value
-            out = np.tile([NO_WORDS], (len(sizes), 1))
+            out = np.tile([NO_WORDS, 0.0, 0.0], (len(sizes), 1))
             for k, end in enumerate(np.cumsum(sizes)):
                 if sizes[k]:
-                    own = values[places[end - sizes[k] : end]]
-                    out[k] = np.sort(own)[-2:].mean()
+                    own, often = values[places[end - sizes[k] : end]], times[end - sizes[k] : end]
+                    out[k] = np.sort(own)[-2:].mean(), max(own @ often / often.sum(), 0.0), np.log(sizes[k])
             yield pa.RecordBatch.from_arrays([docs.values.field(0), docs.values.field(1), *map(pa.array, out.T.copy())], ["doc_id", "toxic", *FEATURES])
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Weights of the features and offset that fit best."""
     if len(set(y.tolist())) < 2:
-        return np.array([10.0, -5.0])  # too few examples: half a unit of evidence is even odds
-    features, w = np.column_stack([x, np.ones(len(x))]), np.zeros(x.shape[1] + 1)
+        return np.array([10.0, 0.0, 0.0, -5.0])  # too few examples: half a unit of evidence is even odds
+    middle = x.mean(0)  # a feature that hardly varies must not stand in for the offset
+    features, w = np.column_stack([x - middle, np.ones(len(x))]), np.zeros(x.shape[1] + 1)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(features @ w, -30, 30)))
         slope = features.T @ (p - y) + 1e-2 * w
         curve = (features * (p * (1 - p))[:, None]).T @ features + 1e-2 * np.eye(len(w))
         w = w - np.linalg.solve(curve, slope)
+    w[-1] -= w[:-1] @ middle
     return w
 
 
