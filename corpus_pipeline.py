@@ -4,6 +4,9 @@ Each stage takes the session, the documents that the stage before it kept, and
 the folder of the corpus tables. All stages but the last return documents; `run`
 writes every stage's result to the shared folder and reads it back, so that a
 lost executor costs no more than one stage's tasks.
+
+Document ids may be missing or stand twice, so the first stage gives every row a
+key of its own, `row_id`, by which all stages choose rows.
 """
 
 from __future__ import annotations
@@ -24,33 +27,34 @@ from woodshop.llm.toxicity import toxicity
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose text is in no language that the corpus labels."""
+    docs = written(docs.withColumn("row_id", F.monotonically_increasing_id()), "documents")
     found = identify(
         docs,
         spark.read.parquet(f"{sf_dir}/documents.parquet"),
-        "doc_id",
+        "row_id",
         text=F.col("text"),
         declared=F.col("lang"),
         suffix=F.lit("").cast("string"),
         host=F.col("source"),
     )
-    return docs.join(found.where("accepted").select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    return docs.join(found.where("accepted").select(F.col("id").alias("row_id")), "row_id", "left_semi")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops toxic documents."""
-    scores = toxicity(docs, labelled_texts(spark, sf_dir))
-    return docs.join(scores.where("score < 0.5").select("doc_id"), "doc_id", "left_semi")
+    scores = toxicity(docs, labelled_texts(spark, sf_dir), id_col="row_id")
+    return docs.join(scores.where("score < 0.5").select(F.col("doc_id").alias("row_id")), "row_id", "left_semi")
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document of the smallest id of each group of near copies."""
-    firsts = near_copies(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi")
+    """Keeps the first row of each group of near copies."""
+    firsts = near_copies(docs, id_col="row_id").where("doc_id = component_id").select(F.col("doc_id").alias("row_id"))
+    return docs.join(firsts, "row_id", "left_semi")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that stand more than once in what is left."""
-    cut = without_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    cut = without_repeats(docs, id_col="row_id").withColumn("n_chars", F.length("text").cast("bigint"))
     return cut.select(*docs.columns)
 
 
