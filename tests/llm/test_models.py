@@ -86,3 +86,17 @@ def test_languages_from_text_declaration_and_host(spark):
     df = spark.createDataFrame(rows, "id long, text string, lang string, site string")
     out = identify(df, labelled, "id", F.col("text"), F.col("lang"), F.lit("org"), F.col("site"))
     assert {r.id: r.language for r in out.collect()} == {0: "en", 1: "de", 2: "und", 3: "und", 4: "und"}
+
+
+def _languages(spark, labelled, texts):
+    labelled = spark.createDataFrame(labelled, "text string, lang string")
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    none = F.lit(None).cast("string")
+    out = identify(df, labelled, "id", F.col("text"), none, none, none)
+    return [r.language for r in out.orderBy("id").collect()]
+
+
+def test_unknown_text_is_rejected_however_varied_the_known_is(spark):
+    rng = np.random.default_rng(6)
+    varied = [("".join(map(chr, rng.integers(0x4E00, 0x9000, 400))), "zh") for _ in range(400)]  # random signs, no real text
+    assert _languages(spark, varied, ["жук щит цех яблоко", varied[0][0][:50]]) == ["und", "zh"]

@@ -28,7 +28,8 @@ from woodshop.llm.storage import written
 
 TRAINING_DOCS = 4_000
 UNDETERMINED = "und"
-BUCKETS = 1 << 15  # trigrams are counted by hash
+BUCKET_BITS = 15  # trigrams are counted by the first bits of their hash
+BUCKETS = 1 << BUCKET_BITS
 SMOOTHING = 0.5
 TRUST = 0.1  # how far a character's evidence counts: neighbouring ones are not independent
 HOST_WEIGHT, SUFFIX_WEIGHT = 10.0, 50.0  # documents that the wider group's shares count as
@@ -38,7 +39,7 @@ UNKNOWN_SHARE = 0.5  # of a text's trigrams, at which it is in no known language
 class Trigrams(NamedTuple):
     languages: list[str]
     log_likelihood: np.ndarray  # by bucket and language
-    known: np.ndarray  # by bucket: seen in training
+    known: np.ndarray  # sorted hashes of the trigrams seen in training
 
     def judge(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Mean log-likelihood of each text's trigrams by language, and the
@@ -47,25 +48,28 @@ class Trigrams(NamedTuple):
         for i, text in enumerate(texts):
             at = trigrams(text)
             if len(at):
-                counts = np.bincount(at, minlength=BUCKETS)
-                scores[i] = counts @ self.log_likelihood
-                unknown[i] = 1 - (counts @ self.known) / len(at)
+                scores[i] = bucket_counts(at) @ self.log_likelihood
+                place = np.minimum(np.searchsorted(self.known, at), len(self.known) - 1)
+                unknown[i] = (self.known[place] != at).mean() if len(self.known) else 1.0
         return scores, unknown
 
 
 def trigrams(text: str) -> np.ndarray:
-    """Buckets of the runs of three characters, lower-cased; all that is no
+    """Hashes of the runs of three characters, lower-cased; all that is no
     letter counts as one blank."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
     signs = (codes == 0xD7) | (codes == 0xF7) | ((codes >= 0x2000) & (codes < 0x3040))
     letters = ((codes >= 97) & (codes <= 122)) | ((codes >= 0xC0) & ~signs)
     if not letters.any():
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64)
     kept = np.concatenate([[32], np.where(letters, codes, 32), [32]]).astype(np.uint64)
     kept = kept[np.append(True, (kept[1:] != 32) | (kept[:-1] != 32))]
     key = (kept[:-2] * np.uint64(0x9E3779B1) + kept[1:-1]) * np.uint64(0x85EBCA77) + kept[2:]
-    key = (key ^ (key >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
-    return (key >> np.uint64(49)).astype(np.int64)
+    return (key ^ (key >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def bucket_counts(hashes: np.ndarray) -> np.ndarray:
+    return np.bincount((hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=BUCKETS)
 
 
 def train(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> Trigrams:
@@ -78,22 +82,27 @@ def train(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> Trigrams:
 
         for batch in batches:
             totals: dict[str, np.ndarray] = {}
+            seen: dict[str, np.ndarray] = {}
             for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                totals[lang] = totals.get(lang, 0) + np.bincount(trigrams(text), minlength=BUCKETS)
+                found = trigrams(text)
+                totals[lang] = totals.get(lang, 0) + bucket_counts(found)
+                seen[lang] = np.union1d(seen.get(lang, found[:0]), found)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(totals), pa.string()), pa.array([x.tobytes() for x in totals.values()], pa.binary())],
-                ["lang", "counts"],
+                [pa.array(list(totals), pa.string()), *(pa.array([x.tobytes() for x in of.values()], pa.binary()) for of in (totals, seen))],
+                ["lang", "counts", "seen"],
             )
 
     sums: dict[str, np.ndarray] = {}
-    for row in chosen.mapInArrow(count, "lang string, counts binary").toLocalIterator():  # a row a language and batch
+    known = np.zeros(0, np.uint64)
+    for row in chosen.mapInArrow(count, "lang string, counts binary, seen binary").toLocalIterator():  # a row a language and batch
         sums[row["lang"]] = sums.get(row["lang"], 0) + np.frombuffer(bytes(row["counts"]), np.int64)
+        known = np.union1d(known, np.frombuffer(bytes(row["seen"]), np.uint64))
     languages = sorted(sums)
     if not languages:
-        return Trigrams([], np.zeros((BUCKETS, 0)), np.zeros(BUCKETS))
+        return Trigrams([], np.zeros((BUCKETS, 0)), known)
     counts = np.stack([sums[x] for x in languages], 1).astype(float)
     smooth = counts + SMOOTHING
-    return Trigrams(languages, np.log(smooth / smooth.sum(0)), (counts.sum(1) > 0).astype(float))
+    return Trigrams(languages, np.log(smooth / smooth.sum(0)), known)
 
 
 def total(values: Column) -> Column:
