@@ -96,6 +96,13 @@ def _languages(spark, labelled, texts):
     return [r.language for r in out.orderBy("id").collect()]
 
 
+def test_a_rare_language_has_a_model(spark):
+    rare = spark.range(200).select(F.concat(F.lit("жук щит цех яблоко "), F.col("id").cast("string")).alias("t"))
+    last = rare.orderBy(F.xxhash64("t").desc()).first().t  # a draw from all texts would hardly reach it
+    common = [(f"the cat and the dog run over there {i}", "en") for i in range(6000)]
+    assert _languages(spark, [*common, (last, "ru")], ["жук яблоко щит", "the dog and the cat"]) == ["ru", "en"]
+
+
 def test_unknown_text_is_rejected_however_varied_the_known_is(spark):
     rng = np.random.default_rng(6)
     varied = [("".join(map(chr, rng.integers(0x4E00, 0x9000, 400))), "zh") for _ in range(400)]  # random signs, no real text

@@ -13,7 +13,8 @@ so that one large host is no burden.
 A text without letters has no evidence of its own. A document's language is the
 most probable one; where the text's characters fit no model, because they are
 no words of any known language, it is `und` (undetermined) and rejected.
-Training takes at most `TRAINING_DOCS` labelled texts, chosen by their hash.
+Training takes at most `TRAINING_DOCS` different texts of each labelled language,
+chosen by their hash, so every labelled language has a model.
 """
 
 from __future__ import annotations
@@ -21,12 +22,12 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from woodshop.llm.storage import written
 
-TRAINING_DOCS = 4_000
+TRAINING_DOCS = 1_000  # of each language
 UNDETERMINED = "und"
 BUCKET_BITS = 15  # trigrams are counted by the first bits of their hash
 BUCKETS = 1 << BUCKET_BITS
@@ -74,8 +75,11 @@ def bucket_counts(hashes: np.ndarray) -> np.ndarray:
 
 def train(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> Trigrams:
     """Models from `text` and `lang`; rows without a language are left out."""
-    chosen = labelled.where("lang is not null and text is not null").select("lang", "text")
-    chosen = chosen.orderBy(F.xxhash64("text"), "lang").limit(training_docs)
+    texts = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("draw"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = texts.select("lang", "draw").distinct().withColumn("rank", rank).where(F.col("rank") <= training_docs).drop("rank")
+    # few hashes for each language, so they go to every task and only chosen texts move
+    chosen = texts.join(F.broadcast(drawn), ["lang", "draw"]).groupBy("lang", "draw").agg(F.first("text").alias("text")).select("lang", "text")
 
     def count(batches):
         import pyarrow as pa
