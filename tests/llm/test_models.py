@@ -107,3 +107,13 @@ def test_unknown_text_is_rejected_however_varied_the_known_is(spark):
     rng = np.random.default_rng(6)
     varied = [("".join(map(chr, rng.integers(0x4E00, 0x9000, 400))), "zh") for _ in range(400)]  # random signs, no real text
     assert _languages(spark, varied, ["жук щит цех яблоко", varied[0][0][:50]]) == ["und", "zh"]
+
+
+def test_every_suffix_has_its_own_record(spark):
+    rng = np.random.default_rng(8)
+    names = ["".join(rng.choice(list("abcdefgh"), 6)) + ".com" for _ in range(60)]
+    rules = [Rule("block" if i % 2 else "allow", name, "/x/") for i, name in enumerate(names)]
+    rows = [(-1, f"http://{name}/x/{k:02}") for name in names for k in range(40)]
+    rows += [(i, f"http://{name}/y/00") for i, name in enumerate(names)]  # no rule decides these
+    judged = judge(spark.createDataFrame(rows, "page_id long, url string"), rules, training_urls=60)
+    assert {r.page_id: r.verdict for r in judged.where("page_id >= 0").collect()} == {i: "block" if i % 2 else "allow" for i in range(60)}

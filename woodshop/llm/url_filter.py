@@ -3,11 +3,11 @@ that no rule decides.
 
 A rule names a host and the start of a path. It fits the host and all its
 subdomains, and the longest fitting rule wins. URLs that a rule decides are the
-labelled examples: at most `TRAINING_URLS` of them, spread evenly over the
-corpus by the hash of the URL, train the trees. Features are lexical: length,
+labelled examples: at most `TRAINING_URLS` different ones, spread evenly over
+the corpus by the hash of the URL, train the trees. Features are lexical: length,
 path depth, digit ratio, character entropy, number of parameters, and how often
-labelled URLs of the same host suffix are blocked, drawn towards the overall
-share where a suffix has few. Where the examples are all of one kind, their
+labelled URLs of the same host suffix are blocked, counted over all of them and
+drawn towards the overall share where a suffix has few. Where the examples are all of one kind, their
 verdict holds for every other URL; without examples all are allowed. A null URL
 and one without `://` have an empty host and path.
 """
@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from woodshop.llm.storage import written
+
 TRAINING_URLS = 20_000
 TREES, DEPTH = 15, 4
 SUFFIX_WEIGHT = 20  # examples that the overall share of blocked URLs counts as
@@ -52,6 +54,11 @@ def path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(_after_scheme(url), r"^[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def suffix(host_col: Column) -> Column:
+    """The host's last two names."""
+    return F.substring_index(host_col, ".", -2)
+
+
 def matching_rule(host_col: Column, path_col: Column, rules: list[Rule]) -> Column:
     """The text of the longest rule that fits, or null."""
     fitting = [
@@ -79,7 +86,7 @@ def entropy(texts: pd.Series) -> pd.Series:
 
 
 def with_features(urls: DataFrame, url_col: str = "url", host_col: str = "host", path_col: str = "path") -> DataFrame:
-    """`urls` with the lexical features and `suffix`, the host's last two names."""
+    """`urls` with the lexical features and the host's suffix."""
     url = F.coalesce(F.col(url_col), F.lit(""))
     length = F.length(url).cast("double")
     query = F.substring_index(F.regexp_extract(url, r"\?([^#]*)", 1), "#", 1)
@@ -90,7 +97,7 @@ def with_features(urls: DataFrame, url_col: str = "url", host_col: str = "host",
             "digit_ratio": F.length(F.regexp_replace(url, "[^0-9]", "")) / F.greatest(length, F.lit(1.0)),
             "entropy": entropy(url),
             "parameters": F.size(F.filter(F.split(query, "&"), lambda s: s != "")).cast("double"),
-            "suffix": F.substring_index(F.col(host_col), ".", -2),
+            "suffix": suffix(F.col(host_col)),
         }
     )
 
@@ -107,19 +114,21 @@ def judge(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col:
         .withColumn("label", F.when(F.col("rule").isNotNull(), F.col("rule").isin(blocking).cast("double")))
     )
     decided = urls.where("rule is not null")
-    examples = with_features(decided.orderBy(F.xxhash64("url"), "page_id").limit(training_urls)).persist()
-    by_suffix = examples.groupBy("suffix").agg(F.sum("label").alias("blocked"), F.count("*").alias("n")).collect()
-    blocked, n = sum(r["blocked"] for r in by_suffix), sum(r["n"] for r in by_suffix)
+    by_suffix = written(
+        decided.groupBy(suffix(F.col("host")).alias("suffix")).agg(F.sum("label").alias("blocked"), F.count("*").alias("n")), "suffixes"
+    )
+    blocked, n = by_suffix.agg(F.coalesce(F.sum("blocked"), F.lit(0.0)), F.coalesce(F.sum("n"), F.lit(0))).first()
     out = ["page_id", "host", "path", "rule"]
     if blocked in (0, n):
-        examples.unpersist()
         other = F.lit("block" if blocked else "allow")
         return urls.select(*out, F.when(F.col("label") == 1, "block").when(F.col("label") == 0, "allow").otherwise(other).alias("verdict"))
 
     share = blocked / n
-    # no more suffixes than examples, so a small map
-    rates = {r["suffix"]: (r["blocked"] + SUFFIX_WEIGHT * share) / (r["n"] + SUFFIX_WEIGHT) for r in by_suffix}
-    model = _train(_with_rates(examples, rates, share))
+    rates = by_suffix.select("suffix", ((F.col("blocked") + SUFFIX_WEIGHT * share) / (F.col("n") + SUFFIX_WEIGHT)).alias("rate"))
+    different = decided.select("url", "host", "path", "label").distinct()
+    examples = with_features(different.orderBy(F.xxhash64("url"), "url").limit(training_urls))
+    examples = _with_rates(examples, rates, share).persist()
+    model = _train(examples)
     examples.unpersist()
     judged = model.transform(_with_rates(with_features(urls), rates, share))
     return judged.select(
@@ -128,9 +137,8 @@ def judge(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col:
     )
 
 
-def _with_rates(urls: DataFrame, rates: dict[str, float], share: float) -> DataFrame:
-    known = urls.sparkSession.createDataFrame(list(rates.items()), "suffix string, rate double")
-    return urls.join(F.broadcast(known), "suffix", "left").withColumn("suffix_blocked", F.coalesce("rate", F.lit(share)))
+def _with_rates(urls: DataFrame, rates: DataFrame, share: float) -> DataFrame:
+    return urls.join(rates, "suffix", "left").withColumn("suffix_blocked", F.coalesce("rate", F.lit(share)))
 
 
 def _train(examples: DataFrame):
