@@ -1,9 +1,11 @@
 """Operators that learn or search, on small rows made up for the tests."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from woodshop.llm.language_id import identify
+from woodshop.llm.near_copies import near_copies
 from woodshop.llm.top_matches import top_matches, whole_components
 from woodshop.llm.toxicity import toxicity
 from woodshop.llm.url_filter import Rule, host, judge, matching_rule, path
@@ -117,3 +119,8 @@ def test_every_suffix_has_its_own_record(spark):
     rows += [(i, f"http://{name}/y/00") for i, name in enumerate(names)]  # no rule decides these
     judged = judge(spark.createDataFrame(rows, "page_id long, url string"), rules, training_urls=60)
     assert {r.page_id: r.verdict for r in judged.where("page_id >= 0").collect()} == {i: "block" if i % 2 else "allow" for i in range(60)}
+
+
+def test_near_copies_refuse_a_threshold_that_loses_links(spark):
+    with pytest.raises(ValueError):
+        near_copies(spark.createDataFrame([(1, "a b c")], "doc_id long, text string"), percent=50)

@@ -31,6 +31,7 @@ from woodshop.llm.storage import written
 
 SHINGLE = 5
 COORDINATES, MATCHES, PREFIX = 128, 72, 16
+LEAST_PERCENT = 75  # similarity from which on these find practically every link
 LIST_BLOCK, SET_BLOCK = 512, 256
 SHORT_LIST = 24  # lists up to this length are compared together
 
@@ -237,7 +238,10 @@ def _in_groups(rows: DataFrame, function, id_type: str) -> DataFrame:
 def near_copies(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`doc_id`, `n_shingles` and `component_id`, the smallest id that links
     reach from the document, itself included. Links need
-    100 * intersection >= percent * union."""
+    100 * intersection >= percent * union; `percent` is `LEAST_PERCENT` or more,
+    as signatures miss links of less similar documents."""
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"percent must be at least {LEAST_PERCENT}, not {percent}")
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     sketches = written(
