@@ -8,6 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from woodshop.llm.contamination import contamination
 from woodshop.llm.language_id import identify
 from woodshop.llm.near_copies import near_copies
 from woodshop.llm.packing import pack
@@ -115,3 +116,19 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.col("doc_id.crc").alias("ids_crc32"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many words stand in passages of 10 words or more that
+    some benchmark item holds, and those items."""
+    found = contamination(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    items = F.array_sort(F.transform("items", lambda x: x.cast("string")))
+    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )

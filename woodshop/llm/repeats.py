@@ -120,7 +120,7 @@ def without_repeats(docs: DataFrame, size: int = WINDOW, id_col: str = "doc_id",
             np.add.at(change, hit, 1)
             np.add.at(change, hit + size, -1)
         gone = np.cumsum(change)[:-1] > 0
-        texts, spans, span_cuts = _kept(words, gone)
+        texts, spans, span_cuts = kept_texts(words, gone)
         removed_before = np.append(0, np.cumsum(gone))
         columns = {name: rows.column(name) for name in arrow.names if name in rows.column_names}
         columns[f"c{text_at}"] = texts
@@ -136,7 +136,7 @@ def without_repeats(docs: DataFrame, size: int = WINDOW, id_col: str = "doc_id",
     return out.toDF(*names, "n_words", "n_removed", "removed")
 
 
-def _kept(words, gone):
+def kept_texts(words, gone):
     """Texts of the words that are not gone, and the intervals of those that
     are, counted from each text's first word."""
     import numpy as np

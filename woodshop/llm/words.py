@@ -21,6 +21,24 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+BYTES_AT_ONCE = 8_000_000
+
+# bytes that are neither ASCII letters or digits nor part of other characters
+MARKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
+
+def text_slices(batch: pa.RecordBatch, column: str, size: int = BYTES_AT_ONCE):
+    """The batch in slices whose texts hold `size` bytes or little more; a text
+    that is longer makes a slice of its own."""
+    total = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), np.int64))
+    start = 0
+    while start < batch.num_rows:
+        before = total[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(total, before + size, "right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -41,9 +59,10 @@ class Words:
     """The words of an Arrow array of texts; a null text has none.
 
     `first[d]` to `first[d + 1]` are the words of text d, `start` and `end`
-    their bytes in `data`, and `hash` their hashes."""
+    their bytes in `data`, and `hash` their hashes. `separators` tells for each
+    byte whether it parts words."""
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, separators: np.ndarray | None = None):
         texts = pc.fill_null(texts, "").cast(pa.large_binary())
         if isinstance(texts, pa.ChunkedArray):
             texts = texts.combine_chunks()
@@ -55,7 +74,10 @@ class Words:
         if lower:
             self.data = self.data + np.uint8(32) * ((self.data >= 65) & (self.data <= 90))
         inside = np.ones(len(self.data) + 1, bool)
-        inside[:-1] = (self.data != 32) & ((self.data < 9) | (self.data > 13))
+        if separators is None:
+            inside[:-1] = (self.data != 32) & ((self.data < 9) | (self.data > 13))
+        else:
+            inside[:-1] = ~separators[self.data]
         inside[-1] = False
         opens = inside[:-1].copy()
         opens[1:] &= ~inside[:-2]
