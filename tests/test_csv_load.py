@@ -4,10 +4,9 @@ wrong header names, quoted separators and 0/1 flags."""
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from woodshop.sources.csv_load import load_csv, number_in_file_order
+from woodshop.sources.csv_load import load_csv
 
 
 def test_blank_ids_are_numbered_in_file_order_and_columns_bind_by_position(spark):
@@ -31,9 +30,14 @@ def test_blank_ids_are_numbered_in_file_order_and_columns_bind_by_position(spark
     ]
 
 
-def test_numbering_spans_partitions(spark):
-    df = spark.range(0, 1000, numPartitions=7).withColumnRenamed("id", "v").withColumn("k", F.lit(None).cast("int"))
-    out = number_in_file_order(df, "k").collect()
-    ids = sorted(r["k"] for r in out)
-    assert ids == list(range(1, 1001))
-    assert all(r["k"] == r["v"] + 1 for r in out)
+def test_rows_are_numbered_by_file_name_whatever_the_files_sizes(spark):
+    # Made-up rows for the test: blanks, quotes, commas and line breaks that must stay.
+    values = [" a ", 'say ""x""', "b,c", "d\ne", "\u017b\u00f3\u0142w", "''", "x\r\ny"] + [f"v{i}" for i in range(500)]
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.StringType())])
+    for cuts in ([0, 3, 500, 507], [0, 507], [0, 1, 2, 300, 507]):
+        folder = tempfile.mkdtemp(prefix="run-")
+        for k in range(len(cuts) - 1):
+            with open(os.path.join(folder, f"part-{k}.csv"), "w", encoding="utf-8", newline="") as f:
+                f.write("\ufeffid,wrong\n" + "".join(f',"{v}"\n' for v in values[cuts[k] : cuts[k + 1]]))
+        rows = load_csv(spark, folder, schema, identity="id").orderBy("id").collect()
+        assert [tuple(r) for r in rows] == [(i + 1, v.replace('""', '"')) for i, v in enumerate(values)]

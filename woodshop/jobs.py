@@ -14,9 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from woodshop.operators import (
-    catalog, clients, costs, orders, production, purchasing, quality, staff,
+    catalog, clients, costs, orders, planning, production, purchasing, quality, staff,
 )
-from woodshop.plans import apply_all, cycles, nightly, runs, snapshot
+from woodshop.plans import apply_all, consistent, cycles, nightly, runs, snapshot
 from woodshop.sources import storage
 from woodshop.sources.tables import Tables
 from woodshop.streaming import daily_orders as streaming_daily_orders
@@ -246,6 +246,16 @@ def employee_assignments(spark: SparkSession, folder: str,
     return production.employee_assignments(_t(spark, folder), info)
 
 
+# ---- planning ---------------------------------------------------------------------
+
+def material_requirements_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.material_requirements_plan(_t(spark, folder))
+
+
+def production_schedule(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    return runs.run_production_schedule(spark, folder, as_of)
+
+
 # ---- data quality -------------------------------------------------------------------
 
 def pk_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,6 +282,10 @@ def interval_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     return quality.interval_overlaps(_t(spark, folder))
 
 
+def publish_consistent_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return consistent.publish_consistent_tables(spark, folder)
+
+
 def quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     return runs.run_quality_audit(spark, folder)
 

@@ -114,7 +114,7 @@ def _ids(t: Tables, table: str, col: str) -> DataFrame:
     return t.raw(table).select(F.col(col).cast("bigint").alias("target")).distinct()
 
 
-def _fk_rules(t: Tables):
+def reference_rules(t: Tables):
     """(table_name, column_name, frame, value column, target ids, row filter)."""
     def staff() -> DataFrame:
         return _ids(t, "staff_members", "employee_id")
@@ -149,7 +149,7 @@ def fk_violations(t: Tables) -> DataFrame:
     """Reference values that point to nothing, with the number of distinct
     referencing rows or list elements holding each. Nulls are not checked."""
     out = []
-    for table, column, fname, col, target, cond in _fk_rules(t):
+    for table, column, fname, col, target, cond in reference_rules(t):
         # Only the distinct values meet the referenced table, and only rows
         # that hold a missing one are compared with each other.
         df = rows_of(t, fname)
@@ -188,7 +188,7 @@ def _between01(c: str) -> Column:
     return (F.col(c) >= 0) & (F.col(c) <= 1)
 
 
-def _check_rules():
+def check_rules():
     """(frame, row filter, column_name, validity)."""
     g = F.col
     return [
@@ -230,7 +230,7 @@ def check_violations(t: Tables) -> DataFrame:
     is read once: all its checks are evaluated in one pass and the names of
     the failing columns are exploded into rows."""
     by_frame: dict[str, list] = {}
-    for fname, cond, column, valid in _check_rules():
+    for fname, cond, column, valid in check_rules():
         by_frame.setdefault(fname, []).append((cond, column, valid))
     out = []
     for fname, rules in by_frame.items():

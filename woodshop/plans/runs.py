@@ -14,6 +14,7 @@ from woodshop.operators import (
     catalog_requests,
     client_requests,
     order_requests,
+    planning,
     quality,
     reactions,
     requests,
@@ -131,6 +132,12 @@ def run_planned_productions(spark: SparkSession, folder: str, as_of, root: str |
                                       reactions.append_planned_productions(t, o, as_of))), root)
 
 
+def run_production_schedule(spark: SparkSession, folder: str, as_of, root: str | None = None) -> DataFrame:
+    """Schedule planned productions and write production_runs with their places."""
+    return _run(spark, folder, "production_schedule", lambda t: planning.production_schedule(t, as_of),
+                lambda t, o: {"production_runs": planning.with_scheduled_places(t, o)}, root)
+
+
 def _run(spark: SparkSession, folder: str, name: str, job, apply, root: str | None) -> DataFrame:
     root = root or storage.work_root(spark, f"requests/{name}")
     version, target = _target(root)

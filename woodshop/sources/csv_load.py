@@ -1,16 +1,14 @@
-"""Bulk load of delimited text exports (one file per table).
+"""Bulk load of delimited text exports: a file, or a folder of files, per table.
 
-Columns bind by position, so misspelled header names do not matter; a
-UTF-8 byte order mark and quoted separators are handled by the CSV reader;
-0/1 flags become booleans; an identity column left blank is numbered 1..n
-in file order.
+Columns bind by position, so misspelled header names do not matter; a UTF-8
+byte order mark and quoted separators, quotes and line breaks are handled by
+the CSV reader; an empty field is null, all other text stays as it is; 0/1
+flags become booleans; an identity column left blank is numbered 1..n in order
+of file name, then of row.
 
-Numbering in file order without pulling all rows into one partition: every
-row gets its partition index and its position inside the partition
-(`monotonically_increasing_id` holds both), the per-partition row counts
-(one small row per partition) give each partition's offset, and the id is
-offset + position + 1. Files are read unsplit, in name order, so partition
-order is file order.
+Spark reads files in any order, large ones first, but each file in one piece,
+as its fields may hold line breaks. So every file's rows are numbered among
+themselves, and the files' row counts, one small row a file, give the offsets.
 """
 
 from __future__ import annotations
@@ -19,27 +17,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_POSITION_BITS = 33
+from woodshop.sources import storage
+from woodshop.sources.schemas import SCHEMAS
+from woodshop.sources.tables import table_path
 
 
 def _text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
 
 
-def number_in_file_order(df: DataFrame, column: str) -> DataFrame:
-    """Fill `column` with 1..n in the order rows were read."""
-    mid = F.monotonically_increasing_id()
-    tagged = df.withColumn("_part", F.shiftright(mid, _POSITION_BITS)).withColumn(
-        "_pos", mid.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("_part", "_offset")
+def number_in_order(df: DataFrame, column: str, part: str, position: str) -> DataFrame:
+    """Fill `column` with 1..n by `part`, then by `position`. The positions of
+    one part must follow each other without gaps; `df` must be written already,
+    so that both passes see the same ones."""
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = df.groupBy(F.col(part).alias("_part")).agg(F.min(position).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    offsets = parts.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1)
     return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(column, (F.col("_offset") + F.col("_pos") + 1).cast("int"))
-        .drop("_part", "_pos", "_offset")
+        df.join(offsets, F.col(part) == F.col("_part"))
+        .withColumn(column, F.col("_offset") + F.col(position))
+        .drop("_part", "_first", "_rows", "_offset")
     )
 
 
@@ -52,24 +49,25 @@ def load_csv(
     defaults: dict[str, object] | None = None,
 ) -> DataFrame:
     """Read one exported table: positional columns, typed by `schema`;
-    `flags` are 0/1 columns, `identity` is numbered when the file leaves it
+    `flags` are 0/1 columns, `identity` is numbered when the files leave it
     blank, `defaults` fill empty values."""
     raw = (
         spark.read.option("header", True)
         .option("enforceSchema", True)
         .option("encoding", "UTF-8")
         .option("multiLine", True)
+        .option("lineSep", "\n")
+        .option("quote", '"')
+        .option("escape", '"')
         .schema(_text_schema(schema))
         .csv(path)
     )
-    first = schema.fields[0].name
-    if identity is not None:
-        blank = raw.filter(F.col(identity).isNotNull()).limit(1).count() == 0
-        if blank:
-            raw = number_in_file_order(raw, identity)
+    if identity is not None and raw.filter(F.col(identity).isNotNull()).isEmpty():
+        placed = raw.withColumn("_file", F.col("_metadata.file_name")).withColumn("_row", F.monotonically_increasing_id())
+        raw = number_in_order(storage.materialize(placed, "csv"), identity, "_file", "_row")
     cols = []
     for f in schema.fields:
-        c = F.trim(F.regexp_replace(F.col(f.name), "^\\x{FEFF}", "")) if f.name == first else F.col(f.name)
+        c = F.nullif(F.col(f.name), F.lit("")) if f.name != identity else F.col(f.name)
         if f.name in flags:
             typed = F.when(c == "1", F.lit(True)).when(c == "0", F.lit(False))
         else:
@@ -78,3 +76,15 @@ def load_csv(
             typed = F.coalesce(typed, F.lit(defaults[f.name]).cast(f.dataType))
         cols.append(typed.alias(f.name))
     return raw.select(*cols)
+
+
+def load_clients(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Load the client records of all CSV files in `path` and publish them as
+    the typed table customer_accounts."""
+    root = root or storage.work_root(spark, "clients")
+    version = storage.new_version(root)
+    target = table_path(f"{root.rstrip('/')}/versions/{version}", "customer_accounts")
+    schema = SCHEMAS["customer_accounts"]
+    load_csv(spark, path, schema, identity="client_id").write.parquet(target)
+    storage.publish(spark, root, version)
+    return spark.read.schema(schema).parquet(target)

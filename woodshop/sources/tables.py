@@ -80,9 +80,8 @@ class Tables:
 
     def codes(self, list_name: str) -> DataFrame:
         """One dictionary of code_lists: code_id, code_name, detail, rate.
-        The dictionary is bounded by design (a few hundred rows), so joins
-        against it are broadcast."""
-        return F.broadcast(
+        Spark broadcasts it as long as its file is small."""
+        return (
             self.raw("code_lists")
             .filter(F.col("list_name") == list_name)
             .select("code_id", "code_name", "detail", "rate")
