@@ -6,7 +6,7 @@ from collections import Counter
 
 import duckdb
 
-from woodshop.sources.schemas import TABLE_NAMES
+from woodshop.sources.schemas import LOG_SCHEMAS, TABLE_NAMES
 
 
 def norm(v):
@@ -37,7 +37,7 @@ def norm_rows(rows):
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in [*TABLE_NAMES, *LOG_SCHEMAS]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 

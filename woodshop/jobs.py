@@ -14,9 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from woodshop.operators import (
-    catalog, clients, costs, orders, planning, production, purchasing, quality, staff,
+    accounts, catalog, clients, costs, demand, orders, planning, production, purchasing, quality, staff, workload,
 )
-from woodshop.plans import apply_all, consistent, cycles, nightly, runs, snapshot
+from woodshop.plans import apply_all, consistent, cycles, dated, nightly, runs, snapshot
 from woodshop.sources import storage
 from woodshop.sources.tables import Tables
 from woodshop.streaming import daily_orders as streaming_daily_orders
@@ -252,10 +252,48 @@ def material_requirements_plan(spark: SparkSession, folder: str) -> DataFrame:
     return planning.material_requirements_plan(_t(spark, folder))
 
 
+def order_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.order_allocation(_t(spark, folder))
+
+
 def production_schedule(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     return runs.run_production_schedule(spark, folder, as_of)
 
 
+def demand_forecast(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    return demand.demand_forecast(_t(spark, folder), as_of)
+
+
+def products_bought_together(spark: SparkSession, folder: str, min_orders: int = 2) -> DataFrame:
+    return demand.products_bought_together(_t(spark, folder), min_orders)
+
+
+# ---- workload and accounts -----------------------------------------------------------
+
+def staff_workload(spark: SparkSession, folder: str) -> DataFrame:
+    return workload.staff_workload(_t(spark, folder))
+
+
+def status_flow_times(spark: SparkSession, folder: str) -> DataFrame:
+    return workload.status_flow_times(_t(spark, folder))
+
+
+def production_hours_variance(spark: SparkSession, folder: str) -> DataFrame:
+    return workload.production_hours_variance(_t(spark, folder))
+
+
+def team_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return workload.team_rollup(_t(spark, folder))
+
+
+def monthly_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.monthly_accounts(_t(spark, folder))
+
+
+def supplier_dependency(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    return accounts.supplier_dependency(_t(spark, folder), as_of)
+
+
 # ---- data quality -------------------------------------------------------------------
 
 def pk_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,6 +324,10 @@ def publish_consistent_tables(spark: SparkSession, folder: str) -> DataFrame:
     return consistent.publish_consistent_tables(spark, folder)
 
 
+def publish_dated_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return dated.publish_dated_tables(spark, folder)
+
+
 def quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     return runs.run_quality_audit(spark, folder)
 

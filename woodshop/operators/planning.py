@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from woodshop.functions import expr as E
+from woodshop.functions.running import sums_before
 from woodshop.operators.purchasing import pending_part_stock
 from woodshop.sources import storage
 from woodshop.sources.tables import Tables
@@ -88,6 +89,52 @@ def material_requirements_plan(t: Tables) -> DataFrame:
     return products.unionByName(_level("part", needed, part_stock, ordered))
 
 
+# ---- allocation -----------------------------------------------------------------------------
+
+def order_allocation(t: Tables) -> DataFrame:
+    """What each waiting order gets of its products' stock and open productions,
+    oldest orders first, and when the last of it is ready.
+
+    Orders and supplies of a product each lie end to end on a line of units; an
+    order gets what lies across from it. The production across from an order's
+    last unit is found by cells as long as the product's mean production, so a
+    product with many orders and many productions never pairs them all."""
+    orders = t.orders.select("order_id", "order_date").join(waiting_orders(t), "order_id", "left_semi")
+    asked = (
+        t.lines.select("order_id", "product_id", "quantity").join(orders, "order_id")
+        .groupBy("order_id", "product_id", "order_date").agg(F.sum("quantity").alias("units")).filter("units > 0")
+    )
+    making = storage.materialize(
+        t.productions.filter("quantity > 0").select("production_id", "product_id", F.col("quantity").cast("bigint").alias("made"))
+        .join(open_productions(t), "production_id"), "making")
+    stock = t.products.select("product_id", F.greatest("stock.available_units", F.lit(0)).cast("bigint").alias("stock"))
+    supply = making.groupBy("product_id").agg(
+        F.sum("made").alias("coming"), F.ceil(F.avg("made")).cast("bigint").alias("cell"))
+    placed = (
+        sums_before(asked, "product_id", "order_date", "order_id", {"first": F.col("units")})
+        .join(stock, "product_id", "left").join(supply, "product_id", "left")
+        .fillna(0, ["stock", "coming"]).withColumn("last", F.col("first") + F.col("units"))
+    )
+
+    def taken(low: Column, high: Column) -> Column:
+        return F.greatest(F.least("last", high) - F.greatest("first", low), F.lit(0))
+
+    given = placed.select(
+        "order_id", "product_id", "units", taken(F.lit(0), F.col("stock")).alias("from_stock"),
+        taken(F.col("stock"), F.col("stock") + F.col("coming")).alias("from_production"),
+        (F.least("last", F.col("stock") + F.col("coming")) - F.col("stock") - 1).alias("at"), "cell",
+    ).withColumn("cell", F.when(F.col("from_production") > 0, F.call_function("div", "at", "cell")))
+    lengths = sums_before(making, "product_id", "ready_at", "production_id", {"begin": F.col("made")}).join(
+        supply.select("product_id", F.col("cell").alias("length")), "product_id")
+    end = F.col("begin") + F.col("made")
+    cells = F.sequence(F.call_function("div", "begin", "length"), F.call_function("div", end - 1, F.col("length")))
+    made = lengths.select("product_id", F.explode(cells).alias("cell"), "begin", end.alias("end"), "ready_at")
+    last = given.join(made, ["product_id", "cell"]).filter("begin <= at and at < end").select("order_id", "product_id", "ready_at")
+    return given.join(last, ["order_id", "product_id"], "left").select(
+        "order_id", "product_id", "units", "from_stock", "from_production",
+        (F.col("units") - F.col("from_stock") - F.col("from_production")).alias("short_units"), "ready_at")
+
+
 # ---- production schedule -----------------------------------------------------------------
 
 def _laid_end_to_end(jobs: DataFrame, size: str, key: str) -> DataFrame:

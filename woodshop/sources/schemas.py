@@ -172,6 +172,17 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Logs that reports read but snapshots leave where they are: they only grow.
+LOG_SCHEMAS: dict[str, T.StructType] = {
+    "work_log": _struct(
+        ("entry_id", T.LongType()),
+        ("production_id", T.LongType()),
+        ("employee_id", T.LongType()),
+        ("work_date", T.DateType()),
+        ("hours", T.IntegerType()),
+    ),
+}
+
 # Key column of each table. Rows equal in the key are exact copies in the
 # tables that may repeat rows; code_lists is keyed by (list_name, code_id).
 KEYS: dict[str, tuple[str, ...]] = {
@@ -187,9 +198,10 @@ KEYS: dict[str, tuple[str, ...]] = {
     "part_purchases": ("order_part_id",),
     "production_runs": ("production_id",),
     "change_requests": ("request_id",),
+    "work_log": ("entry_id",),
 }
 
 # Tables whose files may hold exact repeated rows.
 MAY_REPEAT: frozenset[str] = frozenset(
-    {"furniture_orders", "order_lines", "status_history", "part_purchases", "change_requests"}
+    {"furniture_orders", "order_lines", "status_history", "part_purchases", "change_requests", "work_log"}
 )

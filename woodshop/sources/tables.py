@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from woodshop.sources.schemas import KEYS, MAY_REPEAT, SCHEMAS
+from woodshop.sources.schemas import KEYS, LOG_SCHEMAS, MAY_REPEAT, SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
@@ -23,7 +23,7 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema (column pruning and
     filter pushdown still apply: the schema only fixes the types)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return spark.read.schema((SCHEMAS | LOG_SCHEMAS)[name]).parquet(table_path(folder, name))
 
 
 class Tables:
@@ -133,6 +133,10 @@ class Tables:
     def productions(self) -> DataFrame:
         return self.raw("production_runs")
 
+    @cached_property
+    def work_log(self) -> DataFrame:
+        return self.once("work_log", by="entry_id")
+
     @cached_property
     def requests(self) -> DataFrame:
         return self.once("change_requests", by="request_id")
