@@ -1,7 +1,8 @@
 """Toxicity: two character-level Kneser-Ney models, one of toxic and one of
 ordinary documents, whose likelihoods are compared word by word.
 
-Both models predict a word's next character from the seven before it. Their own
+Both models predict a word's next character from the three before it, so their
+tables grow with the languages' spelling, not with the number of words. Their own
 counts come from every labelled document but those that calibrate the score.
 What is taken off them backs off to shorter contexts that both models share,
 with continuation counts over all documents. So a rare or new word is judged by
@@ -9,14 +10,15 @@ what its parts have in common with known ones, and where neither class knows
 more, the two likelihoods cancel out. A word counts once for each document that
 has it.
 
-A word's evidence is the difference of its two log-likelihoods divided by its
-length. Logistic regression on labelled documents that the models did not count
-makes a score of three things: the mean evidence of the document's two most
-toxic words, the mean over its whole text where that is positive, and how many
-different words it has, as more words make a chance likeness more probable. A
-negative mean says no more than none: else a text of unknown words would look
-toxic for its lack of ordinary ones. Null and wordless texts have the evidence of
-no words and score low.
+A word's evidence is the difference of its two log-likelihoods divided by the
+square root of its length: a long word is no surer for its length alone, but many
+telling characters count for more than one. Logistic regression on labelled
+documents that the models did not count makes a score of three things: the mean
+evidence of the document's two most toxic words, the mean over its whole text
+where that is positive, and how many different words it has, as more words make a
+chance likeness more probable. A negative mean says no more than none: else a
+text of unknown words would look toxic for its lack of ordinary ones. Null and
+wordless texts have the evidence of no words and score low.
 
 Counts and evidence stay in distributed tables. Texts are read once, into chunks
 that hold each of their words once, and only these words meet the tables.
@@ -36,7 +38,7 @@ from woodshop.llm.storage import written
 
 CALIBRATION_DOCS = 5_000  # about so many labelled documents calibrate the score,
 CALIBRATION_SHARE = 0.25  # but no larger share of them
-ORDER = 8
+ORDER = 4
 DISCOUNT = 0.75
 NO_WORDS = -1.0  # evidence of a text without words
 DOCS_IN_CHUNK = 4096
@@ -140,7 +142,7 @@ def word_evidence(words: DataFrame) -> DataFrame:
         .join(_shared(grams), "suffix")
         .select("gram", F.log(likelihood("toxic") / likelihood("ordinary")).alias("value"))
     )
-    return parts.select("word", "gram").join(values, "gram").groupBy("word").agg(F.avg("value").alias("evidence"))
+    return parts.select("word", "gram").join(values, "gram").groupBy("word").agg((F.sum("value") / F.sqrt(F.count("*"))).alias("evidence"))
 
 
 def _features(batches):
