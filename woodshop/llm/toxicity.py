@@ -142,6 +142,7 @@ def word_evidence(words: DataFrame) -> DataFrame:
         .join(_shared(grams), "suffix")
         .select("gram", F.log(likelihood("toxic") / likelihood("ordinary")).alias("value"))
     )
+    values = written(values, "gram-evidence")  # of known size, so that Spark can broadcast it while it is small
     return parts.select("word", "gram").join(values, "gram").groupBy("word").agg((F.sum("value") / F.sqrt(F.count("*"))).alias("evidence"))
 
 
