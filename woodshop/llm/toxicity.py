@@ -21,13 +21,17 @@ text of unknown words would look toxic for its lack of ordinary ones. Null and
 wordless texts have the evidence of no words and score low.
 
 Counts and evidence stay in distributed tables. Texts are read once, into chunks
-that hold each of their words once, and only these words meet the tables.
+that hold each of their words once. A chunk sends each run of four characters that
+its words have only once, with its counts, and gets its evidence back; words and
+documents are scored inside their chunk. Characters are UTF-16 units here, so that
+a run of four is one number.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -38,13 +42,13 @@ from woodshop.llm.storage import written
 
 CALIBRATION_DOCS = 5_000  # about so many labelled documents calibrate the score,
 CALIBRATION_SHARE = 0.25  # but no larger share of them
-ORDER = 4
 DISCOUNT = 0.75
 NO_WORDS = -1.0  # evidence of a text without words
 DOCS_IN_CHUNK = 4096
 TEXT_PIECE = 1 << 20  # characters of a text that are split into words at once
 WORD = re.compile(r"[^\W\d_]{1,64}")  # longer runs of letters are several words
-OPEN, CLOSE = "\x02", "\x03"
+OPEN, CLOSE = "\x02", "\x03"  # around a word
+ORDER, UNIT = 4, 16  # units in a run, bits in a unit
 FEATURES = ["strongest", "overall", "variety"]
 
 
@@ -60,6 +64,28 @@ def _word_counts(text: str) -> Counter:
     return counts
 
 
+def _packed(values: np.ndarray) -> bytes:
+    return zlib.compress(values.astype(np.uint32).tobytes(), 1)
+
+
+def _unpacked(data) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data.as_py()), np.uint32).astype(np.int64)
+
+
+def _runs(spelling: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different runs of characters in words written one after the other,
+    then for each character the place of the run that it ends, and its word."""
+    units = np.frombuffer(spelling, np.uint16)
+    run = np.zeros(max(len(units) - ORDER + 1, 0), np.uint64)
+    for i in range(ORDER):
+        run = run << np.uint64(UNIT) | units[i : i + len(run)]
+    ends = units[ORDER - 1 :] if len(run) else units[:0]
+    word = np.cumsum(ends == ord(CLOSE)) - (ends == ord(CLOSE))
+    inside = ends != ord(OPEN)
+    runs, place = np.unique(run[inside], return_inverse=True)
+    return runs.view(np.int64), place, word[inside]
+
+
 def _chunks(batches):
     """(id, text, toxic, calibrates) to a row for each chunk of documents."""
     import pyarrow as pa
@@ -75,60 +101,69 @@ def _chunks(batches):
                 times.append(np.fromiter(counts.values(), np.uint32, len(counts)))
             toxic, calibrates = batch.column(2).to_pylist(), batch.column(3).to_pylist()
 
+            spelling = "".join(OPEN * (ORDER - 1) + word + CLOSE for word in places).encode("utf-16-le", "surrogatepass")
+            runs, place, word = _runs(spelling)
+
             def in_class(kind):
                 counted = [d for d, t, c in zip(docs, toxic, calibrates, strict=True) if t == kind and not c]
-                return pa.array(np.bincount(np.concatenate([np.zeros(0, np.uint32), *counted]).astype(np.int64), minlength=len(places)))
+                of_words = np.bincount(np.concatenate([np.zeros(0, np.uint32), *counted]).astype(np.int64), minlength=len(places))
+                return pa.array(np.bincount(place, of_words[word], len(runs)).astype(np.int64))
 
-            words = pa.StructArray.from_arrays([pa.array(list(places), pa.string()), in_class(1), in_class(0)], ["word", "toxic", "ordinary"])
+            counts = pa.StructArray.from_arrays([pa.array(runs), in_class(1), in_class(0)], ["run", "toxic", "ordinary"])
             scored = [k for k, t in enumerate(toxic) if t is None or calibrates[k]]
             ids = pa.StructArray.from_arrays([batch.column(0), batch.column(2)], ["id", "toxic"]).take(pa.array(scored, pa.int64()))
 
             def packed(parts):
-                return pa.array([np.concatenate([np.zeros(0, np.uint32), *(parts[k] for k in scored)]).tobytes()], pa.binary())
+                return pa.array([_packed(np.concatenate([np.zeros(0, np.uint32), *(parts[k] for k in scored)]))], pa.binary())
 
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([uuid.uuid4().int >> 65], pa.int64()),
                     pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
-                    pa.array([np.array([len(docs[k]) for k in scored], np.uint32).tobytes()], pa.binary()),
+                    pa.array([_packed(np.array([len(docs[k]) for k in scored]))], pa.binary()),
                     packed(docs),
                     packed(times),
-                    pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words),
+                    pa.array([zlib.compress(spelling, 1)], pa.binary()),
+                    pa.ListArray.from_arrays(pa.array([0, len(counts)], pa.int32()), counts),
                 ],
-                ["chunk", "docs", "sizes", "places", "times", "words"],
+                ["chunk", "docs", "sizes", "places", "times", "spelling", "runs"],
             )
 
 
-def _grams(word: Column) -> Column:
-    padded = F.concat(F.lit(OPEN * (ORDER - 1)), word, F.lit(CLOSE))
-    return F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda i: F.substring(padded, i, F.lit(ORDER)))
+def _context(run: str = "run") -> Column:
+    """All units of a run but the last."""
+    return F.shiftrightunsigned(run, UNIT)
+
+
+def _suffix(size: int) -> Column:
+    """All units of a run of `size` but the first."""
+    return F.col("run").bitwiseAND(F.lit((1 << UNIT * (size - 1)) - 1))
 
 
-def _shared(grams: DataFrame) -> DataFrame:
-    """`suffix`, a run of one character less than `grams`, and `shared`, the
+def _shared(runs: DataFrame) -> DataFrame:
+    """`suffix`, a run of one character less than `runs`, and `shared`, the
     probability of its last character after the others."""
-    levels = [grams]
-    for _ in range(ORDER - 1):
-        shorter = levels[-1].groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n"))
-        levels.append(written(shorter, "continuations"))
+    levels = {ORDER: runs}
+    for size in range(ORDER, 1, -1):
+        shorter = levels[size].groupBy(_suffix(size).alias("run")).agg(F.count("*").alias("n"))
+        levels[size - 1] = written(shorter, "continuations")
     lower = None
-    for size, level in enumerate(reversed(levels[1:]), 1):
-        context = Window.partitionBy(F.substring("gram", 1, size - 1))
-        rows = level.select(
-            "gram", "n", F.expr("substring(gram, 2)").alias("suffix"), F.sum("n").over(context).alias("total"), F.count("*").over(context).alias("kinds")
+    for size in range(1, ORDER):
+        context = Window.partitionBy(_context())
+        rows = levels[size].select(
+            "run", "n", _suffix(size).alias("suffix"), F.sum("n").over(context).alias("total"), F.count("*").over(context).alias("kinds")
         )
         rows = rows.withColumn("shared", 1 / (F.col("kinds") + 1)) if lower is None else rows.join(lower, "suffix")
         p = (F.col("n") - DISCOUNT + DISCOUNT * F.col("kinds") * F.col("shared")) / F.col("total")
-        lower = rows.select(F.col("gram").alias("suffix"), p.alias("shared"))
+        lower = rows.select(F.col("run").alias("suffix"), p.alias("shared"))
     return lower
 
 
-def word_evidence(words: DataFrame) -> DataFrame:
-    """`word` and `evidence`, from how many documents of each class have each
-    word; words that no labelled document has help to tell what is common."""
-    parts = words.select("word", "toxic", "ordinary", F.explode(_grams(F.col("word"))).alias("gram"))
-    grams = written(parts.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "character-counts")
-    context = Window.partitionBy(F.substring("gram", 1, ORDER - 1))
+def run_evidence(counts: DataFrame) -> DataFrame:
+    """`run` and `evidence`, how much likelier its last character is after the
+    others in toxic than in ordinary documents, from how many of each have it."""
+    runs = written(counts.groupBy("run").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "character-counts")
+    context = Window.partitionBy(_context())
     totals = {f"{name}_{kind}": F.sum(value).over(context) for name in ("toxic", "ordinary")
               for kind, value in (("total", F.col(name)), ("kinds", (F.col(name) > 0).cast("int")))}
 
@@ -137,13 +172,10 @@ def word_evidence(words: DataFrame) -> DataFrame:
         rest = F.when(F.col(f"{name}_total") > 0, DISCOUNT * F.col(f"{name}_kinds") / total).otherwise(1.0)
         return F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) / total + rest * F.col("shared")
 
-    values = (
-        grams.withColumns(totals | {"suffix": F.expr("substring(gram, 2)")})
-        .join(_shared(grams), "suffix")
-        .select("gram", F.log(likelihood("toxic") / likelihood("ordinary")).alias("value"))
+    return (
+        runs.withColumns(totals | {"suffix": _suffix(ORDER)}).join(_shared(runs), "suffix")
+        .select("run", F.log(likelihood("toxic") / likelihood("ordinary")).alias("evidence"))
     )
-    values = written(values, "gram-evidence")  # of known size, so that Spark can broadcast it while it is small
-    return parts.select("word", "gram").join(values, "gram").groupBy("word").agg((F.sum("value") / F.sqrt(F.count("*"))).alias("evidence"))
 
 
 def _features(batches):
@@ -152,13 +184,14 @@ def _features(batches):
 
     for batch in batches:
         for i in range(batch.num_rows):
-            docs, sizes, places, times, found = (batch.column(k)[i] for k in range(5))
-            sizes, places, times = (np.frombuffer(x.as_py(), np.uint32).astype(np.int64) for x in (sizes, places, times))
-            values = np.zeros(0)
+            docs, sizes, places, times, spelling, found = (batch.column(k)[i] for k in range(6))
+            sizes, places, times = map(_unpacked, (sizes, places, times))
+            runs, place, word = _runs(zlib.decompress(spelling.as_py()))
+            evidence = np.zeros(len(runs))
             if found.is_valid:
                 at, value = (found.values.field(k).to_numpy() for k in (0, 1))
-                values = np.empty(len(at))
-                values[at] = value
+                evidence[at] = value
+            values = np.bincount(word, evidence[place]) / np.sqrt(np.bincount(word))
             out = np.tile([NO_WORDS, 0.0, 0.0], (len(sizes), 1))
             for k, end in enumerate(np.cumsum(sizes)):
                 if sizes[k]:
@@ -198,20 +231,18 @@ def toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_
         rows.unionByName(examples).mapInArrow(
             _chunks,
             f"chunk bigint, docs array<struct<id:{kind},toxic:int>>, sizes binary, places binary, times binary,"
-            " words array<struct<word:string,toxic:bigint,ordinary:bigint>>",
+            " spelling binary, runs array<struct<run:bigint,toxic:bigint,ordinary:bigint>>",
         ),
         "word-chunks",
     )
-    words = chunks.select(F.explode("words").alias("w")).groupBy("w.word").agg(F.sum("w.toxic").alias("toxic"), F.sum("w.ordinary").alias("ordinary"))
-    evidence = word_evidence(written(words, "words"))
     found = (
-        chunks.select("chunk", F.posexplode("words.word").alias("place", "word"))
-        .join(evidence, "word")
+        chunks.select("chunk", F.posexplode("runs.run").alias("place", "run"))
+        .join(run_evidence(chunks.select(F.inline("runs"))), "run")
         .groupBy("chunk")
         .agg(F.collect_list(F.struct("place", "evidence")).alias("found"))
     )
     features = written(
-        chunks.drop("words").join(found, "chunk", "left").select("docs", "sizes", "places", "times", "found")
+        chunks.drop("runs").join(found, "chunk", "left").select("docs", "sizes", "places", "times", "spelling", "found")
         .mapInArrow(_features, f"doc_id {kind}, toxic int, " + ", ".join(f"{name} double" for name in FEATURES)),
         "toxicity-features",
     )
