@@ -40,6 +40,13 @@ def test_longest_rule_wins_and_trees_judge_the_rest(spark):
     assert {r.verdict for r in judge(df, []).collect()} == {"allow"}  # no examples
 
 
+def scores(spark, labelled, new):
+    """Scores of the new texts, among documents that are labelled."""
+    docs = spark.createDataFrame([(-1 - i, text) for i, text, _ in labelled] + new, "doc_id long, text string")
+    labels = spark.createDataFrame([(-1 - i, toxic) for i, _, toxic in labelled], "doc_id long, toxic int")
+    return {r.doc_id: r.score for r in toxicity(docs, labels).collect() if r.doc_id >= 0}
+
+
 def test_toxic_words_and_their_relatives_score_high(spark):
     rng = np.random.default_rng(1)
     plain = ["".join(rng.choice(list("aeilmnorst"), 6)) for _ in range(300)]
@@ -50,9 +57,9 @@ def test_toxic_words_and_their_relatives_score_high(spark):
         words = rng.choice(plain, 30).tolist()
         return " ".join(words + [f"zgrbl{e}" for e in rng.choice(endings, 3)] * toxic)
 
-    labelled = spark.createDataFrame([(i, text(i % 3 == 0), int(i % 3 == 0)) for i in range(240)], "doc_id long, text string, toxic int")
+    labelled = [(i, text(i % 3 == 0), int(i % 3 == 0)) for i in range(240)]
     new = [(0, text(False)), (1, text(False) + " zgrblim zgrblor"), (2, None), (3, ""), (4, "..."), (5, "x " * 5000)]
-    got = {r.doc_id: r.score for r in toxicity(spark.createDataFrame(new, "doc_id long, text string"), labelled).collect()}
+    got = scores(spark, labelled, new)
     assert got[1] > 0.5 > max(got[k] for k in (0, 2, 3, 4, 5))
 
 
@@ -63,9 +70,8 @@ def test_rare_toxic_words_count_in_a_large_corpus(spark):
         # invented toxic words: one common, one in few documents
         word = "vrunkix" if i >= len(rows) - 40 else "zgrblak" if i % 9 == 0 else "table"
         texts.append((r.doc_id, f"some plain words on a {word} or two {word}s", int(word != "table")))
-    labelled = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
     new = [(1, "plain words on a vrunkix or two vrunkixs"), (2, "plain words on a table or two tables")]
-    got = {r.doc_id: r.score for r in toxicity(spark.createDataFrame(new, "doc_id long, text string"), labelled).collect()}
+    got = scores(spark, texts, new)
     assert got[1] > 0.5 > got[2]
 
 
@@ -76,9 +82,8 @@ def test_many_mildly_toxic_words_make_a_toxic_text(spark):
     def text(toxic):  # both kinds of text have words of both lists
         return " ".join([*rng.choice(mild, 32 if toxic else 8), *rng.choice(plain, 8 if toxic else 32)])
 
-    labelled = spark.createDataFrame([(i, text(i % 2), i % 2) for i in range(400)], "doc_id long, text string, toxic int")
-    new = spark.createDataFrame([(i, text(i % 2)) for i in range(40)], "doc_id long, text string")
-    assert all((r.score > 0.5) == r.doc_id % 2 for r in toxicity(new, labelled).collect())
+    got = scores(spark, [(i, text(i % 2), i % 2) for i in range(400)], [(i, text(i % 2)) for i in range(40)])
+    assert len(got) == 40 and all((score > 0.5) == i % 2 for i, score in got.items())
 
 
 def test_languages_from_text_declaration_and_host(spark):

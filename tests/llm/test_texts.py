@@ -49,8 +49,9 @@ def words(text):
 def test_repeated_passages_equal_brute_force(docs, texts):
     split = [words(t) for t in texts]
     counts = Counter(tuple(w[i : i + 35]) for w in split for i in range(len(w) - 34))
-    out = without_repeats(docs.select("doc_id", "text"))
-    got = {r.doc_id: r for r in out.collect()}
+    out = without_repeats(docs)
+    assert out.columns == [*docs.columns, "n_words_", "n_removed", "removed"]
+    got = {r.doc_id: r for r in out.withColumn("n_words", F.col("n_words_")).collect()}
     for k, w in enumerate(split):
         gone = set()
         for i in range(len(w) - 34):
@@ -111,6 +112,21 @@ def test_sentencepiece_ids_and_round_trip(texts):
         assert ours.decode(ids) == text
 
 
+def test_very_long_words_equal_the_libraries(texts):
+    from sentencepiece import SentencePieceProcessor
+
+    rng = np.random.default_rng(4)
+    letters = ["".join(rng.choice(list(some), 20_000)) for some in ("abcdefghijklmnopqrstuvwxyz", "an", "eÖt")] + ["a" * 5001]
+    folder = os.environ["TOKENIZER_DIR"]
+    encoder = WordEncoder(os.path.join(folder, "word_bpe_49k.json"), 2)
+    path = os.path.join(folder, "piece_bpe_32k.model")
+    ours, library = Pieces(path), SentencePieceProcessor(model_file=path)
+    for text in letters:
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 2]
+        assert np.frombuffer(ours.encode([text])[0], "<u4").tolist() == library.encode(text)
+
+
 def test_fingerprints_tell_equal_edited_and_other_texts(spark):
     text = "First line here.\nSecond line, longer than the first.\n\nA new section.\nIts end."
     rows = [(text, text), (text, text.replace("Second", "2nd")), (text, "Nothing of that sort at all"), (None, ""), ("", "x")]

@@ -64,18 +64,16 @@ def _held_out(doc_id) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def labelled_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """All labelled documents outside the held-out fifth: `doc_id`, `text`,
-    `toxic`."""
+def toxicity_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """All labels outside the held-out fifth: `doc_id`, `toxic`."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    chosen = labels.where(F.col("toxic").isNotNull() & ~_held_out(F.col("doc_id")))
-    return _documents(spark, folder).select("doc_id", "text").join(chosen, "doc_id")
+    return labels.where(~_held_out(F.col("doc_id")))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, with the fifth marked on which the score can
     be tested."""
-    scores = toxicity(_documents(spark, folder), labelled_texts(spark, folder))
+    scores = toxicity(_documents(spark, folder), toxicity_labels(spark, folder))
     return scores.select(
         "doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

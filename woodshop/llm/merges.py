@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+from heapq import heapify, heappop, heappush
+
 import numpy as np
 
 NEVER = np.iinfo(np.int32).max
+LONG_WORD = 200  # symbols; longer words are merged one by one
 NONE = 0xFFFF  # fills up shorter rows; no symbol has this id
 
 
@@ -35,10 +39,15 @@ class Merges:
     def apply(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The words' symbols after all merges, and how many each word has left.
         `symbols` has the words in a row, `sizes` their lengths. Words of equal
-        length advance together, one merge each a step."""
+        length advance together, one merge each a step, but long ones alone: their
+        steps would each copy the whole word."""
         first = np.cumsum(sizes) - sizes
         left, parts, order = np.zeros(len(sizes), np.int64), [], []
-        for size in np.unique(sizes[sizes > 0]):
+        for word in np.flatnonzero(sizes > LONG_WORD):
+            parts.append(self._alone(symbols[first[word] : first[word] + sizes[word]].tolist()))
+            left[word] = len(parts[-1])
+            order.append([word])
+        for size in np.unique(sizes[(sizes > 0) & (sizes <= LONG_WORD)]):
             which = np.flatnonzero(sizes == size)
             rows = self._advance(symbols[first[which][:, None] + np.arange(size)])
             kept = rows != NONE
@@ -50,6 +59,36 @@ class Merges:
         order = np.concatenate(order)
         return joined(np.concatenate(parts), np.cumsum(left[order]) - left[order], left[order], np.argsort(order)), left
 
+    @cached_property
+    def _by_pair(self) -> dict[int, tuple[int, int]]:
+        return dict(zip(self.keys.tolist(), zip(self.rank.tolist(), self.merged.tolist(), strict=True), strict=True))
+
+    def _alone(self, word: list[int]) -> np.ndarray:
+        """One word's symbols after all merges, in time that hardly grows faster
+        than the word: a heap holds the pairs by rank and place."""
+        pairs, end = self._by_pair, len(word)
+        before, behind = list(range(-1, end - 1)), list(range(1, end + 1))
+
+        def pair(i: int, j: int):
+            key = word[i] << 16 | word[j]
+            return (pairs[key][0], i, key) if key in pairs else None
+
+        heap = [x for i in range(end - 1) if (x := pair(i, i + 1))]
+        heapify(heap)
+        while heap:
+            _, i, key = heappop(heap)
+            j = behind[i]
+            if word[i] < 0 or j == end or word[i] << 16 | word[j] != key:
+                continue  # merged since
+            word[i], word[j], behind[i] = pairs[key][1], -1, behind[j]
+            if behind[i] < end:
+                before[behind[i]] = i
+                if x := pair(i, behind[i]):
+                    heappush(heap, x)
+            if before[i] >= 0 and (x := pair(before[i], i)):
+                heappush(heap, x)
+        return np.array([x for x in word if x >= 0], np.uint32)
+
     def _advance(self, symbols: np.ndarray) -> np.ndarray:
         n, length = symbols.shape
         done = np.full((n, length), NONE, np.uint32)

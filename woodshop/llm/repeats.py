@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from woodshop.llm.storage import free_name
+
 WINDOW = 35
 DOCS_IN_CHUNK = 512
 BYTES_IN_BUCKET = 8_000_000
@@ -44,7 +46,8 @@ def _blocks(hashes, buckets: int):
 def without_repeats(docs: DataFrame, size: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`docs` with each text's kept words joined by single blanks, and three
     more columns: `n_words`, `n_removed` and `removed`, the intervals (`start`,
-    `end`) of removed words."""
+    `end`) of removed words. Where `docs` has such a column, the new one gets an
+    underscore behind its name."""
     import pyarrow as pa
     from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
@@ -95,7 +98,6 @@ def without_repeats(docs: DataFrame, size: int = WINDOW, id_col: str = "doc_id",
             }
         )
 
-    added = "n_words bigint, n_removed bigint, removed array<struct<start:bigint,end:bigint>>"
     out_schema = plain.limit(0).selectExpr("*", *(f"cast(null as {kind}) {name}" for name, kind in (
         ("n_words", "bigint"), ("n_removed", "bigint"), ("removed", "array<struct<start:bigint,end:bigint>>")))).schema
     arrow = to_arrow_schema(out_schema)
@@ -133,7 +135,7 @@ def without_repeats(docs: DataFrame, size: int = WINDOW, id_col: str = "doc_id",
         chunked.groupBy("chunk").applyInArrow(send, _BLOCKS).groupBy("bucket").applyInArrow(count, _ANSWERS)
     )
     out = chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(remove, out_schema)
-    return out.toDF(*names, "n_words", "n_removed", "removed")
+    return out.toDF(*names, *(free_name(name, docs) for name in ("n_words", "n_removed", "removed")))
 
 
 def kept_texts(words, gone):

@@ -21,10 +21,11 @@ text of unknown words would look toxic for its lack of ordinary ones. Null and
 wordless texts have the evidence of no words and score low.
 
 Counts and evidence stay in distributed tables. Texts are read once, into chunks
-that hold each of their words once. A chunk sends each run of four characters that
-its words have only once, with its counts, and gets its evidence back; words and
-documents are scored inside their chunk. Characters are UTF-16 units here, so that
-a run of four is one number.
+that hold each of their words once, and are never shuffled: labels come to the
+chunks by document id. A chunk sends each run of four characters that its words
+have only once, with its counts, and gets its evidence back; words and documents
+are scored inside their chunk. Characters are UTF-16 units here, so that a run of
+four is one number.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from woodshop.llm.storage import written
+from woodshop.llm.storage import in_buckets, written
 
 CALIBRATION_DOCS = 5_000  # about so many labelled documents calibrate the score,
 CALIBRATION_SHARE = 0.25  # but no larger share of them
@@ -87,7 +88,7 @@ def _runs(spelling: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _chunks(batches):
-    """(id, text, toxic, calibrates) to a row for each chunk of documents."""
+    """(id, key, text) to a row for each chunk of documents."""
     import pyarrow as pa
 
     for whole in batches:
@@ -95,38 +96,44 @@ def _chunks(batches):
             batch = whole.slice(i, DOCS_IN_CHUNK)
             places: dict[str, int] = {}
             docs, times = [], []
-            for text in batch.column(1):
+            for text in batch.column(2):
                 counts = _word_counts(text.as_py() or "")
                 docs.append(np.array([places.setdefault(word, len(places)) for word in counts], np.uint32))
                 times.append(np.fromiter(counts.values(), np.uint32, len(counts)))
-            toxic, calibrates = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-
             spelling = "".join(OPEN * (ORDER - 1) + word + CLOSE for word in places).encode("utf-16-le", "surrogatepass")
-            runs, place, word = _runs(spelling)
-
-            def in_class(kind):
-                counted = [d for d, t, c in zip(docs, toxic, calibrates, strict=True) if t == kind and not c]
-                of_words = np.bincount(np.concatenate([np.zeros(0, np.uint32), *counted]).astype(np.int64), minlength=len(places))
-                return pa.array(np.bincount(place, of_words[word], len(runs)).astype(np.int64))
-
-            counts = pa.StructArray.from_arrays([pa.array(runs), in_class(1), in_class(0)], ["run", "toxic", "ordinary"])
-            scored = [k for k, t in enumerate(toxic) if t is None or calibrates[k]]
-            ids = pa.StructArray.from_arrays([batch.column(0), batch.column(2)], ["id", "toxic"]).take(pa.array(scored, pa.int64()))
-
-            def packed(parts):
-                return pa.array([_packed(np.concatenate([np.zeros(0, np.uint32), *(parts[k] for k in scored)]))], pa.binary())
-
+            sizes = np.array([len(x) for x in docs])
+            ids = pa.StructArray.from_arrays([batch.column(0), batch.column(1)], ["id", "key"])
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([uuid.uuid4().int >> 65], pa.int64()),
                     pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
-                    pa.array([_packed(np.array([len(docs[k]) for k in scored]))], pa.binary()),
-                    packed(docs),
-                    packed(times),
+                    *(pa.array([_packed(x)], pa.binary()) for x in (sizes, np.concatenate(docs), np.concatenate(times))),
                     pa.array([zlib.compress(spelling, 1)], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array([0, len(counts)], pa.int32()), counts),
                 ],
-                ["chunk", "docs", "sizes", "places", "times", "spelling", "runs"],
+                ["chunk", "docs", "sizes", "places", "times", "spelling"],
+            )
+
+
+def _run_counts(batches):
+    """Chunks with the labels of their documents to a row for each different run
+    of characters: how many documents of each class have it, once a word."""
+    import pyarrow as pa
+
+    for batch in batches:
+        for i in range(batch.num_rows):
+            chunk, sizes, places, spelling, labels = (batch.column(k)[i] for k in range(5))
+            sizes, places = _unpacked(sizes), _unpacked(places)
+            runs, place, word = _runs(zlib.decompress(spelling.as_py()))
+            kind = np.full(len(sizes), -1)
+            if labels.is_valid:
+                at, toxic, calibrates = (labels.values.field(k).to_numpy(zero_copy_only=False) for k in range(3))
+                kind[at] = np.where(calibrates, -1, toxic)
+            of_doc, n_words = np.repeat(kind, sizes), int(word[-1]) + 1 if len(word) else 0
+            counts = [np.bincount(place, np.bincount(places[of_doc == k], minlength=n_words)[word], len(runs)) for k in (1, 0)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(runs), chunk.as_py())), pa.array(np.arange(len(runs), dtype=np.int32)), pa.array(runs),
+                 *(pa.array(x.astype(np.int64)) for x in counts)],
+                ["chunk", "place", "run", "toxic", "ordinary"],
             )
 
 
@@ -179,12 +186,13 @@ def run_evidence(counts: DataFrame) -> DataFrame:
 
 
 def _features(batches):
-    """Chunks with their words' evidence to a row for each document."""
+    """Chunks with their runs' evidence to a row for each document; `toxic` is
+    its label if it calibrates the score."""
     import pyarrow as pa
 
     for batch in batches:
         for i in range(batch.num_rows):
-            docs, sizes, places, times, spelling, found = (batch.column(k)[i] for k in range(6))
+            docs, sizes, places, times, spelling, labels, found = (batch.column(k)[i] for k in range(7))
             sizes, places, times = map(_unpacked, (sizes, places, times))
             runs, place, word = _runs(zlib.decompress(spelling.as_py()))
             evidence = np.zeros(len(runs))
@@ -197,13 +205,17 @@ def _features(batches):
                 if sizes[k]:
                     own, often = values[places[end - sizes[k] : end]], times[end - sizes[k] : end]
                     out[k] = np.sort(own)[-2:].mean(), max(own @ often / often.sum(), 0.0), np.log(sizes[k])
-            yield pa.RecordBatch.from_arrays([docs.values.field(0), docs.values.field(1), *map(pa.array, out.T.copy())], ["doc_id", "toxic", *FEATURES])
+            toxic: list[int | None] = [None] * len(sizes)
+            for label in labels.as_py() or []:
+                if label["calibrates"]:
+                    toxic[label["place"]] = label["toxic"]
+            yield pa.RecordBatch.from_arrays([docs.values.field(0), pa.array(toxic, pa.int32()), *map(pa.array, out.T.copy())], ["doc_id", "toxic", *FEATURES])
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Weights of the features and offset that fit best."""
     if len(set(y.tolist())) < 2:
-        return np.array([10.0, 0.0, 0.0, -5.0])  # too few examples: half a unit of evidence is even odds
+        return np.array([4.0, 0.0, 0.0, -5.0])  # too few examples: so much evidence is even odds
     middle = x.mean(0)  # a feature that hardly varies must not stand in for the offset
     features, w = np.column_stack([x - middle, np.ones(len(x))]), np.zeros(x.shape[1] + 1)
     for _ in range(50):
@@ -215,38 +227,40 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "doc_id",
              calibration_docs: int = CALIBRATION_DOCS) -> DataFrame:
-    """`doc_id` and `score` (0 to 1) of every document. `labelled` has `doc_id`,
-    `text` and `toxic` (0 or 1); rows without a label are left out."""
-    kind = docs.schema[id_col].dataType.simpleString()
-    known = labelled.where("toxic is not null")
-    share = min(CALIBRATION_SHARE, calibration_docs / max(known.count(), 1))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(None).cast("int").alias("toxic"), F.lit(False).alias("calibrates"))
-    examples = known.select(
-        F.lit(None).cast(kind).alias("id"), "text", F.col("toxic").cast("int").alias("toxic"),
-        (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))).alias("calibrates"),
-    )
-    chunks = written(
-        rows.unionByName(examples).mapInArrow(
-            _chunks,
-            f"chunk bigint, docs array<struct<id:{kind},toxic:int>>, sizes binary, places binary, times binary,"
-            " spelling binary, runs array<struct<run:bigint,toxic:bigint,ordinary:bigint>>",
-        ),
-        "word-chunks",
-    )
-    found = (
-        chunks.select("chunk", F.posexplode("runs.run").alias("place", "run"))
-        .join(run_evidence(chunks.select(F.inline("runs"))), "run")
-        .groupBy("chunk")
-        .agg(F.collect_list(F.struct("place", "evidence")).alias("found"))
-    )
-    features = written(
-        chunks.drop("runs").join(found, "chunk", "left").select("docs", "sizes", "places", "times", "spelling", "found")
-        .mapInArrow(_features, f"doc_id {kind}, toxic int, " + ", ".join(f"{name} double" for name in FEATURES)),
-        "toxicity-features",
+    """`doc_id` and `score` (0 to 1) of every document. `labels` has `doc_id` and
+    `toxic` (0 or 1) of some, found in the documents' `label_col`; rows without a
+    label are left out. `doc_id` is the documents' `id_col`. Without examples of
+    both classes nothing can be told apart, and all score 0."""
+    kind, key_kind = (docs.schema[name].dataType.simpleString() for name in (id_col, label_col))
+    known = labels.where("toxic is not null").select(F.col("doc_id").alias("key"), F.col("toxic").cast("int").alias("toxic"))
+    n, n_toxic = known.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if not 0 < n_toxic < n:
+        return docs.select(F.col(id_col).alias("doc_id"), F.lit(0.0).alias("score"))
+    share = min(CALIBRATION_SHARE, calibration_docs / n)
+    known = known.withColumn("calibrates", F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(label_col).alias("key"), F.col(text_col).alias("text"))
+    split = rows.mapInArrow(
+        _chunks, f"chunk bigint, docs array<struct<id:{kind},key:{key_kind}>>, sizes binary, places binary, times binary, spelling binary"
     )
+    with in_buckets(split, "word_chunks", "chunk") as chunks:
+        of_docs = chunks.select("chunk", F.posexplode("docs.key").alias("place", "key")).join(known, "key")
+        labelled = written(of_docs.groupBy("chunk").agg(F.collect_list(F.struct("place", "toxic", "calibrates")).alias("labels")), "chunk-labels")
+        told = chunks.join(labelled, "chunk", "left")
+        runs = written(
+            told.select("chunk", "sizes", "places", "spelling", "labels")
+            .mapInArrow(_run_counts, "chunk bigint, place int, run bigint, toxic bigint, ordinary bigint"),
+            "chunk-runs",
+        )
+        found = runs.select("chunk", "place", "run").join(run_evidence(runs), "run").groupBy("chunk").agg(
+            F.collect_list(F.struct("place", "evidence")).alias("found"))
+        features = written(
+            told.join(found, "chunk", "left").select("docs", "sizes", "places", "times", "spelling", "labels", "found")
+            .mapInArrow(_features, f"doc_id {kind}, toxic int, " + ", ".join(f"{name} double" for name in FEATURES)),
+            "toxicity-features",
+        )
     sample = features.where("toxic is not null").select("toxic", *FEATURES).toArrow()
     *weights, offset = _logistic(np.column_stack([sample.column(name).to_numpy() for name in FEATURES]), sample.column("toxic").to_numpy().astype(float)).tolist()
     odds = sum((F.col(name) * w for name, w in zip(FEATURES, weights, strict=True)), F.lit(offset))
-    return features.where("toxic is null").select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"))
+    return features.select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"))
