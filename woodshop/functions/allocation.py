@@ -23,14 +23,12 @@ the checkpoint folder between rounds to cut the lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from woodshop.functions.running import sums_before
 from woodshop.sources.storage import Storage, materialize, materialize_at
 
-ORDER = ["requested_at", "request_id"]
-
 
 def _fits(demands: DataFrame, status: DataFrame, stock: DataFrame,
           contested_only: bool = False) -> DataFrame:
@@ -56,6 +54,14 @@ def _fits(demands: DataFrame, status: DataFrame, stock: DataFrame,
     )
 
 
+def _written_status(status: DataFrame) -> tuple[DataFrame, str, int]:
+    """The status written down, its folder, and how many requests are undecided,
+    counted while writing."""
+    seen = Observation()
+    status, path = materialize_at(status.observe(seen, F.count_if(F.col("state") == "U").alias("undecided")), "status")
+    return status, path, seen.get["undecided"]
+
+
 def allocate(requests: DataFrame, demands: DataFrame, stock: DataFrame) -> DataFrame:
     """requests: request_id, requested_at, candidate (would consume if all
     its demands fit). demands: request_id, resource, cls, need (what must be
@@ -65,17 +71,17 @@ def allocate(requests: DataFrame, demands: DataFrame, stock: DataFrame) -> DataF
 
     Returns request_id with, per class in `demands`, a column fits_<cls>
     (true when no demand of that class is present) and accepted."""
-    classes = [r[0] for r in demands.select("cls").distinct().collect()]
     # The demands and stock are read once and written to the checkpoint
     # folder; every round then works on these small, already-shuffled
     # inputs instead of recomputing them from the raw tables.
-    demands = materialize(demands.join(requests.select("request_id", *ORDER), "request_id"), "demands")
+    demands = materialize(demands.join(requests.select("request_id", "requested_at"), "request_id"), "demands")
+    classes = [r[0] for r in demands.select("cls").distinct().collect()]
     stock = materialize(stock, "stock")
-    status, status_path = materialize_at(requests.select(
+    status, status_path, undecided = _written_status(requests.select(
         "request_id", "candidate", F.when(F.col("candidate"), F.lit("U")).otherwise(F.lit("R")).alias("state")
-    ), "status")
+    ))
     fs = Storage(requests.sparkSession)
-    while not status.filter(F.col("state") == "U").isEmpty():
+    while undecided:
         fits = _fits(demands, status.select("request_id", "state", "candidate"), stock, contested_only=True)
         per_req = fits.groupBy("request_id").agg(
             F.min("fits_opt").alias("all_opt"), F.min("fits_pes").alias("all_pes")
@@ -91,7 +97,7 @@ def allocate(requests: DataFrame, demands: DataFrame, stock: DataFrame) -> DataF
             )
             .select("request_id", "candidate", "state")
         )
-        status, new_path = materialize_at(status, "status")
+        status, new_path, undecided = _written_status(status)
         # The previous round's status is fully replaced by the one just
         # written; it was made by this run, so it is removed.
         fs.delete_own(status_path)

@@ -9,8 +9,6 @@ Jobs that decide requests also publish the tables they change (see `plans.runs`)
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from woodshop.operators import (
@@ -22,6 +20,7 @@ from woodshop.sources.tables import Tables
 from woodshop.streaming import daily_orders as streaming_daily_orders
 from woodshop.streaming import order_status as streaming_order_status
 from woodshop.streaming import part_stock as streaming_part_stock
+from woodshop.streaming import reactions as streaming_reactions
 
 AS_OF = "2025-06-30 12:00:00"
 
@@ -335,8 +334,11 @@ def quality_audit(spark: SparkSession, folder: str) -> DataFrame:
 # ---- request log and stock reactions --------------------------------------------------
 
 def change_request_intake(spark: SparkSession, folder: str) -> DataFrame:
-    """A first intake of the log; `runs.run_intake` continues an earlier one."""
-    return runs.run_intake(spark, folder, storage.work_root(spark, f"intake-{uuid.uuid4().hex}"))
+    """Take in the requests that no earlier call on the same log has taken, and
+    return the outcomes of all."""
+    root = storage.lasting_root(spark, "intake", folder)
+    runs.run_intake(spark, folder, root)
+    return runs.intake_so_far(spark, root)
 
 
 def stock_after_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -471,6 +473,10 @@ def daily_order_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
     return streaming_daily_orders.daily_order_stats_stream(spark, folder)
 
 
+def stock_reaction_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming_reactions.stock_reaction_stream(spark, folder)
+
+
 # ---- chained and scheduled runs --------------------------------------------------------------
 
 def load_raw_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -223,7 +223,11 @@ def confirm_orders(t: Tables) -> DataFrame:
     reqs = R.accepted(t, "confirm_order").select(
         "request_id", "requested_at", R.arg_int("order_id").alias("order_id")
     )
-    per_product = t.lines.groupBy("order_id", "product_id").agg(F.sum(F.col("quantity").cast("bigint")).alias("q"))
+    # Only the lines of requested orders matter; summed and written once, they
+    # tell which orders have any and what each takes.
+    requested = t.lines.select("order_id", "product_id", "quantity").join(reqs.select("order_id"), "order_id", "left_semi")
+    per_product = materialize(
+        requested.groupBy("order_id", "product_id").agg(F.sum(F.col("quantity").cast("bigint")).alias("q")), "requested-lines")
     has_lines = per_product.select("order_id").distinct().withColumn("has_lines", F.lit(True))
     r = reqs.join(has_lines, "order_id", "left")
     early = F.when(F.col("order_id").isNull(), "bad_value").when(F.col("has_lines").isNull(), "empty_order")

@@ -266,8 +266,8 @@ def start_productions(t: Tables) -> DataFrame:
         live.select("request_id", "requested_at", F.col("end_problem").isNull().alias("candidate")),
         slot.unionByName(parts), stock,
     )
-    if "fits_parts" not in alloc.columns:
-        alloc = alloc.withColumn("fits_parts", F.lit(True))
+    for fits in {"fits_slot", "fits_parts"} - set(alloc.columns):
+        alloc = alloc.withColumn(fits, F.lit(True))
     out = r.join(alloc, "request_id", "left")
     outcome = (
         F.when(~F.col("known"), "unknown_production")

@@ -320,7 +320,8 @@ CODE_DETAIL_LENGTH = {"role": 255, "shipper": 150, "supplier": 150}
 
 def null_length_violations(t: Tables) -> DataFrame:
     """Nulls in required columns ('null') and text over the declared maximum
-    length ('too_long', with the length found); one pass per table."""
+    length ('too_long', with the length found); one pass per table. Only what is
+    found is compared for repeated rows."""
     rules: dict[str, list] = {}
     for fname, cols in REQUIRED.items():
         for c in cols:
@@ -341,12 +342,12 @@ def null_length_violations(t: Tables) -> DataFrame:
             for bad, c, kind, size in checks
         ])
         out.append(
-            frame(t, fname)
+            rows_of(t, fname)
             .select(key_text(PRIMARY_KEYS[fname]).alias("key_text"), F.explode(hits).alias("h"))
             .filter(F.col("h").isNotNull())
             .select(F.lit(fname).alias("table_name"), "key_text", "h.column_name", "h.violation", "h.length")
         )
-    return _union(out)
+    return _union(out).dropDuplicates()
 
 
 # ---- overlapping intervals ---------------------------------------------------------------
@@ -409,22 +410,13 @@ def interval_overlaps(t: Tables) -> DataFrame:
 OVERLAP_TABLE = {"leave": "staff_members", "vat": "product_master", "open_status": "status_history"}
 
 
-def quality_audit(t: Tables) -> DataFrame:
-    """Violation counts per table and rule over the key, reference, check,
-    uniqueness and overlap reports."""
-    pk = pk_violations(t).groupBy("table_name").agg(F.sum("rows").alias("violations")).withColumn("rule", F.lit("pk"))
-    fk = fk_violations(t).groupBy("table_name").agg(F.sum("rows").alias("violations")).withColumn("rule", F.lit("fk"))
-    ck = check_violations(t).groupBy("table_name").agg(F.count(F.lit(1)).alias("violations")).withColumn("rule", F.lit("check"))
-    uq = unique_violations(t).groupBy("table_name").agg(F.sum("rows").alias("violations")).withColumn("rule", F.lit("unique"))
+def violation_counts(found: dict[str, DataFrame]) -> DataFrame:
+    """Violations per table and rule from the rows that the key, reference,
+    check, uniqueness and overlap reports have found."""
     mapping = F.create_map(*[F.lit(x) for kv in OVERLAP_TABLE.items() for x in kv])
-    ov = (
-        interval_overlaps(t)
-        .groupBy(mapping[F.col("kind")].alias("table_name"))
-        .agg(F.count(F.lit(1)).alias("violations"))
-        .withColumn("rule", F.lit("overlap"))
-    )
-    return (
-        pk.unionByName(fk).unionByName(ck).unionByName(uq).unionByName(ov)
-        .select("table_name", "rule", F.col("violations").cast("bigint").alias("violations"))
-        .filter(F.col("violations") > 0)
-    )
+    out = []
+    for rule in ("pk", "fk", "check", "unique", "overlap"):
+        table = mapping[F.col("kind")] if rule == "overlap" else F.col("table_name")
+        number = F.count(F.lit(1)) if rule in ("check", "overlap") else F.sum("rows")
+        out.append(found[rule].groupBy(table.alias("table_name")).agg(number.cast("bigint").alias("violations")).withColumn("rule", F.lit(rule)))
+    return _union(out).select("table_name", "rule", "violations").filter(F.col("violations") > 0)

@@ -33,9 +33,9 @@ def max_id(df: DataFrame, col: str) -> int:
 # ---- deliveries --------------------------------------------------------------------
 
 def counted_deliveries(t: Tables) -> DataFrame:
-    """order_part_id, delivered: the first valid delivery request of each
-    undelivered purchase whose offer exists, with the offer's part_id and the
-    units it brings."""
+    """order_part_id, delivered, requested_at, request_id: the first valid
+    delivery request of each undelivered purchase whose offer exists, with the
+    offer's part_id and the units it brings."""
     reqs = (
         R.accepted(t, "deliver_part_order")
         .select("request_id", "requested_at", R.arg_int("order_part_id").alias("order_part_id"),
@@ -43,7 +43,7 @@ def counted_deliveries(t: Tables) -> DataFrame:
         .filter(F.col("order_part_id").isNotNull() & F.col("delivered").isNotNull())
         .groupBy("order_part_id")
         .agg(F.min(F.struct("requested_at", "request_id", "delivered")).alias("first"))
-        .select("order_part_id", F.col("first.delivered").alias("delivered"))
+        .select("order_part_id", "first.*")
     )
     open_purchases = t.purchases.filter(F.col("order_delivered").isNull()).select(
         "order_part_id", "offer_id", "pack_quantity"
@@ -52,7 +52,7 @@ def counted_deliveries(t: Tables) -> DataFrame:
         reqs.join(open_purchases, "order_part_id")
         .join(t.offers.select("offer_id", "part_id", "pack_size"), "offer_id")
         .select(
-            "order_part_id", "delivered", "part_id",
+            "order_part_id", "delivered", "requested_at", "request_id", "part_id",
             (F.col("pack_quantity").cast("bigint") * F.coalesce("pack_size", F.lit(1))).alias("units"),
         )
     )

@@ -26,7 +26,7 @@ def _with_time(t: Tables, outcomes: DataFrame, *actions: str) -> DataFrame:
     return outcomes.filter(F.col("outcome") == "accepted").join(times, "request_id")
 
 
-def _set_stock(df: DataFrame, key: str, new_units: DataFrame) -> DataFrame:
+def with_units(df: DataFrame, key: str, new_units: DataFrame) -> DataFrame:
     """Replace stock.available_units by `units` where given."""
     cols = df.columns
     joined = df.join(new_units, key, "left")
@@ -42,7 +42,7 @@ def adjusted_parts(t: Tables, outcomes: DataFrame) -> dict[str, DataFrame]:
     last = _with_time(t, outcomes, "adjust_part_stock").groupBy("part_id").agg(
         F.max_by("stock_after", F.struct(*ORDER)).alias("units")
     )
-    return {"part_master": _set_stock(t.raw("part_master"), "part_id", last)}
+    return {"part_master": with_units(t.raw("part_master"), "part_id", last)}
 
 
 def leaves_added(t: Tables, outcomes: DataFrame) -> dict[str, DataFrame]:
@@ -99,7 +99,7 @@ def productions_finished(t: Tables, outcomes: DataFrame) -> dict[str, DataFrame]
         "crew", F.when(F.col("done"), F.array().cast(runs.schema["crew"].dataType)).otherwise(F.col("crew"))
     ).select(*runs.columns)
     return {
-        "product_master": _set_stock(products, "product_id", units),
+        "product_master": with_units(products, "product_id", units),
         "status_history": _close_open(hist, "production", closing).unionByName(_status_rows(new_rows, max_id(hist, "row_id"))),
         "production_runs": emptied,
     }
@@ -123,7 +123,7 @@ def orders_confirmed(t: Tables, outcomes: DataFrame) -> dict[str, DataFrame]:
         F.col("requested_at").alias("planned_end_date"), F.col("requested_at").alias("end_date"),
     )
     return {
-        "product_master": _set_stock(products, "product_id", units),
+        "product_master": with_units(products, "product_id", units),
         "status_history": hist.unionByName(_status_rows(rows, max_id(hist, "row_id"))),
     }
 
@@ -374,7 +374,7 @@ def productions_started(t: Tables, outcomes: DataFrame) -> dict[str, DataFrame]:
         F.lit(None).cast("timestamp_ntz").alias("end_date"),
     )
     return {
-        "part_master": _set_stock(parts, "part_id", units),
+        "part_master": with_units(parts, "part_id", units),
         "status_history": _close_open(hist, "production", closing).unionByName(_status_rows(rows, max_id(hist, "row_id"))),
     }
 

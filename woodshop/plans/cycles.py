@@ -32,7 +32,7 @@ def replenishment_cycle(spark: SparkSession, folder: str, as_of, root: str | Non
     t2 = t.with_frames(**state)
     proposals = reactions.auto_part_orders(t2, as_of)
     proposals_df = _persist(spark, target, {"proposals": proposals})["proposals"]
-    _persist(spark, target, {"part_purchases": reactions.append_part_orders(t2, proposals_df)})
+    _persist(spark, target, {"part_master": t2.parts, "part_purchases": reactions.append_part_orders(t2, proposals_df)})
     storage.publish(spark, root, version)
     return proposals_df
 

@@ -43,14 +43,21 @@ def run_intake(spark: SparkSession, folder: str, root: str | None = None) -> Dat
     t = Tables(spark, folder)
     parsed = requests.parse(t.requests)
     if taken_paths:
-        parsed = parsed.join(spark.read.parquet(*taken_paths), "request_id", "left_anti")
+        parsed = parsed.join(spark.read.parquet(*taken_paths).select("request_id"), "request_id", "left_anti")
     version, target = _target(root)
     parsed = storage.materialize(parsed.drop("m"), "intake")
     parsed.filter(F.col("accepted")).drop("reason").write.partitionBy("action").parquet(f"{target}/accepted")
     parsed.filter(~F.col("accepted")).write.parquet(f"{target}/quarantine")
-    parsed.select("request_id").write.parquet(f"{target}/taken")
+    taken = parsed.select("request_id", "requested_at", "action", "accepted", "reason")
+    taken.write.parquet(f"{target}/taken")
     storage.publish(spark, root, version)
-    return parsed.select("request_id", "requested_at", "action", "accepted", "reason")
+    return taken
+
+
+def intake_so_far(spark: SparkSession, root: str) -> DataFrame:
+    """The outcomes of all published intake runs under `root`."""
+    versions = storage.Storage(spark).names(f"{root.rstrip('/')}/_published")
+    return spark.read.parquet(*[f"{root.rstrip('/')}/versions/{v}/taken" for v in versions])
 
 
 def run_quality_audit(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -67,7 +74,7 @@ def run_quality_audit(spark: SparkSession, folder: str, root: str | None = None)
     }
     for name, fn in rules.items():
         fn(t).write.parquet(f"{target}/{name}")
-    counts = quality.quality_audit(t)
+    counts = quality.violation_counts({name: spark.read.parquet(f"{target}/{name}") for name in rules})
     counts.write.parquet(f"{target}/audit")
     storage.publish(spark, root, version)
     return spark.read.parquet(f"{target}/audit")

@@ -10,6 +10,7 @@ version.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -72,6 +73,12 @@ def work_root(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}"
 
 
+def lasting_root(spark: SparkSession, name: str, source: str) -> str:
+    """The folder that every run of a job over the same source shares, so that
+    a later run continues where the last one ended."""
+    return work_root(spark, f"{name}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}")
+
+
 def new_version(root: str) -> str:
     """Name of a fresh version: sortable by time, unique by a random tail."""
     return f"{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from woodshop.functions import expr as E
 from woodshop.sources.schemas import SCHEMAS
-from woodshop.streaming.ledger import LedgerSink, run_available, run_folder, stream_source
+from woodshop.sources.storage import lasting_root
+from woodshop.streaming.ledger import LedgerSink, run_available, stream_source
 
 EVENT_COLS = ["row_key", "kind", "order_id", "order_date", "order_discount", "item_id", "quantity", "unit_price"]
 
@@ -48,8 +49,8 @@ def placed_per_day(events: DataFrame, days: DataFrame | None = None) -> DataFram
 def daily_order_stats_stream(spark: SparkSession, folder: str, root: str | None = None,
                              orders_source: str | None = None, lines_source: str | None = None) -> DataFrame:
     """Run both streams over everything available, then return the per-day
-    table; resumable with the same `root`."""
-    root = root or run_folder(spark, "daily_orders")
+    table; a later call over the same sources resumes."""
+    root = root or lasting_root(spark, "streams/daily_orders", f"{orders_source or folder} {lines_source or folder}")
     orders = spark.readStream.schema(SCHEMAS["furniture_orders"]).parquet(
         orders_source or stream_source(folder, "furniture_orders"))
     lines = spark.readStream.schema(SCHEMAS["order_lines"]).parquet(

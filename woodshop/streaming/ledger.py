@@ -24,17 +24,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from woodshop.session import ensure_checkpoint_dir
 from woodshop.sources.storage import Storage
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a stream, inside the shared checkpoint
-    folder the session names."""
-    base = ensure_checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/streams/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def stream_source(folder: str, name: str) -> str:
     """Path pattern of one table for a file stream: matches the table's
     file or folder `<name>.parquet` (new files in a folder are picked up)."""

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from woodshop.sources.schemas import SCHEMAS
+from woodshop.sources.storage import lasting_root
 from woodshop.sources.tables import Tables
-from woodshop.streaming.ledger import LedgerSink, run_available, run_folder, stream_source
+from woodshop.streaming.ledger import LedgerSink, run_available, stream_source
 
 _COLS = ("status_id", "start_date", "planned_end_date", "end_date")
 
@@ -38,9 +39,9 @@ def order_status_batch(t: Tables) -> DataFrame:
 def order_status_stream(spark: SparkSession, folder: str, root: str | None = None,
                         source: str | None = None) -> DataFrame:
     """Run the stream over all status rows available, then return the
-    current status table; resumable with the same `root`."""
+    current status table; a later call over the same source resumes."""
     t = Tables(spark, folder)
-    root = root or run_folder(spark, "order_status")
+    root = root or lasting_root(spark, "streams/order_status", source or folder)
     stream = (
         spark.readStream.schema(SCHEMAS["status_history"])
         .parquet(source or stream_source(folder, "status_history"))

@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 from woodshop.functions.fold import ordered_fold
 from woodshop.operators import requests as R
 from woodshop.sources.schemas import SCHEMAS
+from woodshop.sources.storage import lasting_root
 from woodshop.sources.tables import Tables
-from woodshop.streaming.ledger import LedgerSink, run_available, run_folder, stream_source
+from woodshop.streaming.ledger import LedgerSink, run_available, stream_source
 
 ORDER = ["requested_at", "request_id"]
 ACTIONS = ("deliver_part_order", "adjust_part_stock")
@@ -117,10 +118,11 @@ def sink(t: Tables, root: str) -> LedgerSink:
 def part_stock_stream(spark: SparkSession, folder: str, root: str | None = None,
                       source: str | None = None) -> DataFrame:
     """Run the stream over everything available in `source` (default: the
-    request log of `folder`), then return the current stock table. With the
-    same `root` a later call resumes from the stream's checkpoint."""
+    request log of `folder`), then return the current stock table. A later
+    call over the same source, or with the same `root`, resumes from the
+    stream's checkpoint."""
     t = Tables(spark, folder)
-    root = root or run_folder(spark, "part_stock")
+    root = root or lasting_root(spark, "streams/part_stock", source or folder)
     stream = (
         spark.readStream.schema(SCHEMAS["change_requests"])
         .parquet(source or stream_source(folder, "change_requests"))
