@@ -43,6 +43,20 @@ def _blocks(hashes, buckets: int):
     return hashes, np.append(cuts, len(hashes))
 
 
+def _packed(hashes) -> bytes:
+    """Sorted hashes as their differences, first all lowest bytes, then the next:
+    the highest bytes are nearly all zero and vanish when Spark compresses them."""
+    import numpy as np
+
+    return np.diff(hashes, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes):
+    import numpy as np
+
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8")[:, 0], dtype=np.uint64)
+
+
 def without_repeats(docs: DataFrame, size: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`docs` with each text's kept words joined by single blanks, and three
     more columns: `n_words`, `n_removed` and `removed`, the intervals (`start`,
@@ -73,14 +87,14 @@ def without_repeats(docs: DataFrame, size: int = WINDOW, id_col: str = "doc_id",
             {
                 "bucket": pa.array(full, pa.int32()),
                 "chunk": pa.array(np.full(len(full), key[0].as_py()), pa.int64()),
-                "hashes": pa.array([hashes[cuts[b] : cuts[b + 1]].tobytes() for b in full], pa.binary()),
+                "hashes": pa.array([_packed(hashes[cuts[b] : cuts[b + 1]]) for b in full], pa.binary()),
             }
         )
 
     def count(rows):
         import numpy as np
 
-        blocks = [np.frombuffer(x, np.uint64) for x in rows.column("hashes").to_pylist()]
+        blocks = [_unpacked(x) for x in rows.column("hashes").to_pylist()]
         together = np.concatenate(blocks)
         order = np.argsort(together, kind="stable")
         ranked = together[order]

@@ -13,12 +13,12 @@ has it.
 A word's evidence is the difference of its two log-likelihoods divided by the
 square root of its length: a long word is no surer for its length alone, but many
 telling characters count for more than one. Logistic regression on labelled
-documents that the models did not count makes a score of three things: the mean
-evidence of the document's two most toxic words, the mean over its whole text
-where that is positive, and how many different words it has, as more words make a
-chance likeness more probable. A negative mean says no more than none: else a
-text of unknown words would look toxic for its lack of ordinary ones. Null and
-wordless texts have the evidence of no words and score low.
+documents that the models did not count makes a score of these things: the mean
+evidence of the document's most toxic word, three words and eight words, the mean
+over its whole text where that is positive, and how many different words it has,
+as more words make a chance likeness more probable. A negative mean says no more
+than none: else a text of unknown words would look toxic for its lack of ordinary
+ones. Null and wordless texts have the evidence of no words and score low.
 
 Counts and evidence stay in distributed tables. Texts are read once, into chunks
 that hold each of their words once, and are never shuffled: labels come to the
@@ -50,7 +50,8 @@ TEXT_PIECE = 1 << 20  # characters of a text that are split into words at once
 WORD = re.compile(r"[^\W\d_]{1,64}")  # longer runs of letters are several words
 OPEN, CLOSE = "\x02", "\x03"  # around a word
 ORDER, UNIT = 4, 16  # units in a run, bits in a unit
-FEATURES = ["strongest", "overall", "variety"]
+STRONGEST = (1, 3, 8)  # numbers of words whose mean evidence counts
+FEATURES = [*(f"strongest_{n}" for n in STRONGEST), "overall", "variety"]
 
 
 def _word_counts(text: str) -> Counter:
@@ -200,11 +201,12 @@ def _features(batches):
                 at, value = (found.values.field(k).to_numpy() for k in (0, 1))
                 evidence[at] = value
             values = np.bincount(word, evidence[place]) / np.sqrt(np.bincount(word))
-            out = np.tile([NO_WORDS, 0.0, 0.0], (len(sizes), 1))
+            out = np.tile([NO_WORDS] * len(STRONGEST) + [0.0, 0.0], (len(sizes), 1))
             for k, end in enumerate(np.cumsum(sizes)):
                 if sizes[k]:
                     own, often = values[places[end - sizes[k] : end]], times[end - sizes[k] : end]
-                    out[k] = np.sort(own)[-2:].mean(), max(own @ often / often.sum(), 0.0), np.log(sizes[k])
+                    best = np.sort(own)[-STRONGEST[-1] :]
+                    out[k] = *(best[-n:].mean() for n in STRONGEST), max(own @ often / often.sum(), 0.0), np.log(sizes[k])
             toxic: list[int | None] = [None] * len(sizes)
             for label in labels.as_py() or []:
                 if label["calibrates"]:
@@ -215,7 +217,7 @@ def _features(batches):
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Weights of the features and offset that fit best."""
     if len(set(y.tolist())) < 2:
-        return np.array([4.0, 0.0, 0.0, -5.0])  # too few examples: so much evidence is even odds
+        return np.array([0.0, 4.0, 0.0, 0.0, 0.0, -5.0])  # too few examples: so much evidence is even odds
     middle = x.mean(0)  # a feature that hardly varies must not stand in for the offset
     features, w = np.column_stack([x - middle, np.ones(len(x))]), np.zeros(x.shape[1] + 1)
     for _ in range(50):
