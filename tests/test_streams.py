@@ -9,7 +9,10 @@ import pytest
 import pyarrow.parquet as pq
 
 from tests.rowcompare import norm_rows
+from woodshop import jobs
 from woodshop.operators.orders import daily_order_stats
+from woodshop.operators.requests import change_request_intake
+from woodshop.sources import storage
 from woodshop.sources.tables import Tables
 from woodshop.streaming import daily_orders, order_status, part_stock
 
@@ -81,3 +84,21 @@ def test_daily_order_stats_stream_matches_batch(spark, which):
                                                 lines_source=f"{work}/lines")
     want = daily_order_stats(Tables(spark, sf001)).select("report_date", "total_orders_placed", "value_placed_today")
     _same(got, want)
+
+
+def test_a_second_call_takes_only_what_is_new(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-")
+    pq.write_table(pq.read_table(f"{sf0001}/code_lists.parquet"), f"{folder}/code_lists.parquet")
+    files = _split(f"{sf0001}/status_history.parquet", f"{folder}/status_history.parquet", 2)
+    requests = _split(f"{sf0001}/change_requests.parquet", f"{folder}/change_requests.parquet", 2)
+    for upto in (1, 2):
+        _feed(files, upto)
+        _feed(requests, upto)
+        status = jobs.order_status_stream(spark, folder)
+        intake = jobs.change_request_intake(spark, folder)
+    _same(status, order_status.order_status_batch(Tables(spark, sf0001)))
+    _same(intake, change_request_intake(Tables(spark, sf0001)))
+    root = storage.lasting_root(spark, "intake", folder)
+    assert len(storage.Storage(spark).names(f"{root}/_published")) == 2
+    taken = spark.read.parquet(f"{storage.latest(spark, root)}/taken")
+    assert 0 < taken.count() < intake.count()
