@@ -62,18 +62,19 @@ def material_requirements_plan(t: Tables) -> DataFrame:
 
     Each level is netted before the next one is worked out. The order lines are
     reduced to one row a product before they meet anything else, so recipes
-    multiply products, not lines."""
+    multiply products, not lines. These rows are written down, as both levels
+    need them."""
     lines = t.lines.select("order_id", "product_id", "quantity")
     wanted = (
         lines.join(waiting_orders(t), "order_id", "left_semi")
         .groupBy(F.col("product_id").alias("item_id")).agg(F.sum("quantity").alias("gross_need"))
     )
     running = t.productions.select("production_id", "product_id", "quantity").join(open_productions(t), "production_id")
-    coming = running.groupBy(F.col("product_id").alias("item_id")).agg(
+    coming = storage.materialize(running.groupBy(F.col("product_id").alias("item_id")).agg(
         F.sum("quantity").alias("on_the_way"), F.sum(F.when(F.col("planned"), F.col("quantity"))).alias("planned")
-    )
+    ), "coming-products")
     stock = t.products.select(F.col("product_id").alias("item_id"), F.col("stock.available_units").alias("available"))
-    products = _level("product", wanted, stock, coming.drop("planned"))
+    products = storage.materialize(_level("product", wanted, stock, coming.drop("planned")), "needed-products")
 
     to_make = (
         products.select("item_id", F.col("net_need").alias("units"))
