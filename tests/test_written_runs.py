@@ -1,6 +1,7 @@
 """Runs that write many tables: snapshot, quality audit, nightly reports and the
 replenishment cycle. Rows made for the tests are made up."""
 
+import datetime as dt
 import tempfile
 from collections import Counter
 from decimal import Decimal
@@ -95,3 +96,17 @@ def test_replenishment_orders_from_the_stock_after_deliveries(spark, sf0001):
     bought = spark.read.parquet(f"{version}/part_purchases")
     assert bought.count() == t.raw("part_purchases").count() + len(got)
     assert bought.dropDuplicates().groupBy("order_part_id").count().filter("count > 1").isEmpty()
+
+
+def test_new_suppliers_get_small_ids_whatever_the_request_ids(spark):
+    args = '{"company_name": "%s", "email": "%s@wood.example"}'  # made up for the test
+    folder = write_tables(
+        spark, code_lists=codes("supplier", (7, "Mill"), detail="mill@wood.example"),
+        change_requests=[
+            {"request_id": 3_000_000_000 + i, "requested_at": dt.datetime(2025, 1, 1 + i // 2), "action": "upsert_supplier",
+             "args": args % (name, name)} for i, name in enumerate(("oak", "ash", "elm", "oak"))],
+    )
+    root = tempfile.mkdtemp(prefix="run-")
+    assert runs.run_request_job(spark, folder, "upsert_suppliers", root).count() == 4
+    written = spark.read.parquet(f"{storage.latest(spark, root)}/code_lists").select("code_id", "code_name")
+    assert {tuple(r) for r in written.collect()} == {(7, "Mill"), (8, "oak"), (9, "ash"), (10, "elm")}
