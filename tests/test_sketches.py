@@ -23,6 +23,17 @@ def test_buyer_counts_within_five_percent(spark, sf001):
     assert close >= 0.95 * total
 
 
+def test_buyer_sketches_are_not_held_for_all_products_at_once(spark, sf001):
+    t = Tables(spark, sf001)
+    got = catalog.product_buyer_counts(t)
+    assert "partial_approx_count_distinct" not in got._jdf.queryExecution().toString()
+    lines = catalog.sales_lines(t).withColumn("month", F.trunc("order_date", "month"))
+    grouped = lines.groupBy("product_id", "month").agg(
+        F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("client_id", 0.02).alias("est"))
+    want = grouped.select("product_id", "month", "lines", F.least("est", "lines"))
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
 def test_delay_quantiles_within_rank_error(spark, sf001):
     t = Tables(spark, sf001)
     q = purchasing.supplier_delay_quantiles(t)

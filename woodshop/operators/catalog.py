@@ -7,7 +7,7 @@ bill of materials: a line carries its product's per-unit figures instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from woodshop.functions import expr as E
@@ -205,17 +205,19 @@ def recipe_details(t: Tables, search: str) -> DataFrame:
 def product_buyer_counts(t: Tables, rsd: float = 0.02) -> DataFrame:
     """Lines and approximate distinct buyers per product and month.
 
-    HyperLogLog++ sketches merge across partitions, so the cost stays flat
-    however many lines one product has; the estimate is clamped to
-    [1, lines], which only ever moves it closer to the exact count. A 2%
-    relative standard error (4096 registers per group) keeps nearly every
-    group within 5% of the exact count, small groups exactly through the
-    sketch's linear counting, at a quarter of the memory of a 1% sketch."""
-    df = sales_lines(t).withColumn("month", F.trunc("order_date", "month"))
-    agg = df.groupBy("product_id", "month").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("client_id", rsd).alias("est"),
-    )
+    Lines are first summed per buyer, so the cost stays flat however many
+    lines one product has. A HyperLogLog++ sketch then estimates the buyers;
+    as a window function it is built for one product and month after the
+    other, where a grouped one would hold kilobytes for each at once. The
+    estimate is clamped to [1, lines], which only ever moves it closer to the
+    exact count. A 2% relative standard error keeps nearly every group within
+    5% of the exact count, small groups exactly through the sketch's linear
+    counting."""
+    per_buyer = sales_lines(t).groupBy("product_id", F.trunc("order_date", "month").alias("month"), "client_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    estimate = F.approx_count_distinct("client_id", rsd).over(Window.partitionBy("product_id", "month"))
+    agg = per_buyer.withColumn("est", estimate).groupBy("product_id", "month").agg(
+        F.sum("n").alias("lines"), F.max("est").alias("est"))
     return agg.select(
         "product_id",
         "month",
