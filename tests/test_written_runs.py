@@ -110,3 +110,14 @@ def test_new_suppliers_get_small_ids_whatever_the_request_ids(spark):
     assert runs.run_request_job(spark, folder, "upsert_suppliers", root).count() == 4
     written = spark.read.parquet(f"{storage.latest(spark, root)}/code_lists").select("code_id", "code_name")
     assert {tuple(r) for r in written.collect()} == {(7, "Mill"), (8, "oak"), (9, "ash"), (10, "elm")}
+
+
+def test_key_report_reads_only_suspects_in_full(spark):
+    line = {"item_id": 1, "order_id": 1, "product_id": 1, "quantity": 1}
+    folder = write_tables(
+        spark, order_lines=[line, line, {**line, "quantity": 2}, {**line, "item_id": 2}],
+        production_runs=[{"production_id": 1, "product_id": 1, "crew": [(None, 1), (None, 2), (3, 1)]}],
+    )
+    got = jobs.pk_violations(spark, folder)
+    assert {tuple(r) for r in got.collect()} == {("order_lines", "1", 2), ("production_runs.crew", "1", 2)}
+    assert "LeftSemi" in got._jdf.queryExecution().toString()

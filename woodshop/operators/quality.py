@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from woodshop.sources.schemas import MAY_REPEAT
+from woodshop.sources.storage import materialize
 from woodshop.sources.tables import Tables
 
 # Nested lists: frame name -> (parent table, parent id column, list column).
@@ -92,10 +93,19 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def pk_violations(t: Tables) -> DataFrame:
     """Key values held by two or more distinct rows (or list elements)."""
+    # Keys alone tell which occur more than once; only the rows that hold one of
+    # these are compared in full. Two keys with one hash cost a comparison more.
+    repeated = materialize(_union([
+        rows_of(t, name).groupBy(F.xxhash64(*key).alias("key_hash")).count().filter("count > 1")
+        .select(F.lit(name).alias("table_name"), "key_hash")
+        for name, key in PRIMARY_KEYS.items()
+    ]), "repeated-keys")
     out = []
     for name, key in PRIMARY_KEYS.items():
+        suspects = repeated.filter(F.col("table_name") == name).select("key_hash")
         out.append(
-            frame(t, name, by=key)
+            rows_of(t, name).withColumn("key_hash", F.xxhash64(*key)).join(suspects, "key_hash", "left_semi")
+            .dropDuplicates()
             .groupBy(*key)
             .agg(F.count(F.lit(1)).alias("rows"))
             .filter(F.col("rows") > 1)
