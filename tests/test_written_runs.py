@@ -121,3 +121,14 @@ def test_key_report_reads_only_suspects_in_full(spark):
     got = jobs.pk_violations(spark, folder)
     assert {tuple(r) for r in got.collect()} == {("order_lines", "1", 2), ("production_runs.crew", "1", 2)}
     assert "LeftSemi" in got._jdf.queryExecution().toString()
+
+
+def test_reference_report_knows_what_is_missing_before_it_reads_rows_in_full(spark):
+    line = {"item_id": 1, "order_id": 1, "product_id": 1, "quantity": 1}
+    folder = write_tables(
+        spark, order_lines=[line, line, {**line, "quantity": 2}, {**line, "item_id": 2}], product_master=[{"product_id": 1}],
+        production_runs=[{"production_id": 1, "product_id": 1, "crew": [(None, 1), (None, 2), (3, 1)]}],
+    )
+    got = jobs.fk_violations(spark, folder)
+    assert {tuple(r) for r in got.collect()} == {("order_lines", "order_id", 1, 3), ("production_runs", "crew.employee_id", 3, 1)}
+    assert "LeftAnti" not in got._jdf.queryExecution().toString()

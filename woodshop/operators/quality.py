@@ -158,20 +158,26 @@ def reference_rules(t: Tables):
 def fk_violations(t: Tables) -> DataFrame:
     """Reference values that point to nothing, with the number of distinct
     referencing rows or list elements holding each. Nulls are not checked."""
-    out = []
+    rules = []
     for table, column, fname, col, target, cond in reference_rules(t):
-        # Only the distinct values meet the referenced table, and only rows
-        # that hold a missing one are compared with each other.
         df = rows_of(t, fname)
         if cond is not None:
             df = df.filter(cond)
-        df = df.withColumn("missing_value", F.col(col).cast("bigint")).filter(F.col("missing_value").isNotNull())
-        values = df.select("missing_value").distinct()
-        missing = values.join(target(), values["missing_value"] == F.col("target"), "left_anti")
-        out.append(
-            df.join(missing, "missing_value", "left_semi").dropDuplicates().groupBy("missing_value").agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "missing_value", "rows")
-        )
+        rules.append((table, column, target, df.withColumn("missing_value", F.col(col).cast("bigint"))))
+    # Only the distinct values meet the referenced tables. What is missing is
+    # written down first: where it is small, the rows that hold it are then found
+    # without sending whole tables through a shuffle.
+    missing = []
+    for n, (_, _, target, df) in enumerate(rules):
+        values = df.select("missing_value").filter(F.col("missing_value").isNotNull()).distinct()
+        missing.append(values.join(target(), F.col("missing_value") == F.col("target"), "left_anti").select(F.lit(n).alias("rule"), "missing_value"))
+    missing = materialize(_union(missing), "missing-references")
+    out = [
+        df.join(missing.filter(F.col("rule") == n).select("missing_value"), "missing_value", "left_semi")
+        .dropDuplicates().groupBy("missing_value").agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "missing_value", "rows")
+        for n, (table, column, _, df) in enumerate(rules)
+    ]
     return (
         _union(out)
         .groupBy("table_name", "column_name", "missing_value")
