@@ -62,3 +62,12 @@ def test_every_request_is_decided_once(spark):
     # one part is left below its minimum and ordered; the product without stock is planned
     assert sorted((r.pack_quantity, r.order_delivered is None) for r in table("part_purchases")) == [(1, False), (8, True)]
     assert [(r.product_id, r.quantity) for r in table("production_runs") if r.production_id != 1] == [(1, 40)]
+
+
+def test_request_ids_may_be_larger_than_code_ids(spark):
+    log = requests(("upsert_supplier", {"company_name": "Oak", "email": "oak@wood.example"}))
+    folder = write_tables(spark, change_requests=[{**log[0], "request_id": 3_000_000_000}])
+    root = tempfile.mkdtemp(prefix="run-")
+    assert [(r.request_id, r.outcome) for r in apply_change_requests(spark, folder, root).collect()] == [(3_000_000_000, "accepted")]
+    codes_now = spark.read.parquet(f"{storage.latest(spark, root)}/code_lists").collect()
+    assert [(r.list_name, r.code_id, r.code_name) for r in codes_now] == [("supplier", 1, "Oak")]
