@@ -21,3 +21,10 @@ def test_sums_before_equal_plain_window(spark):
     w = Window.partitionBy("k").orderBy("ts", "id").rowsBetween(Window.unboundedPreceding, -1)
     want = df.select("id", F.coalesce(F.sum("v").over(w), F.lit(0)).alias("before"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_totals_stay_off_the_driver(spark):
+    """Totals of many keys are joined where they are, however few the statistics promise."""
+    df = spark.createDataFrame([(1, 1, dt.datetime(2024, 1, 1), 5)], "id long, k long, ts timestamp_ntz, v long")
+    plan = sums_before(df, "k", "ts", "id", {"before": F.col("v")})._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
