@@ -42,3 +42,20 @@ def test_a_long_chain_of_competing_requests_equals_one_at_a_time(spark):
         spark.createDataFrame([(r, 1) for r in (f"r{k}" for k in range(n + 1))], "resource string, available long"),
     )
     assert {r.request_id: r.accepted for r in out.collect()} == want
+
+
+def test_refused_requests_report_every_kind_of_demand(spark):
+    start = dt.datetime(2025, 1, 1)
+    # The second request would fit but is none to be accepted, the third finds
+    # its slot taken and its parts left, the fourth its parts short, the fifth needs nothing.
+    requests = [(1, start, True), (2, start, False), (3, start, True), (4, start, True), (5, start, True)]
+    demands = [(1, "a", "slot", 1, 1), (1, "p", "parts", 3, 3), (2, "b", "slot", 1, 1), (2, "p", "parts", 2, 2),
+               (3, "a", "slot", 1, 1), (3, "p", "parts", 2, 2), (4, "b", "slot", 1, 1), (4, "p", "parts", 3, 3)]
+    out = allocate(
+        spark.createDataFrame(requests, "request_id long, requested_at timestamp_ntz, candidate boolean"),
+        spark.createDataFrame(demands, "request_id long, resource string, cls string, need long, qty long"),
+        spark.createDataFrame([("a", 1), ("b", 1), ("p", 5)], "resource string, available long"),
+    )
+    got = {r.request_id: (r.accepted, r.fits_slot, r.fits_parts) for r in out.collect()}
+    assert got == {1: (True, True, True), 2: (False, True, True), 3: (False, False, True), 4: (False, True, False),
+                   5: (True, True, True)}
