@@ -4,6 +4,7 @@ orders, however the requests are cut and whenever the stream stops."""
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from tests.test_streams import _feed, _split
 from woodshop.operators import requests as R
 from woodshop.sources import storage
 from woodshop.sources.tables import Tables
-from woodshop.streaming.reactions import stock_reaction_stream
+from woodshop.streaming.reactions import NO_PURCHASE, _replay, stock_reaction_stream
 
 
 def serial(t):
@@ -79,3 +80,25 @@ def test_orders_equal_a_serial_replay(spark, which):
     assert {r.part_id: r.stock.available_units for r in parts} == stock
     bought = spark.read.parquet(f"{version}/part_purchases.parquet").count() - Tables(spark, folder).raw("part_purchases").count()
     assert bought == sum(level == "part" for level, *_ in want)
+
+
+class Kept:
+    """State kept between two calls."""
+
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_parts_that_share_a_state_are_replayed_apart():
+    def call(*moves):
+        rows = [(part, at, request, NO_PURCHASE, units, 10, 5, 20, 0, True) for part, at, request, units in moves]
+        names = ["part_id", "at", "request_id", "purchase", "units", "available_units", "min_units", "max_units", "on_the_way", "sold"]
+        out = pd.concat(_replay((0,), iter([pd.DataFrame(rows, columns=names)]), state))
+        return [(r.part_id, r.moves, r.available_units, None if pd.isna(r.request_id) else r.request_id) for r in out.itertuples()]
+
+    state = Kept()
+    assert call((1, 20, 102, -6), (2, 10, 101, -1), (1, 30, 103, 9)) == [(1, 2, 13, 102), (2, 1, 9, None)]
+    # A late request, which comes first, and a repeated one; only their part is replayed.
+    assert call((1, 10, 100, -8), (1, 20, 102, -6)) == [(1, 3, 11, 100)]

@@ -4,7 +4,8 @@ soon as a request leaves stock at or below its minimum.
 Part stock is keyed state: every part keeps its own requests, a few numbers
 each, between micro-batches. New ones are put in their place by business time,
 late ones too, and only the parts that they touch are replayed; earlier input is
-never read again. Confirmations take several products at once or none, so one
+never read again. Parts with neighbouring ids share one state, since handing a
+group to Python costs far more than replaying a part. Confirmations take several products at once or none, so one
 late order may change what others get: they are kept as a small log and decided
 together when the stream has caught up.
 
@@ -15,6 +16,8 @@ once, whatever is repeated after a stop.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -35,8 +38,9 @@ from woodshop.sources.tables import Tables, table_path
 from woodshop.streaming.ledger import stream_source
 
 NO_PURCHASE = -1
-# One request on a part's stock: time, request, purchase delivered (none for a correction), units.
-MOVE = np.dtype([("at", "i8"), ("request", "i8"), ("purchase", "i8"), ("units", "i8")])
+PARTS_PER_BLOCK = 128
+# One request on a part's stock: part, time, request, purchase delivered (none for a correction), units.
+MOVE = np.dtype([("part_id", "i8"), ("at", "i8"), ("request_id", "i8"), ("purchase", "i8"), ("units", "i8")])
 STATE = "moves binary"
 PART = "part_id bigint, moves bigint, available_units bigint, request_id bigint, requested_at timestamp_ntz, stock_units bigint, target bigint"
 
@@ -63,30 +67,36 @@ def part_moves(t: Tables, log: DataFrame) -> DataFrame:
     return moves.join(parts, "part_id")
 
 
-def _replay(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The part's stock after all its requests, and the first one after which it
-    had to be ordered."""
+def _replay(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """For each part of a block with new requests, its stock after all its
+    requests and the first one after which it had to be ordered."""
     rows = pd.concat(list(batches))
-    part = rows.iloc[0]
     new = np.zeros(len(rows), MOVE)
-    for name, column in zip(MOVE.names, ("at", "request_id", "purchase", "units"), strict=True):
-        new[name] = rows[column]
+    for name in MOVE.names:
+        new[name] = rows[name]
     old = np.frombuffer(state.get[0], MOVE) if state.exists else new[:0]
     moves = np.concatenate([old, new])
-    moves = moves[np.unique(moves["request"], return_index=True)[1]]
-    moves = moves[np.lexsort((moves["request"], moves["at"]))]
+    moves = moves[np.unique(moves[["part_id", "request_id"]], return_index=True)[1]]
+    moves = moves[np.lexsort((moves["request_id"], moves["at"], moves["part_id"]))]
     state.update((moves.tobytes(),))
-    stock, arrived, ordered = int(part.available_units), set(), None
-    for at, request, purchase, units in moves.tolist():
+    parts = {part.part_id: part for part in rows.drop_duplicates("part_id").itertuples()}
+    touched = moves[np.isin(moves["part_id"], new["part_id"])].tolist()
+    replayed = [(part_id, *_stock_after(parts[part_id], list(own))) for part_id, own in groupby(touched, itemgetter(0))]
+    yield pd.DataFrame(replayed, columns=[f.split()[0] for f in PART.split(", ")])
+
+
+def _stock_after(part, moves: list[tuple]) -> tuple:
+    stock, arrived, ordered = int(part.available_units), set(), (None, pd.NaT, None, None)
+    for _, at, request, purchase, units in moves:
         if purchase in arrived or (purchase == NO_PURCHASE and stock + units < 0):
             continue
         if purchase != NO_PURCHASE:
             arrived.add(purchase)
         stock += units
         target = (8 * part.max_units - 10 * stock) / 10  # no limits: not a number, never ordered
-        if ordered is None and stock <= part.min_units and target >= 1 and len(arrived) == part.on_the_way and part.sold:
+        if ordered[0] is None and stock <= part.min_units and target >= 1 and len(arrived) == part.on_the_way and part.sold:
             ordered = (request, pd.Timestamp(at, unit="us"), stock, int(target))
-    yield pd.DataFrame([(key[0], len(moves), stock, *(ordered or (None, pd.NaT, None, None)))], columns=[f.split()[0] for f in PART.split(", ")])
+    return len(moves), stock, *ordered
 
 
 def product_reactions(t: Tables, confirmed: DataFrame) -> DataFrame:
@@ -157,13 +167,14 @@ def stock_reaction_stream(spark: SparkSession, folder: str, root: str | None = N
     t = Tables(spark, folder)
     root = root or storage.lasting_root(spark, "streams/stock_reactions", source or folder)
     log = spark.readStream.schema(SCHEMAS["change_requests"]).parquet(source or stream_source(folder, "change_requests"))
-    replayed = part_moves(t, log).groupBy("part_id").applyInPandasWithState(_replay, PART, STATE, "append", GroupStateTimeout.NoTimeout)
-    parts = spark.read.schema(PART).parquet(_run(replayed, root, "parts"))
+    moves = part_moves(t, log).withColumn("block", F.floor(F.col("part_id") / PARTS_PER_BLOCK))
+    replayed = moves.groupBy("block").applyInPandasWithState(_replay, PART, STATE, "append", GroupStateTimeout.NoTimeout)
+    parts = spark.read.schema(PART).parquet(_run(replayed, root, "part-blocks"))
     now = parts.groupBy("part_id").agg(F.max_by(F.struct(*parts.columns[2:]), "moves").alias("now")).select("part_id", "now.*")
     now = storage.materialize(now, "part-stock")
     confirmations = _run(log.filter(F.lower(F.trim("action")) == "confirm_order"), root, "confirmations")
     asked = t.with_frames(change_requests=spark.read.schema(SCHEMAS["change_requests"]).parquet(confirmations))
-    confirmed = confirm_orders(asked)
+    confirmed = storage.materialize(confirm_orders(asked), "confirmed")
     low_products = storage.materialize(product_reactions(asked, confirmed), "low-products")
     orders = storage.materialize(_part_orders(t, now.filter("request_id is not null")), "part-orders")
 
