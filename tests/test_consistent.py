@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tests.fixtures import codes, write_tables
-from woodshop.plans.consistent import publish_consistent_tables
+from woodshop.plans.consistent import _broken, publish_consistent_tables
 from woodshop.sources import storage
 from woodshop.sources.tables import Tables
 
@@ -82,3 +82,11 @@ def test_second_run_rejects_nothing(spark, request, tables):
     root = tempfile.mkdtemp(prefix="run-")
     assert publish_consistent_tables(spark, request.getfixturevalue(tables), root).count() > 0
     assert publish_consistent_tables(spark, storage.latest(spark, root), tempfile.mkdtemp(prefix="run-")).count() == 0
+
+
+def test_faults_are_known_before_rows_are_compared_in_full(spark, folder):
+    t = Tables(spark, folder)
+    found = _broken(t, t, "staff_members")
+    assert {(r.employee_id, r.fault) for r in found.collect()} == {(3, 2), (5, 0), (6, 1)}
+    plan = found._jdf.queryExecution().toString()
+    assert "LeftSemi" in plan and "LeftAnti" not in plan

@@ -17,7 +17,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from woodshop.sources.schemas import MAY_REPEAT
 from woodshop.sources.storage import materialize
 from woodshop.sources.tables import Tables
 
@@ -52,25 +51,6 @@ PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
 }
 
 
-def frame(t: Tables, name: str, by: tuple[str, ...] | None = None) -> DataFrame:
-    """Distinct rows of a table, or distinct elements of a nested list with
-    the parent's id. With `by`, rows are hash-partitioned on those columns
-    first: equal rows meet in one partition, so the de-duplication needs no
-    shuffle of its own and a following grouping on `by` needs none either."""
-    if name in LISTS:
-        parent, pid, col = LISTS[name]
-        df = t.raw(parent).select(pid, F.explode(col).alias("e")).select(pid, "e.*")
-        if parent in MAY_REPEAT and by is None:
-            by = (pid,)
-    else:
-        df = t.raw(name)
-        if name not in MAY_REPEAT and by is None:
-            return df
-    if by is not None:
-        df = df.repartition(*by)
-    return df.dropDuplicates()
-
-
 def rows_of(t: Tables, name: str) -> DataFrame:
     """The rows of a table, or the elements of a nested list with their
     parent's key, repeated ones included."""
@@ -91,27 +71,32 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 # ---- primary keys -------------------------------------------------------------
 
+def repeated_keys(t: Tables, name: str) -> DataFrame:
+    """Hashes of the keys that stand in more than one row, copies included."""
+    return rows_of(t, name).groupBy(F.xxhash64(*PRIMARY_KEYS[name]).alias("key_hash")).count().filter("count > 1").select("key_hash")
+
+
+def disputed_keys(t: Tables, name: str, repeated: DataFrame) -> DataFrame:
+    """Keys held by two or more distinct rows, with their number. Only rows whose
+    key is among the repeated ones are compared in full. Two keys with one hash
+    cost a comparison more."""
+    key = PRIMARY_KEYS[name]
+    return (
+        rows_of(t, name).withColumn("key_hash", F.xxhash64(*key)).join(repeated, "key_hash", "left_semi")
+        .dropDuplicates().groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
+    )
+
+
 def pk_violations(t: Tables) -> DataFrame:
     """Key values held by two or more distinct rows (or list elements)."""
-    # Keys alone tell which occur more than once; only the rows that hold one of
-    # these are compared in full. Two keys with one hash cost a comparison more.
     repeated = materialize(_union([
-        rows_of(t, name).groupBy(F.xxhash64(*key).alias("key_hash")).count().filter("count > 1")
-        .select(F.lit(name).alias("table_name"), "key_hash")
-        for name, key in PRIMARY_KEYS.items()
+        repeated_keys(t, name).select(F.lit(name).alias("table_name"), "key_hash") for name in PRIMARY_KEYS
     ]), "repeated-keys")
-    out = []
-    for name, key in PRIMARY_KEYS.items():
-        suspects = repeated.filter(F.col("table_name") == name).select("key_hash")
-        out.append(
-            rows_of(t, name).withColumn("key_hash", F.xxhash64(*key)).join(suspects, "key_hash", "left_semi")
-            .dropDuplicates()
-            .groupBy(*key)
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .filter(F.col("rows") > 1)
-            .select(F.lit(name).alias("table_name"), key_text(key).alias("key_text"), "rows")
-        )
-    return _union(out)
+    return _union([
+        disputed_keys(t, name, repeated.filter(F.col("table_name") == name).select("key_hash"))
+        .select(F.lit(name).alias("table_name"), key_text(key).alias("key_text"), "rows")
+        for name, key in PRIMARY_KEYS.items()
+    ])
 
 
 # ---- references -----------------------------------------------------------------

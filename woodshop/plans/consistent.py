@@ -43,9 +43,11 @@ def _named(keys: DataFrame, key: tuple[str, ...]) -> DataFrame:
 
 def _broken(t: Tables, kept: Tables, name: str) -> DataFrame:
     """Keys of the rows or list elements that break a rule, with the place of
-    the reason in `REASONS`. References are looked up in `kept`."""
+    the reason in `REASONS`. References are looked up in `kept`. Repeated keys and
+    missing values are written down first: where they are few, the rows that hold
+    them are found without sending the whole table through a shuffle."""
     key = quality.PRIMARY_KEYS[name]
-    disputed = quality.frame(t, name, by=key).groupBy(*key).count().filter("count > 1")
+    disputed = quality.disputed_keys(t, name, storage.materialize(quality.repeated_keys(t, name), "repeated-keys"))
     out = [disputed.select(*key, F.lit(0).alias("fault"))]
     passed = [
         F.coalesce(valid, F.lit(True)) | ~F.coalesce(F.lit(True) if only is None else only, F.lit(False))
@@ -60,7 +62,7 @@ def _broken(t: Tables, kept: Tables, name: str) -> DataFrame:
         rows = quality.rows_of(t, name)
         rows = (rows if only is None else rows.filter(only)).select(*key, F.col(column).cast("bigint").alias("value"))
         values = rows.select("value").filter("value is not null").distinct()
-        missing = values.join(target(), F.col("value") == F.col("target"), "left_anti")
+        missing = storage.materialize(values.join(target(), F.col("value") == F.col("target"), "left_anti"), "missing-references")
         out.append(rows.join(missing, "value", "left_semi").select(*key, F.lit(2).alias("fault")))
     return reduce(DataFrame.unionByName, out).groupBy(*key).agg(F.min("fault").alias("fault"))
 
@@ -114,8 +116,8 @@ def publish_consistent_tables(spark: SparkSession, folder: str, root: str | None
     def set_aside(name: str, rejected: DataFrame) -> None:
         key = quality.PRIMARY_KEYS[name]
         reason = F.element_at(F.array(*map(F.lit, REASONS)), F.col("fault") + 1)
-        rows = quality.frame(t, name).join(_named(rejected.select(*key, reason.alias("rejected_for")), key), _same(key))
-        rows.drop(*[f"k_{c}" for c in key]).write.parquet(f"{target}/quarantine/{name}")
+        rows = quality.rows_of(t, name).join(_named(rejected.select(*key, reason.alias("rejected_for")), key), _same(key))
+        rows.drop(*[f"k_{c}" for c in key]).dropDuplicates().write.parquet(f"{target}/quarantine/{name}")
         report.append(rejected.select(F.lit(name).alias("table_name"), quality.key_text(key).alias("key_text"), reason.alias("reason")))
 
     for name in REFERENCE_ORDER:
