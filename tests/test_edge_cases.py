@@ -8,7 +8,12 @@ from decimal import Decimal
 
 from tests.fixtures import codes, write_tables
 from woodshop import jobs
+from woodshop.functions import allocation
 from woodshop.functions import expr as E
+from woodshop.operators import production_requests
+from woodshop.plans import appliers
+from woodshop.sources.storage import materialize
+from woodshop.sources.tables import Tables
 
 AS_OF = "2025-06-30 12:00:00"
 D = dt.date
@@ -233,6 +238,29 @@ def test_suspended_production_counts_as_started(spark):
         (1, "already_started", None), (2, "accepted", TS(2025, 2, 4, 9)), (3, "already_started", None)]
 
 
+def test_production_starts_stay_off_the_driver(spark, monkeypatch):
+    """Parts, products and requests are joined where they are, however small their files."""
+    plans = []
+
+    def kept(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, name)
+
+    monkeypatch.setattr(allocation, "materialize", kept)
+    monkeypatch.setattr(production_requests, "materialize", kept)
+    t = Tables(spark, write_tables(
+        spark, product_master=[{"product_id": 1, "needed_hours": 30, "recipe": [(1, 2)]}],
+        part_master=[{"part_id": 1, "stock": (5, 0, 9)}],
+        production_runs=[{"production_id": i, "product_id": 1, "quantity": 2, "supervisor_id": 1, "crew": []} for i in (1, 2)],
+        change_requests=[_req(i, TS(2025, 2, i, 8), "start_production", production_id=i) for i in (1, 2)],
+    ))
+    outcomes = kept(production_requests.start_productions(t), "outcomes")
+    tables = {name: kept(df, name) for name, df in appliers.productions_started(t, outcomes).items()}
+    assert _rows(outcomes, "request_id", "outcome") == [(1, "accepted"), (2, "parts_short")]
+    assert tables["part_master"].first().stock.available_units == 1
+    assert len(plans) == 5 and not [p for p in plans if "Broadcast" in p]
+
+
 def test_value_checks_and_overlaps(spark):
     folder = write_tables(
         spark,
